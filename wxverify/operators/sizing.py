@@ -1,0 +1,19 @@
+"""Broadcast only sides whose size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the side has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count runs on the small side only, so the check is cheap; a side that
+    grows past the bound falls back to a partitioned join (with AQE's skew
+    handling) instead of overflowing executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
