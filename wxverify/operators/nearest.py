@@ -21,42 +21,50 @@ DEFAULT_BUCKET_DEG = 1.0
 AXIS_LIMIT = 360.0
 
 
-def axis_intervals(values: DataFrame, group_cols, axis_col: str, bucket_deg: float = DEFAULT_BUCKET_DEG) -> DataFrame:
-    """Per group and axis value: its ``[lo, hi)`` interval (NULL for an open end) and the buckets it covers."""
-    vals = values.select(*group_cols, F.col(axis_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy(*group_cols).orderBy("value")
+def axis_intervals(grid_rows: DataFrame, group_cols, bucket_deg: float = DEFAULT_BUCKET_DEG) -> DataFrame:
+    """Per group, axis ('latitude' or 'longitude') and axis value: its ``[lo, hi)`` interval and buckets.
+
+    Both axes go through one distinct and one window pass; an open end has a
+    NULL bound and covers every bucket up to the coordinate limit.
+    """
+    axes = F.explode(F.array(F.struct(F.lit("latitude").alias("axis"), F.col("latitude").alias("value")),
+                             F.struct(F.lit("longitude").alias("axis"), F.col("longitude").alias("value"))))
+    vals = (grid_rows.select(*group_cols, axes.alias("a")).select(*group_cols, "a.axis", "a.value")
+            .where(F.col("value").isNotNull()).distinct())
+    w = Window.partitionBy(*group_cols, "axis").orderBy("value")
     lo = (F.lag("value").over(w) + F.col("value")) / F.lit(2.0)
     hi = (F.col("value") + F.lead("value").over(w)) / F.lit(2.0)
     b = F.lit(bucket_deg)
-    iv = vals.select(*group_cols, "value", lo.alias("lo"), hi.alias("hi"))
+    iv = vals.select(*group_cols, "axis", "value", lo.alias("lo"), hi.alias("hi"))
     first_bucket = F.floor(F.coalesce(F.col("lo"), F.lit(-AXIS_LIMIT)) / b)
     last_bucket = F.floor(F.coalesce(F.col("hi"), F.lit(AXIS_LIMIT)) / b)
     return iv.withColumn("bucket", F.explode(F.sequence(first_bucket, last_bucket)))
 
 
-def _match_axis(points: DataFrame, key_cols, coord: str, intervals: DataFrame, bucket_deg: float, out: str) -> DataFrame:
-    b = F.lit(bucket_deg)
-    clamped = F.least(F.greatest(F.col(coord), F.lit(-AXIS_LIMIT)), F.lit(AXIS_LIMIT))
-    pts = points.select(*key_cols, F.col(coord).alias("_p"), F.floor(clamped / b).alias("bucket"))
-    joined = pts.join(intervals, "bucket", "inner").where(
-        (F.col("lo").isNull() | (F.col("_p") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("_p") < F.col("hi"))))
-    return joined.drop("bucket", "lo", "hi", "_p").withColumnRenamed("value", out)
-
-
 def nearest_nodes(points: DataFrame, grid_rows: DataFrame, group_cols, key_cols,
                   bucket_deg: float = DEFAULT_BUCKET_DEG) -> DataFrame:
     """Per group and point: ``node_latitude`` and ``node_longitude`` chosen independently per axis.
 
     ``points`` carries ``key_cols`` plus ``latitude`` and ``longitude``;
     ``grid_rows`` carries ``group_cols`` plus ``latitude`` and ``longitude``.
+    Each point is split into one row per axis, matched to that axis's
+    interval through its bucket, and the two matches are put back together
+    by one grouping on the point.
     """
     keys = list(key_cols) + [c for c in ("latitude", "longitude") if c not in key_cols]
+    b = F.lit(bucket_deg)
     pts = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    lat_iv = axis_intervals(grid_rows, group_cols, "latitude", bucket_deg)
-    lon_iv = axis_intervals(grid_rows, group_cols, "longitude", bucket_deg)
-    lat = _match_axis(pts, keys, "latitude", lat_iv, bucket_deg, "node_latitude")
-    lon = _match_axis(pts, keys, "longitude", lon_iv, bucket_deg, "node_longitude")
-    return lat.join(lon, [*group_cols, *keys], "inner")
+    coords = F.explode(F.array(F.struct(F.lit("latitude").alias("axis"), F.col("latitude").alias("p")),
+                               F.struct(F.lit("longitude").alias("axis"), F.col("longitude").alias("p"))))
+    split = pts.select(*keys, coords.alias("c")).select(*keys, "c.axis", "c.p")
+    split = split.withColumn("bucket", F.floor(F.least(F.greatest(F.col("p"), F.lit(-AXIS_LIMIT)),
+                                                       F.lit(AXIS_LIMIT)) / b))
+    matched = split.join(axis_intervals(grid_rows, group_cols, bucket_deg), ["axis", "bucket"], "inner").where(
+        (F.col("lo").isNull() | (F.col("p") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("p") < F.col("hi"))))
+    nodes = matched.groupBy(*group_cols, *keys).agg(
+        F.max(F.when(F.col("axis") == "latitude", F.col("value"))).alias("node_latitude"),
+        F.max(F.when(F.col("axis") == "longitude", F.col("value"))).alias("node_longitude"))
+    return nodes.where(F.col("node_latitude").isNotNull() & F.col("node_longitude").isNotNull())
 
 
 def station_points(stations: DataFrame) -> DataFrame:

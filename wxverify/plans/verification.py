@@ -61,6 +61,9 @@ def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
     ``forecast`` is the long model table (model, four keys, three variables),
     already limited to the wanted runs.  Each station gets every forecast date
     present anywhere in its run; a node row missing for a date gives NULLs.
+    Forecast rows are first reduced to the nodes some station uses (a
+    semi-join on a set bounded by stations times runs), so only those rows
+    reach the shuffle of the final join.
     """
     pts = station_points(stations)
     keys = ["raw_station", "station", "latitude", "longitude"]
@@ -69,9 +72,9 @@ def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
     dates = forecast.select("model", "run_datetime", "forecast_date").distinct()
     station_dates = nodes.join(dates, ["model", "run_datetime"], "inner")
     cell = ["model", "run_datetime", "forecast_date", "node_latitude", "node_longitude"]
-    needed = station_dates.select(*cell).distinct()
+    used = nodes.select("model", "run_datetime", "node_latitude", "node_longitude").distinct()
     values = (forecast.withColumnRenamed("latitude", "node_latitude").withColumnRenamed("longitude", "node_longitude")
-              .join(needed, cell, "left_semi"))
+              .join(used, ["model", "run_datetime", "node_latitude", "node_longitude"], "left_semi"))
     sampled = station_dates.join(values, cell, "left")
     return sampled.select(
         "model", "station", "run_datetime", "forecast_date",
