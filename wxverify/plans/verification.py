@@ -235,14 +235,16 @@ def grid_surfaces(summary: DataFrame, nodes: DataFrame, groups, damping: float =
     One row per group and node; a layer without points is NULL.  The summary
     is checkpointed to the shared checkpoint folder first: the usable-point
     check and the fit both read it, and the cut lineage means a lost executor
-    never recomputes the joins behind it.
+    never recomputes the joins behind it.  The evaluated surfaces are
+    checkpointed too, so products that read the grid more than once never
+    repeat the Python solve.
     """
     checkpoint_root(summary.sparkSession)
     summary = summary.checkpoint()
     require_usable_points(summary, groups)
     points = spline_points(summary)
     fit = fit_surfaces(points, damping)
-    evaluated = evaluate_surfaces(fit, nodes, groups)
+    evaluated = evaluate_surfaces(fit, nodes, groups).checkpoint()
 
     def pick(variable: str, which: str):
         return F.max(F.when(F.col("variable") == variable, F.col(which)))
