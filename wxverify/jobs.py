@@ -483,3 +483,15 @@ def replica_missing_rows(spark, root, s: Settings = DEFAULT):
     return sync.replica_missing_rows(t.observations(), t.replica())
 
 
+
+
+def verification_grid_tiled(spark, root, s: Settings = DEFAULT, tile_deg: float = 2.0, overlap_deg: float = 1.0):
+    """The sweep's four layers from overlapping 2-degree tile fits, blended per node."""
+    from wxverify.plans.tiled import tiled_surfaces
+    summary = verification_sweep_summary(spark, root, s)
+    nodes = verification.clipped_nodes(Tables(spark, root).regions(), s.country, s.grid)
+    groups = [(m, h) for m in s.models for h in s.horizons]
+    grid = tiled_surfaces(summary, nodes, groups, tile_deg, overlap_deg, s.damping)
+    run_dates = F.broadcast(horizons_table(spark, s).select("horizon", "run_date"))
+    return grid.join(run_dates, "horizon").select("model", "horizon", "run_date", "iy", "ix", "latitude", "longitude",
+                                                  *verification.GRID_LAYERS)
