@@ -1,10 +1,16 @@
 """Polygons as vertex tables, and point-in-polygon joins without a geometry library.
 
 A province is the even-odd union of its rings: lakes are holes and islands
-extra parts.  Each ring closes implicitly.  Edges are bucketed by latitude
-band, so the join from points to edges is an equi-join on the band followed by
-a ray-crossing count per (point, province) group; no point is ever paired
+extra parts.  Each ring closes implicitly.  Edges are keyed by latitude band
+and longitude cell, so the join from points to edges is an equi-join followed
+by a ray-crossing count per (point, province) group; no point is ever paired
 with every polygon.
+
+A point's ray runs east, so an edge can matter to a point only if the edge
+straddles the point's latitude (same band) and reaches east of it, and only
+points east of the province's western limit can be inside it.  Each edge is
+therefore copied into the longitude cells from its province's western cell
+to the cell of its own eastern end; a point meets just those edges.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from wxverify.operators.sizing import broadcast_if_small
 
 REGION_ATTRS = ["region_id", "admin", "name", "name_en"]
 DEFAULT_BAND_DEG = 0.5
+DEFAULT_CELL_DEG = 1.0
 
 
 def filter_country(regions: DataFrame, country: str) -> DataFrame:
@@ -31,25 +38,29 @@ def region_bounds(regions: DataFrame) -> DataFrame:
                        F.countDistinct("region_id").alias("n_regions"))
 
 
-def polygon_edges(regions: DataFrame, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
-    """One row per ring edge and latitude band it touches.
+def polygon_edges(regions: DataFrame, band_deg: float = DEFAULT_BAND_DEG,
+                  cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """One row per ring edge, latitude band it touches and longitude cell whose points it can affect.
 
     The closing edge runs from the last vertex back to the first; a repeated
     closing vertex only adds a zero-length edge, which never crosses a ray.
     """
     ring = Window.partitionBy("region_id", "ring").orderBy("seq")
     whole_ring = Window.partitionBy("region_id", "ring")
+    whole_region = Window.partitionBy("region_id")
     edges = regions.select(
-        *REGION_ATTRS, "ring", "seq",
+        *REGION_ATTRS, "ring", "seq", F.min("longitude").over(whole_region).alias("region_min_x"),
         F.col("longitude").alias("x1"), F.col("latitude").alias("y1"),
         F.coalesce(F.lead("longitude").over(ring), F.min_by("longitude", "seq").over(whole_ring)).alias("x2"),
         F.coalesce(F.lead("latitude").over(ring), F.min_by("latitude", "seq").over(whole_ring)).alias("y2"))
-    band = F.lit(band_deg)
+    band, cell = F.lit(band_deg), F.lit(cell_deg)
     return (edges
             .withColumn("min_x", F.least("x1", "x2")).withColumn("max_x", F.greatest("x1", "x2"))
             .withColumn("min_y", F.least("y1", "y2")).withColumn("max_y", F.greatest("y1", "y2"))
             .withColumn("band", F.explode(F.sequence(F.floor(F.col("min_y") / band), F.floor(F.col("max_y") / band))))
-            .drop("seq"))
+            .withColumn("xcell", F.explode(F.sequence(F.floor(F.col("region_min_x") / cell),
+                                                      F.floor(F.col("max_x") / cell))))
+            .drop("seq", "region_min_x"))
 
 
 def _edge_tests(px, py):
@@ -62,19 +73,21 @@ def _edge_tests(px, py):
 
 
 def locate_points(points: DataFrame, regions: DataFrame, key_cols, x_col: str = "longitude", y_col: str = "latitude",
-                  band_deg: float = DEFAULT_BAND_DEG, broadcast_rows: int = 2_000_000) -> DataFrame:
+                  band_deg: float = DEFAULT_BAND_DEG, broadcast_rows: int = 2_000_000,
+                  cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Per point and candidate province: odd crossing count and whether the point lies on an edge.
 
     Returns ``key_cols`` plus the region attributes, ``inside`` (odd crossings,
     not on an edge), ``on_edge`` and the point coordinates.
     """
-    band = F.lit(band_deg)
-    edges = broadcast_if_small(polygon_edges(regions, band_deg), broadcast_rows)
+    band, cell = F.lit(band_deg), F.lit(cell_deg)
+    edges = broadcast_if_small(polygon_edges(regions, band_deg, cell_deg), broadcast_rows)
     pts = (points.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
            .select(*key_cols, F.col(x_col).alias("_px"), F.col(y_col).alias("_py"))
-           .withColumn("band", F.floor(F.col("_py") / band)))
+           .withColumn("band", F.floor(F.col("_py") / band))
+           .withColumn("xcell", F.floor(F.col("_px") / cell)))
     px, py = F.col("_px"), F.col("_py")
-    candidates = pts.join(edges, "band", "inner").where(
+    candidates = pts.join(edges, ["band", "xcell"], "inner").where(
         (F.col("max_x") >= px) & (F.col("min_y") <= py) & (py <= F.col("max_y")))
     crosses, on_edge = _edge_tests(px, py)
     per_region = (candidates.groupBy(*key_cols, "_px", "_py", *REGION_ATTRS)
