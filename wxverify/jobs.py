@@ -90,25 +90,30 @@ class Tables:
 # ---------------------------------------------------------------- observations
 
 def daily_observations(spark, root, s: Settings = DEFAULT):
+    """One metric row per padded station and day: max tmax and min tmin in °C, summed precipitation in mm."""
     return obsops.daily_observations(Tables(spark, root).observations())
 
 
 def doy_climatology(spark, root, s: Settings = DEFAULT):
+    """Per station and day of year, the mean daily maximum temperature over all history."""
     return obsops.doy_climatology(Tables(spark, root).observations())
 
 
 def fahrenheit_to_celsius(spark, root, s: Settings = DEFAULT):
+    """Raw observed temperatures converted to °C, one row per report."""
     o = Tables(spark, root).observations()
     return o.select("id", "date", "station", units.fahrenheit_to_celsius("temperature_maximum").alias("temperature_maximum_c"),
                     units.fahrenheit_to_celsius("temperature_minimum").alias("temperature_minimum_c"))
 
 
 def inches_to_mm(spark, root, s: Settings = DEFAULT):
+    """Raw observed precipitation converted to mm, one row per report."""
     o = Tables(spark, root).observations()
     return o.select("id", "date", "station", units.inches_to_mm("precipitation").alias("precipitation_mm"))
 
 
 def kelvin_to_celsius(spark, root, s: Settings = DEFAULT):
+    """Both models' forecast temperatures in °C, one row per grid row."""
     t = Tables(spark, root)
     frames = [t.model_raw(m).select(F.lit(m).alias("model"), "run_datetime", "forecast_date", "latitude", "longitude",
                                     units.kelvin_to_celsius("temperature_minimum").alias("temperature_minimum_c"),
@@ -118,61 +123,74 @@ def kelvin_to_celsius(spark, root, s: Settings = DEFAULT):
 
 
 def day_of_year(spark, root, s: Settings = DEFAULT):
+    """Day of year (1-366) of each distinct observation date, the climatology key."""
     return Tables(spark, root).observations().select("date").distinct().select("date", dates.day_of_year("date").alias("doy"))
 
 
 def filter_valid_observations(spark, root, s: Settings = DEFAULT):
+    """Raw reports since the start date with usable tmax and precipitation; tmin sentinel blanked."""
     return obsops.filter_valid_observations(Tables(spark, root).observations(), s.obs_start)
 
 
 def normalize_station_id(spark, root, s: Settings = DEFAULT):
+    """Every raw station spelling with its 11-character padded id and its report count."""
     t = Tables(spark, root)
     return obsops.normalize_station_ids(t.observations(), t.stations())
 
 
 def sort_observations(spark, root, s: Settings = DEFAULT):
+    """Daily observations ordered by station and date."""
     return daily_observations(spark, root, s).orderBy("station", "date")
 
 
 def preview_head(spark, root, s: Settings = DEFAULT):
+    """The first rows of the raw observations by id."""
     return profile.preview_head(Tables(spark, root).observations(), s.preview_rows, ["id"])
 
 
 def preview_tail(spark, root, s: Settings = DEFAULT):
+    """The last rows of the replica by load time and id, in ascending order."""
     return profile.preview_tail(Tables(spark, root).replica(), s.tail_rows, ["imported_at", "id"])
 
 
 def profile_table(spark, root, s: Settings = DEFAULT):
+    """Per column of a forecast table: position, type, NULL-or-NaN count and row count."""
     return profile.profile_table(read_table(spark, root, "gfs_forecast"))
 
 
 def table_details(spark, root, s: Settings = DEFAULT):
+    """Profile of the replica; the first and last rows are available from the profile operator."""
     details, _head, _tail = profile.table_details(read_table(spark, root, "isd_replica"))
     return details
 
 
 def doy_to_date(spark, root, s: Settings = DEFAULT):
+    """Each climatology day of year placed on a 2023 calendar date for display."""
     clim = doy_climatology(spark, root, s)
     return clim.select("doy").distinct().select("doy", dates.doy_to_date("doy").alias("clim_date"))
 
 
 def join_climatology(spark, root, s: Settings = DEFAULT):
+    """Daily observations fanned out over every climatology day of their station (station-only join)."""
     o = Tables(spark, root).observations()
     daily = obsops.daily_observations(o, s.obs_start)
     return obsops.join_climatology(daily, obsops.doy_climatology(o), match="station")
 
 
 def classify_bands(spark, root, s: Settings = DEFAULT):
+    """Map colour bands of each day's observed tmax and precipitation."""
     d = daily_observations(spark, root, s)
     return d.select("station", "date", bands.classify("temperature_maximum", bands.TMAX_EDGES).alias("tmax_band"),
                     bands.classify("precipitation", bands.PRECIP_EDGES).alias("precip_band"))
 
 
 def observation_quality_report(spark, root, s: Settings = DEFAULT):
+    """Per station: raw reports, repeats, sentinels, NULLs, short ids and reporting period."""
     return obsops.observation_quality_report(Tables(spark, root).observations())
 
 
 def dedupe_observations(spark, root, s: Settings = DEFAULT):
+    """One row per distinct raw report with its number of copies."""
     return obsops.dedupe_observations(Tables(spark, root).observations())
 
 
@@ -184,15 +202,18 @@ def quarantine_invalid_observations(spark, root, s: Settings = DEFAULT):
 
 
 def approx_station_days(spark, root, s: Settings = DEFAULT):
+    """Per month: raw rows and an approximate count of reporting stations."""
     return obsops.approx_station_days(Tables(spark, root).observations())
 
 
 def station_coverage(spark, root, s: Settings = DEFAULT):
+    """Per listed station: reported and usable days, first and last report, listed days in the period."""
     t = Tables(spark, root)
     return obsops.station_coverage(t.stations(), t.observations(), *s.period)
 
 
 def climatology_anomaly(spark, root, s: Settings = DEFAULT):
+    """Departure of each station-day's tmax from its day-of-year climatology."""
     t = Tables(spark, root)
     so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, s.obs_start)
     return skill.climatology_anomaly(so.observations, obsops.doy_climatology(t.observations()))
@@ -201,44 +222,53 @@ def climatology_anomaly(spark, root, s: Settings = DEFAULT):
 # ---------------------------------------------------------------- geometry
 
 def filter_country(spark, root, s: Settings = DEFAULT):
+    """Vertex rows of the country's provinces."""
     return spatial.filter_country(Tables(spark, root).regions(), s.country)
 
 
 def region_bounds(spark, root, s: Settings = DEFAULT):
+    """Bounding box of the country's polygons, to frame its maps."""
     return spatial.region_bounds(spatial.filter_country(Tables(spark, root).regions(), s.country))
 
 
 def join_points_in_polygons(spark, root, s: Settings = DEFAULT):
+    """Each station with every province that strictly contains it."""
     t = Tables(spark, root)
     return spatial.join_points_in_polygons(t.stations(), t.regions())
 
 
 def make_points(spark, root, s: Settings = DEFAULT):
+    """Stations as WGS84 point values."""
     return spatial.make_points(Tables(spark, root).stations())
 
 
 def mercator_project(spark, root, s: Settings = DEFAULT):
+    """Stations in Mercator metres with true scale at the configured latitude."""
     st = Tables(spark, root).stations()
     return st.select(pad_station("station").alias("station"), mercator_x("longitude", s.lat_ts).alias("x"),
                      mercator_y("latitude", s.lat_ts).alias("y"))
 
 
 def clip_grid(spark, root, s: Settings = DEFAULT):
+    """Nodes of the verification grid inside or on the border of the country's provinces."""
     return verification.clipped_nodes(Tables(spark, root).regions(), s.country, s.grid)
 
 
 def grid_nodes_by_region(spark, root, s: Settings = DEFAULT):
+    """Each verification grid node with every province containing it or bordering it."""
     regions = spatial.filter_country(Tables(spark, root).regions(), s.country)
     return gridops.grid_nodes_by_region(gridops.regular_grid(spark, s.grid), regions)
 
 
 def station_observations(spark, root, s: Settings = DEFAULT):
+    """Daily observations since the start with their day-of-year climatology."""
     t = Tables(spark, root)
     return verification.station_observations(t.stations(), t.regions(), t.observations(), s.country,
                                              s.obs_start).observations
 
 
 def stations_per_region(spark, root, s: Settings = DEFAULT):
+    """Per province: stations inside, how many reported since the start, and their days."""
     t = Tables(spark, root)
     provinces = spatial.filter_country(t.regions(), s.country)
     located = spatial.join_points_in_polygons(t.stations(), provinces)
@@ -249,18 +279,22 @@ def stations_per_region(spark, root, s: Settings = DEFAULT):
 # ---------------------------------------------------------------- forecasts
 
 def scan_forecast_run(spark, root, s: Settings = DEFAULT):
+    """The selected runs of model A: grid keys and daily variables, NaN as NULL."""
     return fcsrc.scan_forecast_run(Tables(spark, root).model_raw("GFS"), s.scan_runs)
 
 
 def scan_forecast_scaled(spark, root, s: Settings = DEFAULT):
+    """The selected runs of model B with precipitation converted by its unit multiplier."""
     return fcsrc.scan_forecast_scaled(Tables(spark, root).model_raw("ECMWF"), s.scan_runs)
 
 
 def project_rename(spark, root, s: Settings = DEFAULT):
+    """One run of model A with model_-prefixed variables."""
     return fcsrc.project_rename(fcsrc.scan_forecast_run(Tables(spark, root).model_raw("GFS"), [s.run]))
 
 
 def lead_days(spark, root, s: Settings = DEFAULT):
+    """Whole lead days from each run time to each forecast date."""
     t = Tables(spark, root)
     pairs = (t.model_raw("GFS").select("run_datetime", "forecast_date")
              .unionByName(t.model_raw("ECMWF").select("run_datetime", "forecast_date")).distinct())
@@ -268,10 +302,12 @@ def lead_days(spark, root, s: Settings = DEFAULT):
 
 
 def densify_cube(spark, root, s: Settings = DEFAULT):
+    """The full date x latitude x longitude cube of the selected runs, with gaps marked."""
     return cube.densify_cube(Tables(spark, root).forecasts(s.scan_runs))
 
 
 def forecast_run_completeness(spark, root, s: Settings = DEFAULT):
+    """Per model and run: axis sizes, missing cells, missing values and completeness."""
     t = Tables(spark, root)
     raw = [t.model_raw(m).select(F.lit(m).alias("model"), "run_datetime", "forecast_date", "latitude", "longitude",
                                  "precipitation", "temperature_minimum", "temperature_maximum") for m in MODEL_TABLES]
@@ -279,6 +315,7 @@ def forecast_run_completeness(spark, root, s: Settings = DEFAULT):
 
 
 def merge_grid_layers(spark, root, s: Settings = DEFAULT):
+    """Both models' tmax and precipitation for one run and day, aligned on exact coordinates."""
     t = Tables(spark, root)
     fc = t.forecasts([s.run]).where(F.col("forecast_date") == dates.date_lit(s.layer_date))
 
@@ -292,26 +329,31 @@ def merge_grid_layers(spark, root, s: Settings = DEFAULT):
 
 
 def join_nearest_grid(spark, root, s: Settings = DEFAULT):
+    """Per model, run and station: the nearest node per axis and its distance in degrees."""
     t = Tables(spark, root)
     out = nearest.join_nearest_grid(t.stations(), t.forecasts())
     return out.select("model", "run_datetime", "station", "node_latitude", "node_longitude", "distance_deg")
 
 
 def stations_off_grid(spark, root, s: Settings = DEFAULT):
+    """Station-node assignments farther than the tolerance, where sampling clamps to the grid edge."""
     t = Tables(spark, root)
     return nearest.stations_off_grid(nearest.join_nearest_grid(t.stations(), t.forecasts()), s.off_grid_tolerance)
 
 
 def sample_at_stations(spark, root, s: Settings = DEFAULT):
+    """Both models sampled at each station's nearest node for the run, in °C and mm with lead day."""
     t = Tables(spark, root)
     return verification.sample_at_stations(t.stations(), t.forecasts([s.run])).select(*verification.SAMPLE_COLUMNS)
 
 
 def filter_lead_window(spark, root, s: Settings = DEFAULT):
+    """Samples of the run within the lead window."""
     return verification.filter_lead_window(sample_at_stations(spark, root, s), s.start_day, s.end_day)
 
 
 def union_samples(spark, root, s: Settings = DEFAULT):
+    """Both models' station samples stacked by column name."""
     t = Tables(spark, root)
     per_model = {}
     for i, m in enumerate(MODEL_TABLES):
@@ -332,15 +374,18 @@ def _attributed(spark, root, s: Settings):
 
 
 def join_observed_forecast(spark, root, s: Settings = DEFAULT):
+    """Daily observations paired with the run's samples on station and date."""
     return _attributed(spark, root, s)[0]
 
 
 def join_station_attributes(spark, root, s: Settings = DEFAULT):
+    """Paired rows with each located station's province and coordinates."""
     paired, so = _attributed(spark, root, s)
     return verification.join_station_attributes(paired, so.stations)
 
 
 def horizon_summary(spark, root, s: Settings = DEFAULT):
+    """Per model and located station: observed versus forecast totals and means over the lead window."""
     return verification.horizon_summary(join_station_attributes(spark, root, s), s.start_day, s.end_day)
 
 
@@ -349,6 +394,7 @@ def horizons_table(spark, s: Settings = DEFAULT):
 
 
 def verification_sweep_summary(spark, root, s: Settings = DEFAULT):
+    """Per model, horizon and located station: the summary over each horizon's run and window."""
     t = Tables(spark, root)
     horizons = horizons_table(spark, s)
     runs = [dt.datetime.combine(s.analysis_date - dt.timedelta(days=h), dt.time()) for h in s.horizons]
@@ -357,27 +403,33 @@ def verification_sweep_summary(spark, root, s: Settings = DEFAULT):
 
 
 def mean_latitude(spark, root, s: Settings = DEFAULT):
+    """Per model and horizon: mean latitude of the summarised stations (projection true scale)."""
     return verification.mean_latitude(verification_sweep_summary(spark, root, s))
 
 
 def max_difference(spark, root, s: Settings = DEFAULT):
+    """Per model and horizon: largest model-minus-observed precipitation, rounded to tens."""
     return verification.max_difference(verification_sweep_summary(spark, root, s))
 
 
 def symmetric_levels(spark, root, s: Settings = DEFAULT):
+    """Per model and horizon: symmetric difference-map edges in steps of 10."""
     md = max_difference(spark, root, s)
     return md.select("model", "horizon", bands.symmetric_levels("rounded").alias("edges"))
 
 
 def forecast_error(spark, root, s: Settings = DEFAULT):
+    """Model minus observed tmax and precipitation per summarised station."""
     return verification.forecast_error(verification_sweep_summary(spark, root, s))
 
 
 def filter_present_values(spark, root, s: Settings = DEFAULT):
+    """Spline input points per variable: summary rows with both values."""
     return verification.filter_present_values(verification_sweep_summary(spark, root, s))
 
 
 def require_usable_points(spark, root, s: Settings = DEFAULT):
+    """Point counts per requested group; fails naming every group without one."""
     groups = [(m, h) for m in s.models for h in s.horizons]
     return verification.require_usable_points(verification_sweep_summary(spark, root, s), groups)
 
@@ -389,10 +441,12 @@ def _sweep_fit(spark, root, s: Settings):
 
 
 def spline_fit(spark, root, s: Settings = DEFAULT):
+    """Fitted spline surfaces per model, horizon and layer at their stations."""
     return surfaces_long(_sweep_fit(spark, root, s))
 
 
 def spline_evaluate(spark, root, s: Settings = DEFAULT):
+    """Each fitted surface evaluated at every clipped grid node."""
     fit = _sweep_fit(spark, root, s)
     nodes = verification.clipped_nodes(Tables(spark, root).regions(), s.country, s.grid)
     groups = [(m, h) for m in s.models for h in s.horizons]
@@ -400,30 +454,34 @@ def spline_evaluate(spark, root, s: Settings = DEFAULT):
 
 
 def verification_grid(spark, root, s: Settings = DEFAULT, model: str = "GFS"):
+    """One model's four gridded layers over the lead window, clipped to the country."""
     attributed = join_station_attributes(spark, root, s)
     return verification.verification_grid(attributed, Tables(spark, root).regions(), model, s.start_day, s.end_day,
                                           s.country, s.grid, s.damping).grid
 
 
 def verification_sweep(spark, root, s: Settings = DEFAULT):
+    """Four gridded layers per model, horizon and clipped node, from one plan."""
     summary = verification_sweep_summary(spark, root, s)
     return verification.verification_sweep(summary, horizons_table(spark, s), Tables(spark, root).regions(),
                                            s.models, s.horizons, s.country, s.grid, s.damping).grid
 
 
 def map_products(spark, root, s: Settings = DEFAULT):
-    """Writes the banded products to a new work folder, partitioned by model, run date and horizon."""
+    """Writes the banded map products (partitioned by model, run date and horizon) to a new work folder and returns them."""
     path = work_path(spark, "map-products")
     products.write_map_products(products.map_products(verification_sweep(spark, root, s)), path)
     return products.read_map_products(spark, path)
 
 
 def regional_grid_error(spark, root, s: Settings = DEFAULT):
+    """Per model, horizon and province: mean gridded tmax and precipitation error."""
     labels = grid_nodes_by_region(spark, root, s)
     return skill.regional_grid_error(verification_sweep(spark, root, s), labels)
 
 
 def region_verification_summary(spark, root, s: Settings = DEFAULT):
+    """Per model, horizon and province: mean station errors and observed precipitation."""
     t = Tables(spark, root)
     located = verification.located_stations(t.stations(), t.regions(), s.country)
     return skill.region_verification_summary(verification_sweep_summary(spark, root, s), located)
@@ -436,38 +494,45 @@ def _all_pairs(spark, root, s: Settings):
 
 
 def lead_time_error_profile(spark, root, s: Settings = DEFAULT):
+    """Per model and lead day over every run: tmax bias, MAE, RMSE and precipitation bias."""
     return skill.lead_time_error_profile(_all_pairs(spark, root, s))
 
 
 def approx_error_quantiles(spark, root, s: Settings = DEFAULT):
+    """Per model and lead day: approximate 10th, 50th and 90th percentiles of the tmax error."""
     return skill.approx_error_quantiles(_all_pairs(spark, root, s))
 
 
 def model_head_to_head(spark, root, s: Settings = DEFAULT):
+    """Per station: how often each model's tmax forecast was closer to the observation."""
     return skill.model_head_to_head(_all_pairs(spark, root, s))
 
 
 # ---------------------------------------------------------------- loads
 
 def scan_stations_table(spark, root, s: Settings = DEFAULT):
+    """The whole station table with declared types and lower-case names."""
     return Tables(spark, root).stations()
 
 
 def scan_observations_since(spark, root, s: Settings = DEFAULT):
+    """Raw reports dated strictly after the last loaded date."""
     return obssrc.scan_observations_since(Tables(spark, root).observations(), s.last_date)
 
 
 def high_water_mark(spark, root, s: Settings = DEFAULT):
+    """Latest date already in the replica, or 1970-01-01 when it is missing or empty."""
     return sync.high_water_mark(spark, f"{root.rstrip('/')}/isd_replica.parquet")
 
 
 def stamp_imported_at(spark, root, s: Settings = DEFAULT):
+    """One load's rows stamped with its UTC load time."""
     return sync.stamp_imported_at(obssrc.scan_observations_since(Tables(spark, root).observations(), s.last_date),
                                   s.load_time)
 
 
 def replica_upsert(spark, root, s: Settings = DEFAULT):
-    """Writes the merged replica to a new work folder in one job and returns it."""
+    """Writes the replica merged with the source by id to a new work folder in one job and returns it."""
     t = Tables(spark, root)
     path = work_path(spark, "replica-upsert")
     sync.write_table(sync.replica_upsert(t.observations(), t.replica(), s.load_time), path)
@@ -475,10 +540,12 @@ def replica_upsert(spark, root, s: Settings = DEFAULT):
 
 
 def replica_duplicate_check(spark, root, s: Settings = DEFAULT):
+    """Replica ids stored more than once, with copies and load times."""
     return sync.replica_duplicate_check(Tables(spark, root).replica())
 
 
 def replica_missing_rows(spark, root, s: Settings = DEFAULT):
+    """Source ids up to the replica's mark that the date-based load never copied."""
     t = Tables(spark, root)
     return sync.replica_missing_rows(t.observations(), t.replica())
 
