@@ -96,3 +96,18 @@ def test_union_samples_keeps_every_row(spark, sf001):
     single = jobs.sample_at_stations(spark, sf001)
     assert union.count() == single.count()
     assert sorted(map(tuple, union.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_product_labels_are_unique_per_model(spark):
+    import datetime as dt
+    schema = ("model string, horizon int, run_date date, iy int, ix int, latitude double, longitude double, "
+              "tmax double, model_tmax double, precipitation double, model_precipitation double")
+    d = dt.date(2024, 6, 20)
+    grid = spark.createDataFrame([(m, h, d, 0, 0, 40.0, -100.0, 16.0, 21.0, 3.0, 28.0)
+                                  for m in ("A", "B") for h in (1, 5)], schema)
+    catalog = products.product_catalog(products.map_products(grid)).collect()
+    assert len(catalog) == 2 * 2 * 6
+    assert len({r["name"] for r in catalog}) == len(catalog)
+    row = [r for r in catalog if r["model"] == "A" and r["horizon"] == 5 and r["product"] == "precip_observed"][0]
+    assert row["name"] == "A_20240620_precip_observed_0-5"
+    assert row["title"] == "A observed, run 2024-06-20: Cumulative precipitation, lead days 0-5"

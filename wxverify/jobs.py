@@ -562,3 +562,8 @@ def verification_grid_tiled(spark, root, s: Settings = DEFAULT, tile_deg: float
     run_dates = F.broadcast(horizons_table(spark, s).select("horizon", "run_date"))
     return grid.join(run_dates, "horizon").select("model", "horizon", "run_date", "iy", "ix", "latitude", "longitude",
                                                   *verification.GRID_LAYERS)
+
+
+def product_catalog(spark, root, s: Settings = DEFAULT):
+    """Per model, horizon and map product: title, file name, cell counts and value range."""
+    return products.product_catalog(products.map_products(verification_sweep(spark, root, s)))

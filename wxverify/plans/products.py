@@ -54,3 +54,34 @@ def read_map_products(spark, path: str) -> DataFrame:
     schema = ("product string, latitude double, longitude double, value double, band int, "
               "model string, run_date date, horizon int")
     return spark.read.schema(schema).parquet(path).select(*PRODUCT_COLUMNS)
+
+
+# Display text of each product: (variable wording, layer wording) by product name.
+PRODUCT_TEXT = {
+    "tmax_model": ("Maximum temperature", "forecast"),
+    "tmax_observed": ("Maximum temperature", "observed"),
+    "tmax_difference": ("Maximum temperature", "forecast minus observed"),
+    "precip_model": ("Cumulative precipitation", "forecast"),
+    "precip_observed": ("Cumulative precipitation", "observed"),
+    "precip_difference": ("Cumulative precipitation", "forecast minus observed"),
+}
+
+
+def product_labels(model="model", run_date="run_date", product="product", horizon="horizon"):
+    """Title and file name of a map product; every name carries its model, so models never overwrite each other."""
+    m, d, p, h = (F.col(c) if isinstance(c, str) else c for c in (model, run_date, product, horizon))
+    variable = F.coalesce(*[F.when(p == k, F.lit(v[0])) for k, v in PRODUCT_TEXT.items()], F.lit("unknown"))
+    layer = F.coalesce(*[F.when(p == k, F.lit(v[1])) for k, v in PRODUCT_TEXT.items()], F.lit("unknown"))
+    title = F.format_string("%s %s, run %s: %s, lead days 0-%d", m, layer, F.date_format(d, "yyyy-MM-dd"), variable, h)
+    name = F.format_string("%s_%s_%s_0-%d", m, F.date_format(d, "yyyyMMdd"), p, h)
+    return F.struct(title.alias("title"), name.alias("name"))
+
+
+def product_catalog(products: DataFrame) -> DataFrame:
+    """One row per written product: its title and file name, cell counts and value range."""
+    agg = products.groupBy("model", "horizon", "run_date", "product").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count("value").alias("n_values"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    labels = product_labels()
+    return agg.select("model", "horizon", "run_date", "product", labels["title"].alias("title"),
+                      labels["name"].alias("name"), "n_cells", "n_values", "min_value", "max_value")

@@ -249,14 +249,13 @@ def grid_surfaces(summary: DataFrame, nodes: DataFrame, groups, damping: float =
     def pick(variable: str, which: str):
         return F.max(F.when(F.col("variable") == variable, F.col(which)))
 
-    layers = evaluated.groupBy("model", "horizon", "iy", "ix").agg(
+    # Every requested group passed the usable-point check and precipitation totals are never NULL, so the
+    # precipitation surface covers every node of every group: the evaluated rows already hold the full grid.
+    grid = evaluated.groupBy("model", "horizon", "iy", "ix").agg(
+        F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
         pick("tmax", "value_observed").alias("tmax"), pick("tmax", "value_modelled").alias("model_tmax"),
         pick("precipitation", "value_observed").alias("precipitation"),
         pick("precipitation", "value_modelled").alias("model_precipitation"))
-    group_array = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(int(h)).alias("horizon")) for m, h in groups])
-    per_group = nodes.withColumn("g", F.explode(group_array)).select("g.model", "g.horizon", "iy", "ix",
-                                                                      "latitude", "longitude")
-    grid = per_group.join(layers, ["model", "horizon", "iy", "ix"], "left")
     return GridResult(grid.select("model", "horizon", "iy", "ix", "latitude", "longitude", *GRID_LAYERS),
                       points.select("model", "horizon", "variable", "station", "latitude", "longitude"))
 
