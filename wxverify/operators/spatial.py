@@ -66,7 +66,8 @@ def polygon_edges(regions: DataFrame, band_deg: float = DEFAULT_BAND_DEG,
 def _edge_tests(px, py):
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     straddles = (y1 > py) != (y2 > py)
-    crosses = straddles & (px < x1 + (py - y1) * (x2 - x1) / (y2 - y1))
+    # The intersection is computed only for straddling edges, which are never horizontal.
+    crosses = F.when(straddles, px < x1 + (py - y1) * (x2 - x1) / (y2 - y1)).otherwise(F.lit(False))
     collinear = ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) == F.lit(0.0)
     on_edge = collinear & px.between(F.col("min_x"), F.col("max_x")) & py.between(F.col("min_y"), F.col("max_y"))
     return crosses, on_edge
