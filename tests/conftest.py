@@ -27,15 +27,19 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_views(sf001)
+
+
 def canonical(value):
     """A comparable form of a cell: instants in UTC, NaN as None, nested values as tuples."""
     if value is None:

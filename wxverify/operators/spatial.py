@@ -38,6 +38,16 @@ def region_bounds(regions: DataFrame) -> DataFrame:
                        F.countDistinct("region_id").alias("n_regions"))
 
 
+def region_attributes(regions: DataFrame) -> DataFrame:
+    """One row per province: its country and names, resolved over all its vertex rows.
+
+    A province is identified by ``region_id`` alone; a vertex row with a
+    missing name never splits its polygon, and the present value wins.
+    """
+    return regions.groupBy("region_id").agg(F.max("admin").alias("admin"), F.max("name").alias("name"),
+                                            F.max("name_en").alias("name_en"))
+
+
 def polygon_edges(regions: DataFrame, band_deg: float = DEFAULT_BAND_DEG,
                   cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """One row per ring edge, latitude band it touches and longitude cell whose points it can affect.
@@ -49,7 +59,7 @@ def polygon_edges(regions: DataFrame, band_deg: float = DEFAULT_BAND_DEG,
     whole_ring = Window.partitionBy("region_id", "ring")
     whole_region = Window.partitionBy("region_id")
     edges = regions.select(
-        *REGION_ATTRS, "ring", "seq", F.min("longitude").over(whole_region).alias("region_min_x"),
+        "region_id", "ring", "seq", F.min("longitude").over(whole_region).alias("region_min_x"),
         F.col("longitude").alias("x1"), F.col("latitude").alias("y1"),
         F.coalesce(F.lead("longitude").over(ring), F.min_by("longitude", "seq").over(whole_ring)).alias("x2"),
         F.coalesce(F.lead("latitude").over(ring), F.min_by("latitude", "seq").over(whole_ring)).alias("y2"))
@@ -91,8 +101,9 @@ def locate_points(points: DataFrame, regions: DataFrame, key_cols, x_col: str =
     candidates = pts.join(edges, ["band", "xcell"], "inner").where(
         (F.col("max_x") >= px) & (F.col("min_y") <= py) & (py <= F.col("max_y")))
     crosses, on_edge = _edge_tests(px, py)
-    per_region = (candidates.groupBy(*key_cols, "_px", "_py", *REGION_ATTRS)
+    per_region = (candidates.groupBy(*key_cols, "_px", "_py", "region_id")
                   .agg(F.sum(crosses.cast("int")).alias("crossings"), F.max(on_edge).alias("on_edge")))
+    per_region = per_region.join(region_attributes(regions), "region_id", "inner")
     return per_region.select(*key_cols, F.col("_px").alias(x_col), F.col("_py").alias(y_col), *REGION_ATTRS,
                              ((F.col("crossings") % 2 == 1) & ~F.col("on_edge")).alias("inside"),
                              F.col("on_edge"))

@@ -10,16 +10,19 @@ points AS (
     SELECT station AS raw_station, CASE WHEN length(station) >= 11 THEN station ELSE lpad(station, 11, '0') END AS station, longitude AS px, latitude AS py
     FROM weather_stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 tests AS (
-    SELECT p.*, e.region_id, e.admin, e.name, e.name_en,
+    SELECT p.*, e.region_id,
            ((e.y1 > p.py) <> (e.y2 > p.py)) AND (p.px < e.x1 + (p.py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)) AS crosses,
            ((e.x2 - e.x1) * (p.py - e.y1) - (e.y2 - e.y1) * (p.px - e.x1)) = 0
              AND p.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
              AND p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2) AS on_edge
     FROM points p JOIN edges e ON p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)),
 located AS (
-    SELECT raw_station, station, px, py, region_id, admin, name, name_en,
-           sum(CASE WHEN crosses THEN 1 ELSE 0 END) % 2 = 1 AS odd, bool_or(on_edge) AS edge
-    FROM tests GROUP BY ALL),
+    SELECT l.*, a.admin, a.name, a.name_en
+    FROM (SELECT raw_station, station, px, py, region_id,
+                 sum(CASE WHEN crosses THEN 1 ELSE 0 END) % 2 = 1 AS odd, bool_or(on_edge) AS edge
+          FROM tests GROUP BY ALL) l
+    JOIN (SELECT region_id, max(admin) AS admin, max(name) AS name, max(name_en) AS name_en
+          FROM admin_regions GROUP BY region_id) a USING (region_id)),
 located_stations AS (
     SELECT station, py AS latitude, px AS longitude, region_id, name, name_en AS state FROM located WHERE odd AND NOT edge),
 daily AS (
@@ -45,7 +48,8 @@ days AS (SELECT station, count(*) AS n FROM daily GROUP BY station),
 inside AS (SELECT DISTINCT region_id, station FROM located_stations),
 counts AS (SELECT i.region_id, count(*) AS n_stations, count(d.n) AS n_reporting, coalesce(sum(d.n), 0) AS n_days
            FROM inside i LEFT JOIN days d USING (station) GROUP BY i.region_id),
-provinces AS (SELECT DISTINCT region_id, name, name_en FROM admin_regions WHERE admin = 'Tavoria')
+provinces AS (SELECT region_id, max(name) AS name, max(name_en) AS name_en FROM admin_regions
+              WHERE admin = 'Tavoria' GROUP BY region_id)
 SELECT p.region_id, p.name, p.name_en AS state, CAST(coalesce(c.n_stations, 0) AS BIGINT) AS n_stations,
        CAST(coalesce(c.n_reporting, 0) AS BIGINT) AS n_reporting, CAST(coalesce(c.n_days, 0) AS BIGINT) AS n_days
 FROM provinces p LEFT JOIN counts c USING (region_id)
