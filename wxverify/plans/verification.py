@@ -100,13 +100,15 @@ def union_samples(frames: dict) -> DataFrame:
 
 
 def join_observed_forecast(observations: DataFrame, samples: DataFrame) -> DataFrame:
-    """Inner pairing of daily observations and model samples on padded station and date."""
+    """Inner pairing of daily observations and model samples on padded station and date.
+
+    A ``horizon`` column on the samples (from a sweep) is carried through.
+    """
+    extra = ["horizon"] if "horizon" in samples.columns else []
     obs = observations.select("station", "date", "temperature_maximum", "precipitation", "clim_temperature_maximum")
-    smp = samples.select("model", "station", F.col("forecast_date").alias("date"), "forecast_day",
-                         "model_temperature_maximum", "model_precipitation", *(
-                             [c for c in ("horizon",) if c in samples.columns]))
+    smp = samples.select("model", *extra, "station", F.col("forecast_date").alias("date"), "forecast_day",
+                         "model_temperature_maximum", "model_precipitation")
     paired = obs.join(smp, ["station", "date"], "inner")
-    extra = ["horizon"] if "horizon" in samples.columns else []
     return paired.select("model", *extra, "station", "date", "forecast_day", "temperature_maximum", "precipitation",
                          "clim_temperature_maximum", "model_temperature_maximum", "model_precipitation")
 
