@@ -17,7 +17,9 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="wxverify-tests")
+    warehouse = tempfile.mkdtemp(prefix="wxverify-test-warehouse-")
+    session = local_session(cores=4, shuffle_partitions=4, app="wxverify-tests",
+                            extra_conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wxverify-test-ckpt-"))
     yield session
 

@@ -68,3 +68,14 @@ def test_duplicate_check(spark):
     replica = replica.unionByName(sync.stamp_imported_at(source(spark, [1]).withColumn("id", F.lit(7).cast("long")), T2))
     row = sync.replica_duplicate_check(replica).first()
     assert (row["copies"], row["n_loads"]) == (3, 2)
+
+
+def test_catalog_target_is_created_then_appended(spark):
+    target = "wxtest_loads.replica"
+    assert not spark.catalog.tableExists(target)
+    assert sync.read_mark(spark, target) == dt.date(1970, 1, 1)
+    first = sync.incremental_sync(spark, source(spark, [1, 2]), target, T1).count()
+    assert first == 2 and spark.catalog.databaseExists("wxtest_loads")
+    sync.incremental_sync(spark, source(spark, [1, 2, 5]), target, T2)
+    stored = spark.table(target)
+    assert stored.count() == 3 and sync.read_mark(spark, target) == dt.date(2024, 6, 5)

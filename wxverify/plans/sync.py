@@ -86,8 +86,7 @@ def sink_append(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame
     out = batch.select(*cols)
     if _is_path(target):
         out.write.mode("append").parquet(target)
-        return spark.read.schema(REPLICA).parquet(target) if set(cols) == set(REPLICA_COLUMNS) else \
-            spark.read.parquet(target)
+        return spark.read.parquet(target).select(*cols)
     out.write.mode("append").saveAsTable(target)
     return spark.table(target)
 

@@ -19,10 +19,11 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wxverify") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wxverify",
+                  extra_conf: dict | None = None) -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, Arrow)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "16g")
