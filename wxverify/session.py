@@ -47,8 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="wxverify-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some deployments refuse runtime changes to core settings; the context already holds the folder.
+            pass
         return root
     raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is required on a cluster")
 
