@@ -54,6 +54,8 @@ KEYS = {
     "forecast_run_completeness": ["model", "run_datetime"],
     "replica_missing_rows": ["id"],
     "product_catalog": ["model", "horizon", "product"],
+    "load_history": ["imported_at"],
+    "lead_time_error_by_region": ["model", "forecast_day", "region_id"],
 }
 
 

@@ -567,3 +567,15 @@ def verification_grid_tiled(spark, root, s: Settings = DEFAULT, tile_deg: float
 def product_catalog(spark, root, s: Settings = DEFAULT):
     """Per model, horizon and map product: title, file name, cell counts and value range."""
     return products.product_catalog(products.map_products(verification_sweep(spark, root, s)))
+
+
+def load_history(spark, root, s: Settings = DEFAULT):
+    """Per load of the replica: rows copied, their date range, days and stations."""
+    return sync.load_history(Tables(spark, root).replica())
+
+
+def lead_time_error_by_region(spark, root, s: Settings = DEFAULT):
+    """Per model, lead day and province of the country: tmax bias and MAE and precipitation bias."""
+    t = Tables(spark, root)
+    located = verification.located_stations(t.stations(), t.regions(), s.country)
+    return skill.lead_time_error_by_region(_all_pairs(spark, root, s), located)

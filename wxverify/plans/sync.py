@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxverify.functions.dates import date_lit, utc_instant
+from wxverify.functions.ids import pad_station
 from wxverify.schemas import OBSERVATION_COLUMNS, REPLICA, REPLICA_COLUMNS
 from wxverify.sources.observations import scan_observations_since
 from wxverify.sources.tables import is_missing_table_error
@@ -147,3 +148,10 @@ def replica_missing_rows(source: DataFrame, replica: DataFrame) -> DataFrame:
     missing = due.join(replica.select("id"), "id", "left_anti")
     return missing.groupBy("id").agg(F.first("date").alias("date"), F.first("station").alias("station"),
                                      F.count(F.lit(1)).alias("source_copies"))
+
+
+def load_history(replica: DataFrame) -> DataFrame:
+    """Per load of the replica (one stamp per load): rows copied, their date range, days and stations."""
+    return replica.groupBy("imported_at").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date"),
+        F.countDistinct("date").alias("n_days"), F.countDistinct(pad_station("station")).alias("n_stations"))
