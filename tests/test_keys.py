@@ -55,6 +55,7 @@ KEYS = {
     "replica_missing_rows": ["id"],
     "product_catalog": ["model", "horizon", "product"],
     "load_history": ["imported_at"],
+    "spline_cross_validation": ["model", "horizon", "layer"],
     "lead_time_error_by_region": ["model", "forecast_day", "region_id"],
 }
 

@@ -579,3 +579,10 @@ def lead_time_error_by_region(spark, root, s: Settings = DEFAULT):
     t = Tables(spark, root)
     located = verification.located_stations(t.stations(), t.regions(), s.country)
     return skill.lead_time_error_by_region(_all_pairs(spark, root, s), located)
+
+
+def spline_cross_validation(spark, root, s: Settings = DEFAULT, folds: int = 5):
+    """Per model, horizon and layer: held-out RMSE, MAE and bias of the surfaces over 5 station folds."""
+    from wxverify.operators.spline import cross_validate_surfaces
+    summary = verification_sweep_summary(spark, root, s)
+    return cross_validate_surfaces(verification.spline_points(summary), folds, s.damping)
