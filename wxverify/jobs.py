@@ -365,22 +365,22 @@ def union_samples(spark, root, s: Settings = DEFAULT):
 
 # ---------------------------------------------------------------- verification
 
-def _attributed(spark, root, s: Settings):
+def _paired(spark, root, s: Settings, located_only: bool):
     t = Tables(spark, root)
     so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, s.obs_start)
-    samples = verification.sample_at_stations(t.stations(), t.forecasts([s.run]))
-    paired = verification.join_observed_forecast(so.observations, samples)
-    return paired, so
+    stations = verification.stations_located_in(t.stations(), so.stations) if located_only else t.stations()
+    samples = verification.sample_at_stations(stations, t.forecasts([s.run]))
+    return verification.join_observed_forecast(so.observations, samples), so
 
 
 def join_observed_forecast(spark, root, s: Settings = DEFAULT):
     """Daily observations paired with the run's samples on station and date."""
-    return _attributed(spark, root, s)[0]
+    return _paired(spark, root, s, located_only=False)[0]
 
 
 def join_station_attributes(spark, root, s: Settings = DEFAULT):
     """Paired rows with each located station's province and coordinates."""
-    paired, so = _attributed(spark, root, s)
+    paired, so = _paired(spark, root, s, located_only=True)
     return verification.join_station_attributes(paired, so.stations)
 
 

@@ -143,6 +143,16 @@ def horizon_summary(attributed: DataFrame, start_day: int, end_day: int) -> Data
         "model", "station", "longitude", "latitude", *SUMMARY_VALUES)
 
 
+def stations_located_in(stations: DataFrame, located: DataFrame) -> DataFrame:
+    """Station rows whose padded id is among the located stations (a semi-join, so no row repeats).
+
+    Sampling only these gives the same attributed rows as sampling every station and joining afterwards,
+    without sampling stations that lie outside the country.
+    """
+    located_ids = located.select(F.col("station").alias("_located")).distinct()
+    return stations.join(located_ids, pad_station("station") == F.col("_located"), "left_semi")
+
+
 def sweep_summary(stations: DataFrame, regions: DataFrame, observations: DataFrame, forecast: DataFrame,
                   horizons: DataFrame, country: str, obs_start) -> DataFrame:
     """Per model, horizon and located station: the summary over each horizon's run and lead window.
@@ -152,9 +162,7 @@ def sweep_summary(stations: DataFrame, regions: DataFrame, observations: DataFra
     sampled.
     """
     so = station_observations(stations, regions, observations, country, obs_start)
-    located_ids = so.stations.select(F.col("station").alias("_located")).distinct()
-    candidates = stations.join(located_ids, pad_station("station") == F.col("_located"), "left_semi")
-    samples = sample_at_stations(candidates, forecast)
+    samples = sample_at_stations(stations_located_in(stations, so.stations), forecast)
     runs = horizons.select("horizon", "run_datetime", "start_day", "end_day")
     samples = samples.join(F.broadcast(runs), "run_datetime", "inner").where(
         F.col("forecast_day").between(F.col("start_day"), F.col("end_day")))
