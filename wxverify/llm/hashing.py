@@ -10,8 +10,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-#: Texts are hashed in groups of about this many bytes; a longer text is cut at white space.
-GROUP_BYTES = 1 << 20
+#: Characters that are hashed at once.
+GROUP = 1 << 20
 
 WHITE = b"\t\n\x0b\x0c\r "
 #: Byte kinds: 0 separates words. With WORDS a word is any run between ASCII white space; with
@@ -28,7 +28,7 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _power_tables(length: int) -> list[np.ndarray]:
     if len(_powers[0]) < length:
-        size = max(length, GROUP_BYTES + (1 << 16))
+        size = max(length, 2 * GROUP)
         for k, base in enumerate((MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1
@@ -43,23 +43,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[tuple[int, bytes]]]:
-    group: list[tuple[int, bytes]] = []
+def text_groups(texts: Iterable[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """Text numbers and texts in groups of about GROUP characters; a longer text comes in parts, cut before a space."""
+    group: list[tuple[int, str]] = []
     size = 0
     for row, text in enumerate(texts):
-        data = text.encode() if text else b""
-        at = 0
-        while at < len(data):
-            end = len(data)
-            if end - at > GROUP_BYTES:
-                end = max(data.rfind(b" ", at, at + GROUP_BYTES), data.rfind(b"\n", at, at + GROUP_BYTES))
-                if end <= at:
-                    ahead = [p for p in (data.find(b" ", at + 1), data.find(b"\n", at + 1)) if p > 0]
-                    end = min(ahead, default=len(data))
-            group.append((row, data[at:end]))
+        at, length = 0, len(text) if text else 0
+        while at < length:
+            end = length
+            if end - at > GROUP:
+                end = text.rfind(" ", at + 1, at + GROUP)
+                if end < 0:
+                    end = text.find(" ", at + GROUP)
+                if end < 0:
+                    end = length
+            group.append((row, text[at:end]))
             size += end - at
             at = end
-            if size >= GROUP_BYTES:
+            if size >= GROUP:
                 yield group
                 group, size = [], 0
     if group:
@@ -70,8 +71,9 @@ def word_hashes(texts: Iterable[str | None], kinds: np.ndarray = WORDS,
                 fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of every word, in reading order. Null and empty texts have none."""
     hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for group in _groups(texts):
-        raw = np.frombuffer(b" ".join([part for _, part in group]) + b" ", np.uint8)
+    for group in text_groups(texts):
+        parts = [part.encode() for _, part in group]
+        raw = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
         kind = kinds[raw]
         edges = np.flatnonzero(kind[1:] != kind[:-1]) + 1
         starts, ends = np.append(0, edges), np.append(edges, len(raw))
@@ -81,7 +83,7 @@ def word_hashes(texts: Iterable[str | None], kinds: np.ndarray = WORDS,
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum((fold[raw].astype(np.uint64) + np.uint64(1)) * power[:len(raw)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
-        begins = np.cumsum([0] + [len(part) + 1 for _, part in group[:-1]])
+        begins = np.cumsum([0] + [len(part) + 1 for part in parts[:-1]])
         rows.append(np.array([row for row, _ in group])[np.searchsorted(begins, starts, "right") - 1])
     return np.concatenate(hashes), np.concatenate(rows)
 

@@ -3,17 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxverify.llm.edit_counts import counts_after_edits
 from wxverify.llm.encoding import SharedEncoder, tokenizer_path
+from wxverify.llm.language import predict_language
 from wxverify.llm.packing import pack_documents
+from wxverify.llm.quality import score_quality
+from wxverify.llm.shared import fold_of
 from wxverify.llm.token_store import token_store_digest
+from wxverify.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labels, with the examples it resembles."""
+    held_out = fold_of("doc_id", 3) == 1
+    found = score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
+    held_out = fold_of("doc_id", 3) == 1
+    found = predict_language(table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labels."""
+    held_out = fold_of("doc_id", 5) == 0
+    found = score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document before and after personal data is redacted, re-encoding only what the edits touch."""
     return counts_after_edits(table(spark, tables_dir, "documents"), SharedEncoder(spark, tokenizer_path()))

@@ -36,6 +36,13 @@ def bounded_sample(df: DataFrame, key: str, by: str, most: int) -> DataFrame:
     return df.join(F.broadcast(share), by).where(draw < F.col("_share")).drop("_share")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, most: int) -> DataFrame:
+    """doc_id, text and label of about ``most`` documents of each class, of those for which ``learn`` holds."""
+    known = labels.where(learn & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    picked = bounded_sample(known, "doc_id", "label", most)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def text_slices(frame: pd.DataFrame, text: str = "text", most: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Consecutive rows whose texts hold about ``most`` characters together; one longer text is a slice of its own."""
     size = frame[text].str.len().fillna(0).to_numpy(np.int64).cumsum()
