@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxverify.llm.decontaminate import find_leaks
 from wxverify.llm.edit_counts import counts_after_edits
 from wxverify.llm.encoding import SharedEncoder, tokenizer_path
+from wxverify.llm.kd_search import top_k
 from wxverify.llm.language import predict_language
 from wxverify.llm.packing import pack_documents
 from wxverify.llm.quality import score_quality
@@ -19,6 +21,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region of a document that holds a benchmark passage, edited or not."""
+    found = find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from two thirds of the labels, with the examples it resembles."""
     held_out = fold_of("doc_id", 3) == 1
@@ -55,3 +63,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum as read back from the token-id files."""
     return token_store_digest(table(spark, tables_dir, "documents"), SharedEncoder(spark, tokenizer_path()))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five rows with the highest inner product for every fiftieth embedding, in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table(spark, tables_dir, "embeddings").where(F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    return top_k(vectors.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)

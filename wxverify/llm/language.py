@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxverify.llm.hashing import text_groups
-from wxverify.llm.shared import bounded_sample, summed_table, text_slices
+from wxverify.llm.shared import bounded_sample, summed_table, with_scores
 
 BUCKETS = 1 << 16
 LONGEST = 4
@@ -65,7 +65,7 @@ def row_sums(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 
 def predict_language(docs: DataFrame, learn: Column, docs_per_language: int = 5000,
                      smoothing: float = 0.1) -> DataFrame:
-    """doc_id, ``lang_pred`` and ``score`` for every whole text.
+    """``docs`` with ``lang_pred`` and ``score`` for every whole text.
 
     The model counts n-grams in about ``docs_per_language`` documents of each value of ``lang``
     (those for which ``learn`` holds and text and lang are present).  Scores are posterior
@@ -89,19 +89,16 @@ def predict_language(docs: DataFrame, learn: Column, docs_per_language: int = 50
     counts = summed_table(sample, tabulate, len(langs) * BUCKETS).reshape(len(langs), BUCKETS).T + smoothing
     model = docs.sparkSession.sparkContext.broadcast(np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in text_slices(batch):
-                total, found = np.zeros((len(part), len(langs))), np.zeros(len(part), bool)
-                for grams, rows in letter_grams(part["text"]) if langs else ():
-                    total += row_sums(model.value[grams], rows, len(part))
-                    found[rows] = True
-                lang, score = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
-                if langs:
-                    odds = np.exp((total - total.max(axis=1, keepdims=True)) / LONGEST)  # the lengths overlap
-                    best = total.argmax(axis=1)
-                    lang[found] = np.array(langs, object)[best[found]]
-                    score[found] = (1 / odds.sum(axis=1))[found]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "lang_pred": lang, "score": score})
-
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        total, found = np.zeros((len(texts), len(langs))), np.zeros(len(texts), bool)
+        for grams, rows in letter_grams(texts) if langs else ():
+            total += row_sums(model.value[grams], rows, len(texts))
+            found[rows] = True
+        lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        if langs:
+            odds = np.exp((total - total.max(axis=1, keepdims=True)) / LONGEST)  # the n-grams of each length overlap
+            lang[found] = np.array(langs, object)[total.argmax(axis=1)[found]]
+            score[found] = (1 / odds.sum(axis=1))[found]
+        return pd.DataFrame({"lang_pred": lang, "score": score})
+
+    return with_scores(docs, predict, "lang_pred: string; score: double")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from wxverify.llm.hashing import MARKS, SAME, runs, word_hashes
 from wxverify.llm.language import row_sums
-from wxverify.llm.shared import labelled_sample, text_slices
+from wxverify.llm.shared import labelled_sample, with_scores
 
 BUCKETS = 1 << 18
 REPEAT = np.uint64(1)
@@ -57,7 +57,7 @@ def follow_leader(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, lab
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality",
                   docs_per_class: int = 8000, docs_per_shard: int = 4000) -> DataFrame:
-    """doc_id and ``score`` (the probability of label 1) for every whole text.
+    """``docs`` with ``score`` (the probability of label 1) for every whole text.
 
     The model learns from about ``docs_per_class`` labelled documents of each class, among those for
     which ``learn`` holds, in parts of about ``docs_per_shard`` whose weights are averaged.  Null and empty texts have no
@@ -78,11 +78,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str
     average = np.mean(found, axis=0) if found else np.zeros(BUCKETS + 1, np.float32)
     model = docs.sparkSession.sparkContext.broadcast(average)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in text_slices(batch):
-                rows, buckets, values = features(part["text"])
-                odds = row_sums(model.value[buckets] * values, rows, len(part)) + model.value[-1]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "score": 1 / (1 + np.exp(-odds))})
+    def score(texts: pd.Series) -> pd.DataFrame:
+        rows, buckets, values = features(texts)
+        odds = row_sums(model.value[buckets] * values, rows, len(texts)) + model.value[-1]
+        return pd.DataFrame({"score": 1 / (1 + np.exp(-odds))})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return with_scores(docs, score, "score: double")

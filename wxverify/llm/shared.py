@@ -50,6 +50,22 @@ def text_slices(frame: pd.DataFrame, text: str = "text", most: int = 2_000_000)
         yield part
 
 
+def with_scores(docs: DataFrame, score: Callable[[pd.Series], pd.DataFrame], kind: str) -> DataFrame:
+    """``docs`` with the columns that ``score`` makes of its whole texts; a column of the same name is replaced.
+
+    Only the texts go to Python, so rows keep their other columns whatever they hold.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            frame = texts.astype(object).to_frame("text")
+            yield pd.concat([score(part["text"]) for part in text_slices(frame)], ignore_index=True)
+
+    new = [c.split(":")[0].strip().lower() for c in kind.split(";")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
+    found = F.pandas_udf(run, f"struct<{kind.replace(';', ',')}>")("text").alias("_found")
+    return docs.select(*kept, found).select(*kept, "_found.*")
+
+
 def summed_table(df: DataFrame, tabulate: Callable[[Iterable[pd.DataFrame]], np.ndarray], size: int) -> np.ndarray:
     """One table of ``size`` counts for all rows.
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxverify.llm.hashing import LETTERS, runs, word_hashes
-from wxverify.llm.shared import labelled_sample, saved, text_slices
+from wxverify.llm.shared import labelled_sample, saved, text_slices, with_scores
 
 #: Examples per block of the index.
 BLOCK = 64
-SCORED = "doc_id long, score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
+SCORED = "score: double; evidence: array<struct<doc_id: long, label: int, similarity: double>>"
 
 
 class Vocabulary:
@@ -135,7 +135,7 @@ def telling_terms(examples: DataFrame, lift: float, least: float, most: int) ->
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", docs_per_class: int = 6000,
                    lift: float = 20.0, least: float = 3.0, terms: int = 4096, neighbours: int = 15) -> DataFrame:
-    """doc_id, ``score`` (the probability of label 1) and the nearest examples of every whole text.
+    """``docs`` with ``score`` (the probability of label 1) and the nearest examples of every whole text.
 
     Examples are about ``docs_per_class`` labelled documents of each class, among those for which
     ``learn`` holds; of near copies with one label a single one counts.  Texts without a telling word
@@ -167,12 +167,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str
         vocabulary, known["doc_id"].to_numpy(np.int64), known["label"].to_numpy(np.int64), known["text"],
         weight / max(1e-9, weight.max()), neighbours))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(texts: pd.Series) -> pd.DataFrame:
         ids, marks = model.value.index.ids, model.value.index.labels
-        for batch in batches:
-            for part in text_slices(batch):
-                scores, near = model.value.score(part["text"])
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "score": scores, "evidence": [
-                    [(int(ids[p]), int(marks[p]), float(c)) for c, p in own[:3]] for own in near]})
+        scores, near = model.value.score(texts)
+        return pd.DataFrame({"score": scores, "evidence": [
+            [(int(ids[p]), int(marks[p]), float(c)) for c, p in own[:3]] for own in near]})
 
-    return docs.select("doc_id", "text").mapInPandas(score, SCORED)
+    return with_scores(docs, score, SCORED)
