@@ -10,6 +10,7 @@ from wxverify.llm.edit_counts import counts_after_edits
 from wxverify.llm.encoding import SharedEncoder, tokenizer_path
 from wxverify.llm.kd_search import top_k
 from wxverify.llm.language import predict_language
+from wxverify.llm.lm_score import score_domain
 from wxverify.llm.packing import pack_documents
 from wxverify.llm.quality import score_quality
 from wxverify.llm.shared import fold_of
@@ -50,6 +51,11 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer every document is to good-quality text than to the whole corpus, per word."""
+    return score_domain(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document before and after personal data is redacted, re-encoding only what the edits touch."""
     return counts_after_edits(table(spark, tables_dir, "documents"), SharedEncoder(spark, tokenizer_path()))

@@ -75,25 +75,28 @@ def summed_table(df: DataFrame, tabulate: Callable[[Iterable[pd.DataFrame]], np.
     """
     fan = max(1, math.isqrt(df.rdd.getNumPartitions()))
 
+    def row(at: int, lot: int, part: np.ndarray) -> pd.DataFrame:
+        top = int(part.max())
+        width = 2 if top < 1 << 16 else 4 if top < 1 << 32 else 8
+        return pd.DataFrame({"at": [at], "fan": [lot], "width": [width], "data": [part.astype(f"<u{width}").tobytes()]})
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.asarray(tabulate(batches), np.int64)
-        for k in range(0, size, TABLE_SLICE):
-            part = table[k:k + TABLE_SLICE]
-            if part.any():
-                narrow = part.astype(np.uint16 if part.max() < 1 << 16 else np.int64)
-                yield pd.DataFrame({"at": [k], "fan": [TaskContext.get().partitionId() % fan],
-                                    "width": [narrow.itemsize], "data": [narrow.tobytes()]})
+        table = tabulate(batches)
+        for at in range(0, size, TABLE_SLICE):
+            if table[at:at + TABLE_SLICE].any():
+                yield row(at, TaskContext.get().partitionId() % fan, table[at:at + TABLE_SLICE])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(d, np.uint16 if w == 2 else np.int64).astype(np.int64)
-                    for d, w in zip(frame["data"], frame["width"]))
-        return frame.iloc[:1].assign(width=8, data=[total.tobytes()])
+        total = np.zeros(min(TABLE_SLICE, size - int(frame["at"][0])), np.int64)
+        for data, width in zip(frame["data"], frame["width"]):
+            total += np.frombuffer(data, f"<u{width}").astype(np.int64)
+        return row(int(frame["at"][0]), int(frame["fan"][0]), total)
 
     kind = "at long, fan int, width int, data binary"
     parts = df.mapInPandas(partial, kind)
     sums = parts.groupBy("at", "fan").applyInPandas(add, kind).groupBy("at").applyInPandas(add, kind)
     total = np.zeros(size, np.int64)
-    for row in sums.select("at", "data").toLocalIterator():
-        part = np.frombuffer(row["data"], np.int64)
-        total[row["at"]:row["at"] + len(part)] = part
+    for found in sums.toLocalIterator():
+        part = np.frombuffer(found["data"], f"<u{found['width']}")
+        total[found["at"]:found["at"] + len(part)] = part
     return total
