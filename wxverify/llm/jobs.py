@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wxverify.llm.decontaminate import find_leaks
 from wxverify.llm.edit_counts import counts_after_edits
 from wxverify.llm.encoding import SharedEncoder, tokenizer_path
+from wxverify.llm.jaccard_join import similar_components
 from wxverify.llm.kd_search import top_k
 from wxverify.llm.language import predict_language
 from wxverify.llm.lm_score import score_domain
@@ -77,3 +78,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").where(F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     return top_k(vectors.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by five-word shingles and a similarity of 0.75."""
+    return similar_components(table(spark, tables_dir, "documents"))
