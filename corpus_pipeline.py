@@ -20,16 +20,21 @@ from wxverify.llm.quality import score_quality
 from wxverify.llm.shared import saved
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """The columns that the operators read, with the whole row beside them, so that no new column can replace one of its own."""
+    return docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose probability of good quality is below 0.3."""
-    scored = score_quality(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return scored.where(F.col("score") >= 0.3).select(docs.columns)
+    scored = score_quality(whole(docs), table(spark, sf_dir, "labels"), F.lit(True))
+    return scored.where(F.col("score") >= 0.3).select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter and those that fit no language better than all others together."""
-    found = predict_language(docs, F.lit(True))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    found = predict_language(whole(docs), F.lit(True))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("document.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark passage."""
-    return find_leaks(docs, table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    found = find_leaks(whole(docs), table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
