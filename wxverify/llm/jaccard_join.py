@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wxverify.llm.components import connected_components
 from wxverify.llm.hashing import mix, runs, word_hashes
-from wxverify.llm.shared import saved, summed_table, text_slices
+from wxverify.llm.shared import TABLE_ROWS, saved, summed_rows, table_rows, text_slices
 
 #: Bits of a text's number within its slice; the others hold a shingle.
 ROW_BITS = 17
@@ -47,7 +47,8 @@ def shingle_sets(texts: Iterable[str | None], words: int) -> tuple[np.ndarray, n
         own = rows if n == words else rows[count[rows] == n]
         found, at = runs(hashes if n == words else hashes[count[rows] == n], own, n)
         parts.append((at.astype(np.uint64) << np.uint64(64 - ROW_BITS)) | (mix(found + np.uint64(n)) & SHINGLE))
-    keys = np.unique(np.concatenate(parts))
+    keys = np.sort(np.concatenate(parts))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     return (keys >> np.uint64(64 - ROW_BITS)).astype(np.int64), (keys & SHINGLE).astype(np.int64)
 
 
@@ -86,64 +87,73 @@ def _nodes(rows: np.ndarray, shingles: np.ndarray, count: int) -> tuple[np.ndarr
     return size, mix(total + size.astype(np.uint64)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and node (the set's fingerprint, null for an empty set) of every document."""
+def document_sets(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+    """doc_id, n_shingles, node (the set's fingerprint, null for an empty set) and small sets themselves; and
+    how often shingles of each entry of the COMMON table occur."""
+    spark = docs.sparkSession
+    no_table, no_document = dict.fromkeys(["at", "lot", "width", "data"]), dict.fromkeys(["doc_id", "node", "shingles"])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common = np.zeros(COMMON, np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                size, node = _nodes(*shingle_sets(part["text"], words), len(part))
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": size,
-                                    "node": pd.array(node, "Int64")}).assign(
-                    node=lambda f: f["node"].where(f["n_shingles"] > 0))
+                rows, shingles = shingle_sets(part["text"], words)
+                common += np.bincount(shingles % COMMON, minlength=COMMON)
+                size, node = _nodes(rows, shingles, len(part))
+                cuts = np.searchsorted(rows, np.arange(len(part) + 1))
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": size, "node": pd.array(node, "Int64"),
+                                    "shingles": [shingles[a:b] if 0 < b - a <= MOST_SMALL else None
+                                                 for a, b in zip(cuts[:-1], cuts[1:])]}
+                                   ).assign(node=lambda f: f["node"].where(f["n_shingles"] > 0), **no_table)
+        for table in table_rows(common):
+            yield table.assign(n_shingles=-1, **no_document)
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id long, n_shingles long, node long")
+    kind = f"doc_id long, n_shingles long, node long, shingles array<long>, {TABLE_ROWS}"
+    found = saved(spark, docs.select("doc_id", "text").mapInPandas(measure, kind), "document-sets")
+    tables = found.where("n_shingles = -1").select(*(c.split()[0] for c in TABLE_ROWS.split(", ")))
+    return found.where("n_shingles >= 0").drop("at", "lot", "width", "data"), summed_rows(tables, COMMON)
 
 
-def small_links(docs: DataFrame, words: int, limit: int, percent: int) -> DataFrame:
+def small_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     """Links between sets of at most ``limit`` shingles, each to the smallest node with the same subset."""
 
     def enumerate_subsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in text_slices(batch):
-                rows, shingles = shingle_sets(part["text"], words)
-                size, node = _nodes(rows, shingles, len(part))
-                cuts, out = np.searchsorted(rows, np.arange(len(part) + 1)), []
-                for k in np.flatnonzero((size > 0) & (size <= limit)).tolist():
-                    n, own = int(size[k]), shingles[cuts[k]:cuts[k + 1]].tolist()
-                    for m, common, role in subset_sizes(n, limit, percent):
-                        tag = max(n, m) * 100 + min(n, m)
-                        out += [(hash((tag, *s)), role, int(node[k])) for s in combinations(own, common)]
-                yield pd.DataFrame(out, columns=["subset", "role", "node"])
-
-    found = docs.select("text").mapInPandas(enumerate_subsets, "subset long, role int, node long").distinct()
+            out = []
+            for node, own in zip(batch["node"].tolist(), batch["shingles"]):
+                n = len(own)
+                for m, common, role in subset_sizes(n, limit, percent):
+                    tag = max(n, m) * 100 + min(n, m)
+                    out += [(hash((tag, *s)), role, node) for s in combinations(own.tolist(), common)]
+            yield pd.DataFrame(out, columns=["subset", "role", "node"])
+
+    few = sets.where(F.col("n_shingles").between(1, limit)).groupBy("node").agg(F.any_value("shingles").alias("shingles"))
+    found = few.mapInPandas(enumerate_subsets, "subset long, role int, node long").distinct()
     leads = found.groupBy("subset").agg(F.min("node").alias("lead"), F.min("role").alias("low"), F.max("role").alias("high"))
     both = leads.where((F.col("low") == 2) | (F.col("low") != F.col("high")))
     return found.join(both, "subset").where(F.col("node") != F.col("lead")).select(
         F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
 
 
-def listed_sets(docs: DataFrame, words: int, limit: int, percent: int) -> DataFrame:
+def listed_sets(docs: DataFrame, counts: np.ndarray, words: int, limit: int, percent: int) -> DataFrame:
     """For every inverted list with two sets or more: each set but the leader, beside the leader.
 
     Sets that may link with one of more than ``limit`` shingles are listed under their rarest shingles.
     The leader is the set in which the list's shingle has the fewest rarer ones before it: among edited
     copies that is the one with the fewest edits.
     """
-    common = docs.sparkSession.sparkContext.broadcast(summed_table(
-        docs.select("text"), lambda batches: sum((np.bincount(
-            shingle_sets(part["text"], words)[1] % COMMON, minlength=COMMON)
-            for batch in batches for part in text_slices(batch)), np.zeros(COMMON, np.int64)), COMMON))
+    common = docs.sparkSession.sparkContext.broadcast(counts.astype(np.uint32))
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_slices(batch):
                 rows, shingles = shingle_sets(part["text"], words)
                 size, node = _nodes(rows, shingles, len(part))
-                rarity = np.minimum(common.value[shingles % COMMON], (1 << 40) - 1)
-                order = np.argsort((rows << 40) | rarity, kind="stable")  # equally rare ones stay in ascending order
                 starts = np.searchsorted(rows, np.arange(len(part)))
                 place = np.arange(len(rows)) - starts[rows]
+                rarity = np.minimum(common.value[shingles % COMMON], (1 << 22) - 1).astype(np.int64)
+                order = np.lexsort((rarity, rows)) if size.max(initial=0) >= 1 << 22 else np.argsort(
+                    (rows << 44) | (rarity << 22) | place)  # equally rare ones stay in ascending order
                 listed = (place <= size[rows] - -(-percent * size[rows] // 100)) & (100 * size[rows] >= percent * (limit + 1))
                 own = rows[listed]
                 yield pd.DataFrame({"shingle": shingles[order][listed], "node": node[own], "n": size[own].astype(np.int32),
@@ -167,8 +177,11 @@ def listed_sets(docs: DataFrame, words: int, limit: int, percent: int) -> DataFr
 
 
 def may_link(n: Column, place: Column, m: Column, other: Column, percent: int) -> Column:
-    """Whether two sets could share enough, given their sizes and the places of one common shingle in them."""
-    most = F.least(place, other) + 1 + F.least(n - place, m - other) - 1
+    """Whether two sets could share enough if the shingle at these places is the first that they share.
+
+    Linked sets pass where it is, so one list at least brings them together.
+    """
+    most = F.least(n - place, m - other)
     return (most * (100 + percent) >= percent * (n + m)) & (100 * F.least(n, m) >= percent * F.greatest(n, m))
 
 
@@ -208,10 +221,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     rows without a doc_id link too, but never name a component with others.
     """
     spark = docs.sparkSession
-    sets = saved(spark, document_sets(docs, words), "document-sets")
+    sets, counts = document_sets(docs, words)
     small = sets.where(F.col("n_shingles").between(1, MOST_SMALL * 2)).groupBy("n_shingles").count()
     limit = small_limit({r["n_shingles"]: r["count"] for r in small.collect()}, percent)
-    lists = saved(spark, listed_sets(docs, words, limit, percent), "inverted-lists")
+    lists = saved(spark, listed_sets(docs, counts, words, limit, percent), "inverted-lists")
 
     listed = lists.select("node").union(lists.select("lead")).distinct()
     chosen = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(listed, "node")
@@ -220,7 +233,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
 
     near = may_link(F.col("n"), F.col("place"), F.col("lead_n"), F.col("lead_place"), percent)
     led = saved(spark, lists.where(near).select(*_pair("node", "lead")).distinct(), "led-pairs")
-    links = saved(spark, verified(led, texts, words, percent).union(small_links(docs, words, limit, percent)), "first-links")
+    links = saved(spark, verified(led, texts, words, percent).union(small_links(sets, limit, percent)), "first-links")
     roots = connected_components(links)
 
     entries = lists.select("shingle", "node", "n", "place").union(lists.select("shingle", "lead", "lead_n", "lead_place").distinct())
