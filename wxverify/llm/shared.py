@@ -62,41 +62,50 @@ def with_scores(docs: DataFrame, score: Callable[[pd.Series], pd.DataFrame], kin
 
     new = [c.split(":")[0].strip().lower() for c in kind.split(";")]
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
-    found = F.pandas_udf(run, f"struct<{kind.replace(';', ',')}>")("text").alias("_found")
+    once = F.pandas_udf(run, f"struct<{kind.replace(';', ',')}>").asNondeterministic()  # else a filter computes it again
+    found = once("text").alias("_found")
     return docs.select(*kept, found).select(*kept, "_found.*")
 
 
-def summed_table(df: DataFrame, tabulate: Callable[[Iterable[pd.DataFrame]], np.ndarray], size: int) -> np.ndarray:
-    """One table of ``size`` counts for all rows.
+TABLE_ROWS = "at long, lot int, width int, data binary"
 
-    Every task fills a table of fixed size (``tabulate`` gets its batches); the tables are added
-    up in two steps, so that no task adds more than about the square root of their number, and
-    only the sum reaches the driver.
-    """
-    fan = max(1, math.isqrt(df.rdd.getNumPartitions()))
 
-    def row(at: int, lot: int, part: np.ndarray) -> pd.DataFrame:
-        top = int(part.max())
-        width = 2 if top < 1 << 16 else 4 if top < 1 << 32 else 8
-        return pd.DataFrame({"at": [at], "fan": [lot], "width": [width], "data": [part.astype(f"<u{width}").tobytes()]})
+def table_rows(table: np.ndarray, at: int = 0, lot: int | None = None) -> Iterator[pd.DataFrame]:
+    """A task's table of counts as rows for ``summed_rows``; slices without a count are left out."""
+    for low in range(0, len(table), TABLE_SLICE):
+        part = table[low:low + TABLE_SLICE]
+        if top := int(part.max()):
+            width = 2 if top < 1 << 16 else 4 if top < 1 << 32 else 8
+            yield pd.DataFrame({"at": [at + low], "lot": [TaskContext.get().partitionId() if lot is None else lot],
+                                "width": [width], "data": [part.astype(f"<u{width}").tobytes()]})
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = tabulate(batches)
-        for at in range(0, size, TABLE_SLICE):
-            if table[at:at + TABLE_SLICE].any():
-                yield row(at, TaskContext.get().partitionId() % fan, table[at:at + TABLE_SLICE])
 
+def summed_rows(rows: DataFrame, size: int) -> np.ndarray:
+    """The sum of the tables of all tasks, of ``size`` counts.
+
+    They are added up in two steps, so that no task adds more than about the square root of their
+    number, and only the sum reaches the driver.
+    """
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(min(TABLE_SLICE, size - int(frame["at"][0])), np.int64)
+        at = int(frame["at"].iloc[0])
+        total = np.zeros(min(TABLE_SLICE, size - at), np.int64)
         for data, width in zip(frame["data"], frame["width"]):
             total += np.frombuffer(data, f"<u{width}").astype(np.int64)
-        return row(int(frame["at"][0]), int(frame["fan"][0]), total)
+        return next(table_rows(total, at, int(frame["lot"].iloc[0])))
 
-    kind = "at long, fan int, width int, data binary"
-    parts = df.mapInPandas(partial, kind)
-    sums = parts.groupBy("at", "fan").applyInPandas(add, kind).groupBy("at").applyInPandas(add, kind)
+    fan = max(1, math.isqrt(rows.rdd.getNumPartitions()))
+    lots = rows.withColumn("lot", F.col("lot") % fan)
+    sums = lots.groupBy("at", "lot").applyInPandas(add, TABLE_ROWS).groupBy("at").applyInPandas(add, TABLE_ROWS)
     total = np.zeros(size, np.int64)
     for found in sums.toLocalIterator():
         part = np.frombuffer(found["data"], f"<u{found['width']}")
         total[found["at"]:found["at"] + len(part)] = part
     return total
+
+
+def summed_table(df: DataFrame, tabulate: Callable[[Iterable[pd.DataFrame]], np.ndarray], size: int) -> np.ndarray:
+    """One table of ``size`` counts for all rows; ``tabulate`` makes a task's table from its batches."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from table_rows(np.asarray(tabulate(batches), np.int64))
+
+    return summed_rows(df.mapInPandas(partial, TABLE_ROWS), size)
