@@ -62,7 +62,7 @@ class ExampleIndex:
         self.first = np.searchsorted(list_of, np.arange(terms * max(1, self.blocks) + 1))
         self.most = np.zeros(terms * max(1, self.blocks))
         np.maximum.at(self.most, list_of, self.weight)
-        self.most = self.most.reshape(terms, -1)
+        self.most = self.most.reshape(terms, max(1, self.blocks))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int | None = None) -> list[tuple[float, int]]:
         """Cosine and place of the k most similar examples (ties: smaller id), leaving out the id ``but``."""
