@@ -73,6 +73,10 @@ def test_parse_dates_fails_on_bad_text(spark):
     bad = spark.createDataFrame([("2024-06-10 00:00:00", "2024-13-40")], "run_datetime string, forecast_date string")
     with pytest.raises(Exception, match="unparsable"):
         dates.parse_dates(bad).collect()
+    with pytest.raises(Exception, match="unparsable"):
+        dates.parse_dates(bad).count()
+    with pytest.raises(Exception, match="unparsable"):
+        dates.parse_dates(bad).select("run_datetime").collect()
 
 
 def test_mercator_reference_point(spark):
@@ -153,6 +157,10 @@ def test_densify_marks_gaps_and_refuses_duplicates(spark):
     dup = spark.createDataFrame(rows + [rows[0]], schema)
     with pytest.raises(Exception, match="duplicate grid key"):
         cube.densify_cube(dup).collect()
+    with pytest.raises(Exception, match="duplicate grid key"):
+        cube.densify_cube(dup).count()
+    with pytest.raises(Exception, match="duplicate grid key"):
+        cube.densify_cube(dup).select("latitude").collect()
 
 
 def test_summary_keeps_zero_for_missing_model_precipitation(spark):
@@ -181,3 +189,27 @@ def test_climatology_station_mode_fans_out(spark):
     assert fanned.agg(F.sum("precipitation")).first()[0] == 30.0
     matched = obs.join_climatology(daily, clim)
     assert matched.agg(F.sum("precipitation")).first()[0] == 10.0
+
+
+def test_overlapping_provinces_do_not_double_sums(spark):
+    run, corners = dt.datetime(2024, 6, 10), [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0)]
+    stations = spark.createDataFrame([("00000000001", 1.0, 1.0)], "station string, latitude double, longitude double")
+    vertices = [(k, "X", f"p{k}", f"p{k}", 0, i, x, y) for k in (1, 2) for i, (x, y) in enumerate(corners)]
+    regions = spark.createDataFrame(vertices, "region_id long, admin string, name string, name_en string, ring int, seq int, "
+                                              "longitude double, latitude double")
+    reports = spark.createDataFrame([(1, "2024-06", "00000000001", D, 1.0, 80.0, 60.0)],
+                                    "id long, partition_key string, station string, date date, precipitation double, temperature_maximum double, "
+                                    "temperature_minimum double")
+    forecast = spark.createDataFrame([("m", run, D, 1.0, 1.0, 5.0, 280.0, 300.0)],
+                                     "model string, run_datetime timestamp_ntz, forecast_date date, latitude double, "
+                                     "longitude double, precipitation double, temperature_minimum double, "
+                                     "temperature_maximum double")
+    horizons = spark.createDataFrame([(5, run, -400, 400)], "horizon int, run_datetime timestamp_ntz, start_day int, end_day int")
+
+    def summary(provinces):
+        return [r.asDict() for r in verification.sweep_summary(stations, provinces, reports, forecast, horizons, "X",
+                                                               dt.date(2019, 1, 1)).collect()]
+
+    both = summary(regions)
+    assert len(both) == 1 and both == summary(regions.where("region_id = 1"))
+    assert both[0]["precipitation"] == pytest.approx(25.4) and both[0]["model_precipitation"] == 5.0

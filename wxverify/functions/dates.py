@@ -72,13 +72,15 @@ def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def parse_dates(df: DataFrame, timestamp_cols=("run_datetime",), date_cols=("forecast_date",)) -> DataFrame:
-    """Convert text run times and forecast dates to typed columns, failing on bad input."""
+    """Convert text run times and forecast dates to typed columns.
+
+    Text that does not parse fails the job whichever columns are read, because the check filters the rows.
+    """
+    parsed = {**{c: parse_timestamp_ntz(c) for c in timestamp_cols}, **{c: parse_date(c) for c in date_cols}}
     out = df
-    for c in timestamp_cols:
-        out = out.withColumn(c, parse_timestamp_ntz(c))
-    for c in date_cols:
-        out = out.withColumn(c, parse_date(c))
-    return out
+    for c, value in parsed.items():
+        out = out.where(value.isNotNull() | F.col(c).isNull())
+    return out.withColumns(parsed)
 
 
 def analysis_dates(spark: SparkSession, as_of, horizons) -> DataFrame:

@@ -490,7 +490,9 @@ def region_verification_summary(spark, root, s: Settings = DEFAULT):
 def _all_pairs(spark, root, s: Settings):
     t = Tables(spark, root)
     samples = verification.sample_at_stations(t.stations(), t.forecasts())
-    return skill.forecast_pairs(samples, obsops.daily_observations(t.observations()))
+    first, last = t.forecasts().agg(F.min("forecast_date"), F.max("forecast_date")).first()
+    forecast_days = t.observations().where(F.col("date").between(F.lit(first), F.lit(last)))
+    return skill.forecast_pairs(samples, obsops.daily_observations(forecast_days))
 
 
 def lead_time_error_profile(spark, root, s: Settings = DEFAULT):

@@ -16,24 +16,19 @@ def densify_cube(forecast: DataFrame, group_cols=("model", "run_datetime")) -> D
     """The full product of each group's dates, latitudes and longitudes, with a ``present`` flag.
 
     Values are NULL where no source row exists.  A duplicate grid key fails
-    the job when the row is produced (``raise_error``), so the check is part of
-    the same distributed plan.
+    the job whichever columns are read, because the check filters the rows.
     """
     group_cols = list(group_cols)
     axes = [forecast.select(*group_cols, k).distinct() for k in CUBE_KEYS]
     full = axes[0].join(axes[1], group_cols).join(axes[2], group_cols)
     keyed = (forecast.groupBy(*group_cols, *CUBE_KEYS)
              .agg(F.count(F.lit(1)).alias("_n"), *[F.first(v).alias(v) for v in FORECAST_VARIABLES]))
-    checked = keyed.select(
-        *group_cols, *CUBE_KEYS,
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(
-            F.lit("duplicate grid key in forecast cube: "),
-            F.concat_ws(" ", *[F.col(c).cast("string") for c in group_cols + CUBE_KEYS]))))
-        .otherwise(F.lit(True)).alias("present"),
-        *FORECAST_VARIABLES)
-    out = full.join(checked, group_cols + CUBE_KEYS, "left")
-    return out.select(*group_cols, *CUBE_KEYS, F.coalesce("present", F.lit(False)).alias("present"),
-                      *FORECAST_VARIABLES)
+    out = full.join(keyed, group_cols + CUBE_KEYS, "left")
+    duplicate = F.raise_error(F.concat(
+        F.lit("duplicate grid key in forecast cube: "),
+        F.concat_ws(" ", *[F.col(c).cast("string") for c in group_cols + CUBE_KEYS]))).cast("boolean")
+    return (out.where(F.when(F.col("_n") > 1, duplicate).otherwise(True))
+            .select(*group_cols, *CUBE_KEYS, F.col("_n").isNotNull().alias("present"), *FORECAST_VARIABLES))
 
 
 def forecast_run_completeness(forecast: DataFrame, full_days: int = 16) -> DataFrame:

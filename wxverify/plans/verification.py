@@ -166,7 +166,8 @@ def sweep_summary(stations: DataFrame, regions: DataFrame, observations: DataFra
     runs = horizons.select("horizon", "run_datetime", "start_day", "end_day")
     samples = samples.join(F.broadcast(runs), "run_datetime", "inner").where(
         F.col("forecast_day").between(F.col("start_day"), F.col("end_day")))
-    attributed = join_station_attributes(join_observed_forecast(so.observations, samples), so.stations)
+    places = so.stations.dropDuplicates(["station", "latitude", "longitude"])  # provinces may overlap
+    attributed = join_station_attributes(join_observed_forecast(so.observations, samples), places)
     return summarise(attributed, ["model", "horizon", "station", "latitude", "longitude"]).select(
         "model", "horizon", "station", "latitude", "longitude", *SUMMARY_VALUES)
 
