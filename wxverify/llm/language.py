@@ -75,7 +75,7 @@ def predict_language(docs: DataFrame, learn: Column, docs_per_language: int = 50
     """
     known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = bounded_sample(known.select("doc_id", "lang", "text"), "doc_id", "lang", docs_per_language)
-    langs = sorted(r["lang"] for r in known.select("lang").distinct().toLocalIterator())
+    langs = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     place = {lang: k for k, lang in enumerate(langs)}
 
     def tabulate(batches: Iterable[pd.DataFrame]) -> np.ndarray:

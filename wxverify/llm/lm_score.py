@@ -73,7 +73,7 @@ def score_domain(docs: DataFrame, labels: DataFrame, label: str = "quality", tar
     """
     spark = docs.sparkSession
     target = labelled_sample(docs, labels, label, F.col(label) == 1, target_docs)
-    chosen = [r["doc_id"] for r in target.select("doc_id").distinct().toLocalIterator()]
+    chosen = [r["doc_id"] for r in target.select("doc_id").distinct().collect()]
     aim = summed_table(target.select("text"), tabulate, WORDS + PAIRS)
     base = summed_table(docs.select("text"), tabulate, WORDS + PAIRS)
     size = max(1.0, float(aim[:WORDS].sum()))

@@ -97,7 +97,7 @@ def summed_rows(rows: DataFrame, size: int) -> np.ndarray:
     lots = rows.withColumn("lot", F.col("lot") % fan)
     sums = lots.groupBy("at", "lot").applyInPandas(add, TABLE_ROWS).groupBy("at").applyInPandas(add, TABLE_ROWS)
     total = np.zeros(size, np.int64)
-    for found in sums.toLocalIterator():
+    for found in sums.collect():
         part = np.frombuffer(found["data"], f"<u{found['width']}")
         total[found["at"]:found["at"] + len(part)] = part
     return total

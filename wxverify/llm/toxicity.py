@@ -120,7 +120,7 @@ class ToxicityModel:
 
 def telling_terms(examples: DataFrame, lift: float, least: float, most: int) -> Vocabulary:
     """Words with ``lift`` times the odds in toxic examples, surely so (``least`` standard errors), in 0.5% of them or more."""
-    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().toLocalIterator()}
+    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, other = counts.get(1, 0), counts.get(0, 0)
     found = examples.select("label", F.explode("words").alias("term")).groupBy("term").agg(
         F.sum("label").alias("a"), F.count("*").alias("n"))
@@ -161,7 +161,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str
     examples = saved(spark, sample.groupBy("label", "copy").agg(first).select("label", "own.*"), "toxicity-examples")
     vocabulary = telling_terms(examples, lift, least, terms)
     known = examples.select("doc_id", "label", "text").toPandas().sort_values("doc_id", ignore_index=True)
-    real = {r[label]: r["count"] for r in labels.where(learn).groupBy(label).count().toLocalIterator()}
+    real = {r[label]: r["count"] for r in labels.where(learn).groupBy(label).count().collect()}
     weight = np.array([real.get(k, 0) / max(1, (known["label"] == k).sum()) for k in (0, 1)])
     model = spark.sparkContext.broadcast(ToxicityModel(
         vocabulary, known["doc_id"].to_numpy(np.int64), known["label"].to_numpy(np.int64), known["text"],
