@@ -73,7 +73,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str
             w = follow_leader(*features(own["text"]), own["label"].to_numpy())
             yield pd.DataFrame({"weights": [w.astype(np.float32).tobytes()]})
 
-    parts = sample.repartition(shards, "doc_id").mapInPandas(train, "weights binary")
+    parts = sample.repartition(shards).mapInPandas(train, "weights binary")
     found = [np.frombuffer(r["weights"], np.float32) for r in parts.collect()]
     average = np.mean(found, axis=0) if found else np.zeros(BUCKETS + 1, np.float32)
     model = docs.sparkSession.sparkContext.broadcast(average)
