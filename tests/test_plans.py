@@ -1,5 +1,7 @@
 """Plan shape: filters and column pruning reach the scan, and hot paths stay in the JVM."""
 
+import re
+
 from wxverify import jobs
 
 
@@ -29,3 +31,13 @@ def test_no_python_in_relational_jobs(spark, sf001):
 def test_daily_rollup_aggregates_before_the_shuffle(spark, sf001):
     text = plan(jobs.daily_observations(spark, sf001))
     assert text.count("HashAggregate") >= 2
+
+
+def test_climatology_reads_only_the_days_of_the_window(spark, sf001):
+    found = re.search(r"Filter .*dayofyear\(date#\d+\) IN(?:SET)? \(?([\d, ]+)", plan(jobs.horizon_summary(spark, sf001)))
+    assert [int(d) for d in found.group(1).strip(", ").split(",")] == [162, 163, 164, 165, 166, 167]
+
+
+def test_one_model_grid_reads_one_forecast_table(spark, sf001):
+    text = plan(jobs._window_rows(spark, sf001, jobs.DEFAULT, ["GFS"]))
+    assert "gfs_forecast" in text and "ecmwf_forecast" not in text

@@ -79,3 +79,16 @@ def test_catalog_target_is_created_then_appended(spark):
     sync.incremental_sync(spark, source(spark, [1, 2, 5]), target, T2)
     stored = spark.table(target)
     assert stored.count() == 3 and sync.read_mark(spark, target) == dt.date(2024, 6, 5)
+
+
+def test_failed_append_leaves_rows_and_mark_unchanged(spark):
+    folder = tempfile.mkdtemp()
+    target = os.path.join(folder, "replica")
+    sync.incremental_sync(spark, source(spark, [1, 2]), target, T1)
+    before = sorted(os.listdir(target))
+    bad = source(spark, [3, 4, 5]).repartition(3).withColumn(
+        "precipitation", F.when(F.col("date") == "2024-06-05", F.raise_error(F.lit("made-up failure")).cast("double")).otherwise(0.0))
+    with pytest.raises(Exception, match="made-up failure"):
+        sync.incremental_sync(spark, bad, target, T2)
+    assert sorted(os.listdir(target)) == before and os.listdir(folder) == ["replica"]
+    assert sync.read_mark(spark, target) == dt.date(2024, 6, 2)

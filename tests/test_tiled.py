@@ -5,7 +5,7 @@ import numpy as np
 from wxverify import jobs
 from wxverify.jobs import Tables
 from wxverify.plans import verification
-from wxverify.plans.tiled import tiled_surfaces
+from wxverify.plans.tiled import choose_tiles, tiled_surfaces
 
 
 def test_single_tile_equals_global_fit(spark, sf001):
@@ -28,5 +28,14 @@ def test_small_tiles_cover_every_node(spark, sf001):
     nodes = verification.clipped_nodes(Tables(spark, sf001).regions(), s.country, s.grid)
     got = tiled_surfaces(summary, nodes, [("GFS", 5)], tile_deg=2.0, overlap_deg=1.0).toPandas()
     assert len(got) == nodes.count()
-    near = got[(got.latitude.between(38.5, 39.2)) & (got.longitude.between(-100.1, -99.1))]
-    assert near["tmax"].notna().all()
+    assert got[verification.GRID_LAYERS].notna().all(axis=None)
+
+
+def test_crowded_tiles_split_and_keep_every_station(spark, sf001):
+    s = jobs.DEFAULT
+    summary = jobs.verification_sweep_summary(spark, sf001).where("model = 'GFS' AND horizon = 5").checkpoint()
+    nodes = verification.clipped_nodes(Tables(spark, sf001).regions(), s.country, s.grid)
+    tiles = choose_tiles(verification.spline_points(summary), nodes, [("GFS", 5)], 2.0, 4, 10).toPandas()
+    assert tiles["level"].max() > 0 and not tiles.duplicated(["variable", "level", "ty", "tx"]).any()
+    got = tiled_surfaces(summary, nodes, [("GFS", 5)], min_points=4, max_points=10).toPandas()
+    assert got[verification.GRID_LAYERS].notna().all(axis=None)

@@ -24,7 +24,7 @@ from wxverify.operators.grid import GridSpec
 from wxverify.operators.spline import evaluated_long, evaluate_surfaces, fit_surfaces, surfaces_long
 from wxverify.plans import products, skill, sync, verification
 from wxverify.schemas import FORECAST, FORECAST_SCALED, OBSERVATIONS_RAW, REGIONS, REPLICA
-from wxverify.session import work_path
+from wxverify.session import checkpoint_root, work_path
 from wxverify.sources import forecast as fcsrc
 from wxverify.sources import observations as obssrc
 from wxverify.sources import stations as stsrc
@@ -158,9 +158,12 @@ def profile_table(spark, root, s: Settings = DEFAULT):
     return profile.profile_table(read_table(spark, root, "gfs_forecast"))
 
 
-def table_details(spark, root, s: Settings = DEFAULT):
-    """Profile of the replica; the first and last rows are available from the profile operator."""
-    details, _head, _tail = profile.table_details(read_table(spark, root, "isd_replica"))
+def table_details(spark, root, s: Settings = DEFAULT, out: str | None = None):
+    """Profile of the replica; its first and last rows are written to ``first_rows`` and ``last_rows`` in ``out``."""
+    details, head, tail = profile.table_details(read_table(spark, root, "isd_replica"))
+    out = out or work_path(spark, "table-details")
+    head.write.parquet(f"{out}/first_rows")
+    tail.write.parquet(f"{out}/last_rows")
     return details
 
 
@@ -215,8 +218,8 @@ def station_coverage(spark, root, s: Settings = DEFAULT):
 def climatology_anomaly(spark, root, s: Settings = DEFAULT):
     """Departure of each station-day's tmax from its day-of-year climatology."""
     t = Tables(spark, root)
-    so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, s.obs_start)
-    return skill.climatology_anomaly(so.observations, obsops.doy_climatology(t.observations()))
+    return skill.climatology_anomaly(obsops.daily_observations(t.observations(), s.obs_start),
+                                     obsops.doy_climatology(t.observations()))
 
 
 # ---------------------------------------------------------------- geometry
@@ -260,11 +263,15 @@ def grid_nodes_by_region(spark, root, s: Settings = DEFAULT):
     return gridops.grid_nodes_by_region(gridops.regular_grid(spark, s.grid), regions)
 
 
-def station_observations(spark, root, s: Settings = DEFAULT):
-    """Daily observations since the start with their day-of-year climatology."""
+def station_observations(spark, root, s: Settings = DEFAULT, out: str | None = None):
+    """Daily observations since the start with their day-of-year climatology.
+
+    The stations located in the country are written to ``stations`` in ``out`` (a new work folder by default).
+    """
     t = Tables(spark, root)
-    return verification.station_observations(t.stations(), t.regions(), t.observations(), s.country,
-                                             s.obs_start).observations
+    so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, s.obs_start)
+    so.stations.write.parquet(f"{out or work_path(spark, 'station-observations')}/stations")
+    return so.observations
 
 
 def stations_per_region(spark, root, s: Settings = DEFAULT):
@@ -365,11 +372,15 @@ def union_samples(spark, root, s: Settings = DEFAULT):
 
 # ---------------------------------------------------------------- verification
 
-def _paired(spark, root, s: Settings, located_only: bool):
+def _paired(spark, root, s: Settings, located_only: bool, days: tuple | None = None, models=None):
     t = Tables(spark, root)
-    so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, s.obs_start)
+    start, end = s.obs_start, None
+    if days is not None:
+        first, end = (s.run.date() + dt.timedelta(days=d) for d in days)
+        start = max(start, first)
+    so = verification.station_observations(t.stations(), t.regions(), t.observations(), s.country, start, end)
     stations = verification.stations_located_in(t.stations(), so.stations) if located_only else t.stations()
-    samples = verification.sample_at_stations(stations, t.forecasts([s.run]))
+    samples = verification.sample_at_stations(stations, t.forecasts([s.run], models))
     return verification.join_observed_forecast(so.observations, samples), so
 
 
@@ -384,9 +395,15 @@ def join_station_attributes(spark, root, s: Settings = DEFAULT):
     return verification.join_station_attributes(paired, so.stations)
 
 
+def _window_rows(spark, root, s: Settings, models=None):
+    """As ``join_station_attributes``, reading only what the lead window needs."""
+    paired, so = _paired(spark, root, s, True, (s.start_day, s.end_day), models)
+    return verification.join_station_attributes(paired, so.stations)
+
+
 def horizon_summary(spark, root, s: Settings = DEFAULT):
     """Per model and located station: observed versus forecast totals and means over the lead window."""
-    return verification.horizon_summary(join_station_attributes(spark, root, s), s.start_day, s.end_day)
+    return verification.horizon_summary(_window_rows(spark, root, s), s.start_day, s.end_day)
 
 
 def horizons_table(spark, s: Settings = DEFAULT):
@@ -398,8 +415,9 @@ def verification_sweep_summary(spark, root, s: Settings = DEFAULT):
     t = Tables(spark, root)
     horizons = horizons_table(spark, s)
     runs = [dt.datetime.combine(s.analysis_date - dt.timedelta(days=h), dt.time()) for h in s.horizons]
+    start = max(s.obs_start, min(runs).date())
     return verification.sweep_summary(t.stations(), t.regions(), t.observations(), t.forecasts(runs, list(s.models)),
-                                      horizons, s.country, s.obs_start)
+                                      horizons, s.country, start, s.analysis_date)
 
 
 def mean_latitude(spark, root, s: Settings = DEFAULT):
@@ -435,7 +453,8 @@ def require_usable_points(spark, root, s: Settings = DEFAULT):
 
 
 def _sweep_fit(spark, root, s: Settings):
-    summary = verification_sweep_summary(spark, root, s)
+    checkpoint_root(spark)
+    summary = verification_sweep_summary(spark, root, s).checkpoint()
     verification.require_usable_points(summary, [(m, h) for m in s.models for h in s.horizons])
     return fit_surfaces(verification.spline_points(summary), s.damping)
 
@@ -453,11 +472,16 @@ def spline_evaluate(spark, root, s: Settings = DEFAULT):
     return evaluated_long(evaluate_surfaces(fit, nodes, groups))
 
 
-def verification_grid(spark, root, s: Settings = DEFAULT, model: str = "GFS"):
-    """One model's four gridded layers over the lead window, clipped to the country."""
-    attributed = join_station_attributes(spark, root, s)
-    return verification.verification_grid(attributed, Tables(spark, root).regions(), model, s.start_day, s.end_day,
-                                          s.country, s.grid, s.damping).grid
+def verification_grid(spark, root, s: Settings = DEFAULT, model: str = "GFS", out: str | None = None):
+    """One model's four gridded layers over the lead window, clipped to the country.
+
+    The stations behind each variable are written to ``points`` in ``out`` (a new work folder by default).
+    """
+    attributed = _window_rows(spark, root, s, [model])
+    result = verification.verification_grid(attributed, Tables(spark, root).regions(), model, s.start_day, s.end_day,
+                                            s.country, s.grid, s.damping)
+    result.points.write.parquet(f"{out or work_path(spark, 'verification-grid')}/points")
+    return result.grid
 
 
 def verification_sweep(spark, root, s: Settings = DEFAULT):
@@ -487,9 +511,10 @@ def region_verification_summary(spark, root, s: Settings = DEFAULT):
     return skill.region_verification_summary(verification_sweep_summary(spark, root, s), located)
 
 
-def _all_pairs(spark, root, s: Settings):
+def _all_pairs(spark, root, s: Settings, located=None):
     t = Tables(spark, root)
-    samples = verification.sample_at_stations(t.stations(), t.forecasts())
+    stations = t.stations() if located is None else verification.stations_located_in(t.stations(), located)
+    samples = verification.sample_at_stations(stations, t.forecasts())
     first, last = t.forecasts().agg(F.min("forecast_date"), F.max("forecast_date")).first()
     forecast_days = t.observations().where(F.col("date").between(F.lit(first), F.lit(last)))
     return skill.forecast_pairs(samples, obsops.daily_observations(forecast_days))
@@ -552,8 +577,6 @@ def replica_missing_rows(spark, root, s: Settings = DEFAULT):
     return sync.replica_missing_rows(t.observations(), t.replica())
 
 
-
-
 def verification_grid_tiled(spark, root, s: Settings = DEFAULT, tile_deg: float = 2.0, overlap_deg: float = 1.0):
     """The sweep's four layers from overlapping 2-degree tile fits, blended per node."""
     from wxverify.plans.tiled import tiled_surfaces
@@ -580,11 +603,12 @@ def lead_time_error_by_region(spark, root, s: Settings = DEFAULT):
     """Per model, lead day and province of the country: tmax bias and MAE and precipitation bias."""
     t = Tables(spark, root)
     located = verification.located_stations(t.stations(), t.regions(), s.country)
-    return skill.lead_time_error_by_region(_all_pairs(spark, root, s), located)
+    return skill.lead_time_error_by_region(_all_pairs(spark, root, s, located), located)
 
 
 def spline_cross_validation(spark, root, s: Settings = DEFAULT, folds: int = 5):
     """Per model, horizon and layer: held-out RMSE, MAE and bias of the surfaces over 5 station folds."""
     from wxverify.operators.spline import cross_validate_surfaces
-    summary = verification_sweep_summary(spark, root, s)
+    checkpoint_root(spark)
+    summary = verification_sweep_summary(spark, root, s).checkpoint()
     return cross_validate_surfaces(verification.spline_points(summary), folds, s.damping)

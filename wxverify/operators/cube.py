@@ -41,9 +41,9 @@ def forecast_run_completeness(forecast: DataFrame, full_days: int = 16) -> DataF
     runs = per_key.groupBy("model", "run_datetime").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_keys"),
-        F.countDistinct("forecast_date").alias("n_dates"),
-        F.countDistinct("latitude").alias("n_latitudes"),
-        F.countDistinct("longitude").alias("n_longitudes"),
+        F.size(F.collect_set("forecast_date")).cast("bigint").alias("n_dates"),
+        F.size(F.collect_set("latitude")).cast("bigint").alias("n_latitudes"),
+        F.size(F.collect_set("longitude")).cast("bigint").alias("n_longitudes"),
         F.sum("n_missing").cast("bigint").alias("n_missing_values"),
         F.max(lead_days("run_datetime", "forecast_date")).alias("max_lead"))
     missing_cells = F.col("n_dates") * F.col("n_latitudes") * F.col("n_longitudes") - F.col("n_keys")

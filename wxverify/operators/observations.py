@@ -58,12 +58,17 @@ def daily_observations(df: DataFrame, start=HISTORY_START, **sentinels) -> DataF
                         inches_to_mm("precip_in").alias("precipitation"))
 
 
-def doy_climatology(df: DataFrame, temperature_sentinel: float = TEMPERATURE_SENTINEL) -> DataFrame:
+def doy_climatology(df: DataFrame, temperature_sentinel: float = TEMPERATURE_SENTINEL, period=None) -> DataFrame:
     """Per station and day of year, the mean daily maximum temperature (°C) over all history.
 
     Each date counts once however many reports it had; ``n_days`` is the
-    number of dates behind each mean.
+    number of dates behind each mean.  With a ``period`` (first and last date)
+    only the days of the year that fall in it are computed.
     """
+    if period is not None:
+        span = range(min((period[1] - period[0]).days + 1, 366))
+        days = sorted({(period[0] + dt.timedelta(days=k)).timetuple().tm_yday for k in span})
+        df = df.where(day_of_year("date").isin(days)) if len(days) < 365 else df
     daily = (df.where(_present("temperature_maximum", temperature_sentinel))
              .groupBy(pad_station("station").alias("station"), "date")
              .agg(F.max("temperature_maximum").alias("tmax_f")))
@@ -113,7 +118,7 @@ def quarantined_observations(df: DataFrame, **sentinels) -> DataFrame:
 def split_observations(df: DataFrame, clean_path: str, quarantine_path: str, **sentinels) -> None:
     """Write usable rows to the clean table and rejected rows, with reasons, to the quarantine table.
 
-    The two predicates are complements, so every row lands in exactly one table.
+    No row lands in both tables; a usable row without a date, or dated before 1900, lands in neither.
     """
     quarantined_observations(df, **sentinels).write.mode("overwrite").parquet(quarantine_path)
     filter_valid_observations(df, HISTORY_START, **sentinels).write.mode("overwrite").parquet(clean_path)
@@ -168,12 +173,12 @@ def approx_station_days(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 def station_coverage(stations: DataFrame, observations: DataFrame, period_start, period_end) -> DataFrame:
     """Per listed station row: reported days, usable days, first and last report, listed days in the period."""
-    valid_days = daily_observations(observations).select("station", "date", F.lit(1).alias("valid"))
-    raw_days = (observations.groupBy(pad_station("station").alias("station"), "date").agg(F.count(F.lit(1)).alias("n")))
-    days = raw_days.join(valid_days, ["station", "date"], "left")
+    usable = ((F.col("date") >= date_lit(HISTORY_START)) & _present("temperature_maximum", TEMPERATURE_SENTINEL)
+              & _present("precipitation", PRECIP_SENTINEL))
+    days = observations.groupBy(pad_station("station").alias("station"), "date").agg(F.max(usable).alias("valid"))
     per_station = days.groupBy("station").agg(
         F.count(F.lit(1)).alias("n_report_days"),
-        F.count("valid").alias("n_valid_days"),
+        F.count_if("valid").alias("n_valid_days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
     listed = stations.select(pad_station("station").alias("station"), "begin_date", "end_date")

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxverify.functions.ids import pad_station
-from wxverify.operators.sizing import broadcast_if_small
 
 REGION_ATTRS = ["region_id", "admin", "name", "name_en"]
 DEFAULT_BAND_DEG = 0.5
@@ -84,15 +83,14 @@ def _edge_tests(px, py):
 
 
 def locate_points(points: DataFrame, regions: DataFrame, key_cols, x_col: str = "longitude", y_col: str = "latitude",
-                  band_deg: float = DEFAULT_BAND_DEG, broadcast_rows: int = 2_000_000,
-                  cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+                  band_deg: float = DEFAULT_BAND_DEG, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Per point and candidate province: odd crossing count and whether the point lies on an edge.
 
     Returns ``key_cols`` plus the region attributes, ``inside`` (odd crossings,
     not on an edge), ``on_edge`` and the point coordinates.
     """
     band, cell = F.lit(band_deg), F.lit(cell_deg)
-    edges = broadcast_if_small(polygon_edges(regions, band_deg, cell_deg), broadcast_rows)
+    edges = polygon_edges(regions, band_deg, cell_deg)
     pts = (points.where(F.col(x_col).isNotNull() & F.col(y_col).isNotNull())
            .select(*key_cols, F.col(x_col).alias("_px"), F.col(y_col).alias("_py"))
            .withColumn("band", F.floor(F.col("_py") / band))

@@ -12,6 +12,7 @@ Targets are either a path (a Parquet folder) or a catalog table name.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,33 +76,61 @@ def _ensure_schema(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def _publish(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Writes the batch beside the target, then moves its finished files in.
+
+    While the batch is computed and written, the target does not change; if a
+    move fails, the files moved so far are taken out again.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(target)
+    staging = jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"_{folder.getName()}-{uuid.uuid4().hex}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moved = []
+    try:
+        batch.write.parquet(staging.toString())
+        fs.mkdirs(folder)
+        for file in fs.listStatus(staging):
+            name = file.getPath().getName()
+            if name.startswith("part-"):
+                place = jvm.org.apache.hadoop.fs.Path(folder, name)
+                if not fs.rename(file.getPath(), place):
+                    raise OSError(f"could not move {name} into {target}")
+                moved.append(place)
+    except Exception:
+        for place in moved:
+            fs.delete(place, False)
+        raise
+    finally:
+        fs.delete(staging, True)
+
+
 def sink_append(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Append a batch to the target, creating its schema and table when missing; returns the target.
 
-    Columns are matched by name and existing rows are never rewritten.  The
-    append is one write job, so a failed run commits no partial files.
+    Columns are matched by name and existing rows are never rewritten.  A
+    failed append leaves the target as it was.
     """
     _ensure_schema(spark, target)
     existing = read_target(spark, target)
     cols = existing.columns if existing is not None else batch.columns
     out = batch.select(*cols)
     if _is_path(target):
-        out.write.mode("append").parquet(target)
+        _publish(spark, out, target)
         return spark.read.parquet(target).select(*cols)
     out.write.mode("append").saveAsTable(target)
     return spark.table(target)
 
 
 def incremental_sync(spark: SparkSession, source: DataFrame, target: str, load_time) -> DataFrame:
-    """Copy every source row dated after the target's mark, stamped with ``load_time``; returns the batch.
+    """Copy every source row dated after the target's mark, stamped with ``load_time``; returns the rows written.
 
     Rows dated on or before the mark are never copied, so an immediate rerun
     appends nothing.
     """
     mark = read_mark(spark, target)
     batch = stamp_imported_at(scan_observations_since(source, mark), load_time)
-    sink_append(spark, batch, target)
-    return batch
+    return sink_append(spark, batch, target).where(F.col("date") > date_lit(mark)).select(*batch.columns)
 
 
 def replica_upsert(source: DataFrame, replica: DataFrame, merge_time) -> DataFrame:

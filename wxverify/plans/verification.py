@@ -44,14 +44,17 @@ def located_stations(stations: DataFrame, regions: DataFrame, country: str) -> D
 
 
 def station_observations(stations: DataFrame, regions: DataFrame, observations: DataFrame, country: str,
-                         start) -> StationObservations:
+                         start, end=None) -> StationObservations:
     """Located stations, and daily observations since ``start`` joined to climatology on station and doy.
 
     Climatology spans the whole history; observations cover every station,
-    located or not.
+    located or not.  With an ``end``, both are computed for the days up to it only.
     """
-    daily = daily_observations(observations, start)
-    clim = doy_climatology(observations)
+    if end is None:
+        daily, clim = daily_observations(observations, start), doy_climatology(observations)
+    else:
+        daily = daily_observations(observations.where(F.col("date") <= F.lit(end)), start)
+        clim = doy_climatology(observations, period=(start, end))
     return StationObservations(located_stations(stations, regions, country), join_climatology(daily, clim))
 
 
@@ -154,14 +157,14 @@ def stations_located_in(stations: DataFrame, located: DataFrame) -> DataFrame:
 
 
 def sweep_summary(stations: DataFrame, regions: DataFrame, observations: DataFrame, forecast: DataFrame,
-                  horizons: DataFrame, country: str, obs_start) -> DataFrame:
+                  horizons: DataFrame, country: str, obs_start, obs_end=None) -> DataFrame:
     """Per model, horizon and located station: the summary over each horizon's run and lead window.
 
     ``horizons`` has horizon, run_datetime, start_day and end_day; ``forecast``
     holds (at least) those runs.  Only stations located in the country are
-    sampled.
+    sampled.  ``obs_end`` is the last day of any window, if known.
     """
-    so = station_observations(stations, regions, observations, country, obs_start)
+    so = station_observations(stations, regions, observations, country, obs_start, obs_end)
     samples = sample_at_stations(stations_located_in(stations, so.stations), forecast)
     runs = horizons.select("horizon", "run_datetime", "start_day", "end_day")
     samples = samples.join(F.broadcast(runs), "run_datetime", "inner").where(

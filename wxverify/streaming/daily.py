@@ -21,6 +21,9 @@ from wxverify.operators.observations import filter_valid_observations
 from wxverify.schemas import DAILY_COLUMNS, OBSERVATIONS_RAW
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps the station-days on local disk, with its changes in the checkpoint, instead of in executor memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def daily_changes(raw: DataFrame) -> DataFrame:
@@ -49,7 +52,12 @@ def start_daily_stream(spark: SparkSession, landing: str, table: str, checkpoint
     writer = (changes.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
