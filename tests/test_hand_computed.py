@@ -7,7 +7,7 @@ import pytest
 from wxverify import jobs
 from wxverify.operators.cube import forecast_run_completeness
 from wxverify.operators.observations import doy_climatology, station_coverage
-from wxverify.plans import skill, verification
+from wxverify.plans import skill, sync, verification
 from wxverify.schemas import OBSERVATIONS_RAW
 
 D = dt.date
@@ -77,3 +77,18 @@ def test_observation_and_detail_jobs_deliver_their_side_tables(spark, sf001, tmp
     dates = sorted(r[0] for r in jobs.Tables(spark, sf001).replica().select("date").collect())
     for name, want in (("first_rows", dates[:5]), ("last_rows", dates[-10:])):
         assert sorted(r["date"] for r in spark.read.parquet(f"{tmp_path}/b/{name}").collect()) == want
+
+
+def test_regional_error_averages_a_provinces_nodes(spark):
+    grid = spark.createDataFrame([("m", 1, 0, 0, 10.0, 12.0, 1.0, 0.0), ("m", 1, 0, 1, 10.0, 11.0, 1.0, 4.0),
+                                  ("m", 1, 5, 5, 0.0, 99.0, 0.0, 99.0)],
+                                 "model string, horizon int, iy int, ix int, tmax double, model_tmax double, "
+                                 "precipitation double, model_precipitation double")
+    labels = spark.createDataFrame([(0, 0, 7), (0, 1, 7)], "iy int, ix int, region_id long")
+    assert tuple(skill.regional_grid_error(grid, labels).first()) == ("m", 1, 7, 2, 1.5, 1.0)
+
+
+def test_missing_rows_are_those_up_to_the_mark(spark):
+    raw = observed(spark, [("1", D(2024, 6, 1), 50.0, 0.0), ("1", D(2024, 6, 2), 50.0, 0.0), ("1", D(2024, 6, 3), 50.0, 0.0)])
+    replica = sync.stamp_imported_at(raw.where("id = 1"), dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc))
+    assert [tuple(r) for r in sync.replica_missing_rows(raw.unionAll(raw), replica).collect()] == [(0, D(2024, 6, 1), "1", 2)]
