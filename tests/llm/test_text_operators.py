@@ -190,6 +190,12 @@ def test_scores_on_held_out_rows(spark):
     assert score_domain(docs, labels).where("score IS NULL").count() == 0
 
 
+def test_target_model_counts_every_document_with_the_label(spark):
+    twins = spark.range(13_000).selectExpr("id AS doc_id", "concat_ws(' ', 'a' || id % 6500, 'b' || id % 6500) AS text")
+    found = score_domain(twins, twins.select("doc_id", F.lit(1).alias("quality")))
+    assert found.where("abs(score) > 1e-6").count() == 0  # the target is the whole corpus
+
+
 def test_odd_rows_and_clashing_columns(spark, docs):
     _, labels = labelled(spark)
     for found in (score_quality(docs, labels, F.lit(True)), score_toxicity(docs, labels, F.lit(True)),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxverify.llm.hashing import LETTERS, runs, word_hashes
-from wxverify.llm.shared import labelled_sample, summed_table, text_slices
+from wxverify.llm.shared import summed_table, text_slices
 
 #: Size of the shared vocabulary of hashed words, and of the table of hashed word pairs.
 WORDS, PAIRS = 1 << 18, 1 << 21
@@ -59,11 +59,11 @@ class PairModel:
         return -np.log(chance)
 
 
-def score_domain(docs: DataFrame, labels: DataFrame, label: str = "quality", target_docs: int = 10_000) -> DataFrame:
+def score_domain(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Cross-entropy of every whole text under a target and a background model, and their difference.
 
     The background model counts the words and word pairs of all documents.  The target model counts
-    about ``target_docs`` documents with label 1.  Both use one vocabulary, and the background is
+    all documents with label 1.  Both use one vocabulary, and the background is
     scaled to the target's size, so that only what they have seen sets them apart.  A text's own words are taken
     out of the counts before it is scored.
 
@@ -72,26 +72,26 @@ def score_domain(docs: DataFrame, labels: DataFrame, label: str = "quality", tar
     losses and score 0.  Repeated rows are counted and scored each.
     """
     spark = docs.sparkSession
-    target = labelled_sample(docs, labels, label, F.col(label) == 1, target_docs)
-    chosen = [r["doc_id"] for r in target.select("doc_id").distinct().collect()]
-    aim = summed_table(target.select("text"), tabulate, WORDS + PAIRS)
+    chosen = labels.where(F.col(label) == 1).select("doc_id").distinct().withColumn("chosen", F.lit(True))
+    known = docs.select("doc_id", "text").join(chosen, "doc_id", "left").withColumn("chosen", F.col("chosen").isNotNull())
+    aim = summed_table(known.where("chosen").select("text"), tabulate, WORDS + PAIRS)
     base = summed_table(docs.select("text"), tabulate, WORDS + PAIRS)
     size = max(1.0, float(aim[:WORDS].sum()))
-    models = spark.sparkContext.broadcast((PairModel(aim, size), PairModel(base, size), np.array(chosen, np.int64)))
+    models = spark.sparkContext.broadcast((PairModel(aim, size), PairModel(base, size)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near, wide, members = models.value
+        near, wide = models.value
         for batch in batches:
             for part in text_slices(batch):
                 words, rows, pairs = tokens(part["text"])
                 count = np.bincount(rows, minlength=len(part))
                 follows = np.append(np.zeros(min(1, len(rows)), bool), rows[1:] == rows[:-1])
                 own_words, own_pairs = own_counts(words, rows, WORDS), own_counts(pairs, rows[follows], PAIRS)
-                member = np.isin(part["doc_id"].fillna(-1).to_numpy(np.int64), members)[rows]
+                member = part["chosen"].to_numpy(bool)[rows]
                 losses = [np.bincount(rows, weights=x, minlength=len(part)) / np.maximum(1, count) for x in (
                     near.losses(words, pairs, follows, own_words * member, own_pairs * member[follows]),
                     wide.losses(words, pairs, follows, own_words, own_pairs))]
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_words": count, "target_loss": losses[0],
                                     "background_loss": losses[1], "score": losses[0] - losses[1]})
 
-    return docs.select("doc_id", "text").mapInPandas(score, SCORES)
+    return known.mapInPandas(score, SCORES)
