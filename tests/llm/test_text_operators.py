@@ -1,9 +1,11 @@
 """Text operators on small made-up rows: exact round trips, brute-force versions and held-out accuracy."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,6 +198,36 @@ def test_target_model_counts_every_document_with_the_label(spark):
     assert found.where("abs(score) > 1e-6").count() == 0  # the target is the whole corpus
 
 
+def test_domain_losses_equal_those_of_plain_counts(spark):
+    texts = [prose(k, 40) for k in range(30)] + ["", None, "lone"] + [prose(3, 40)]
+    good = [k % 3 == 0 for k in range(len(texts))]
+    split = [(t or "").split() for t in texts]
+    vocabulary = len(set().union(*split))
+
+    def loss(own: list[str], corpus: list[list[str]], size: int, inside: bool) -> float:
+        words, pairs = Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in zip(t, t[1:]))
+        scale, total = size / words.total(), 0.0
+        if inside:
+            words.subtract(own)
+            pairs.subtract(zip(own, own[1:]))
+        for before, word in zip([None, *own], own):
+            chance = (words[word] * scale + 0.1) / (size + 0.1 * vocabulary)
+            if before:
+                seen = words[before] * scale
+                chance = (min(seen, pairs[before, word] * scale) + 5 * chance) / (seen + 5)
+            total -= math.log(chance)
+        return total / max(1, len(own))
+
+    target = [t for t, g in zip(split, good) if g]
+    size = sum(map(len, target))
+    frame = spark.createDataFrame([(k, t, int(g)) for k, (t, g) in enumerate(zip(texts, good))], "doc_id long, text string, quality int")
+    found = {r["doc_id"]: r for r in score_domain(frame, frame).collect()}
+    assert len(found) == len(texts)
+    for k, own in enumerate(split):
+        want = loss(own, target, size, good[k]), loss(own, split, size, True)
+        assert (found[k]["target_loss"], found[k]["background_loss"]) == pytest.approx(want)
+
+
 def test_odd_rows_and_clashing_columns(spark, docs):
     _, labels = labelled(spark)
     for found in (score_quality(docs, labels, F.lit(True)), score_toxicity(docs, labels, F.lit(True)),
