@@ -175,6 +175,16 @@ def test_leaks_with_edits_are_found_and_others_left(spark):
     assert texts[1][got[1][0]["begin"]:got[1][0]["end"]] == passage and got[1][0]["edits"] == 0
 
 
+def test_edited_passages_at_the_borders_of_texts(spark):
+    passage = prose(50, 30)
+    cut = passage[passage.index(" ") + 1:]
+    texts = [prose(1, 40), f"{cut} {prose(2, 40)}", prose(3, 40), passage[1:], f"{prose(4, 40)} {passage[:-2]}", prose(5, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][x["begin"]:x["end"]] for x in r["leaks"]] for r in find_leaks(docs, bench).collect()}
+    assert found == {0: [], 1: [cut], 2: [], 3: [passage[1:]], 4: [passage[:-2]], 5: []}
+
+
 def labelled(spark):
     """Made-up documents: bad ones end their words with marks and hold made-up insults."""
     good = [(k, prose(k, 50), "aa", 1, 0) for k in range(120)]

@@ -100,19 +100,22 @@ class PassageIndex:
         """Begin, end and edits of the best alignment of a whole passage near each ``first`` diagonal.
 
         Only diagonals within e of a band are filled in.  Each cell holds edits * unit + start, so the
-        smallest cell also tells where its alignment starts.
+        smallest cell also tells where its alignment starts.  To take in a BARRIER costs more than all edits
+        allowed, so an alignment stays within one text.
         """
         wanted, edits = self.texts[passage], int(self.edits[passage])
         width = 4 * edits + 3
         unit = 2 * width
-        across = np.arange(width) * unit
+        wall = unit * (edits + 1)
         begin = first - edits
         cells = np.tile(np.arange(width), (len(first), 1))
         inside = begin[:, None] + np.arange(width)
         for k, letter in enumerate(wanted.tolist()):
             at = inside + k
             found = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)], BARRIER)
-            step = cells + unit * (found != letter)
+            across = np.where(found == BARRIER, wall, unit)
+            step = cells + np.where(found == letter, 0, across)
+            across = across.cumsum(axis=1)
             step[:, :-1] = np.minimum(step[:, :-1], cells[:, 1:] + unit)
             cells = np.minimum.accumulate(step - across, axis=1) + across
         best = cells.argmin(axis=1)
