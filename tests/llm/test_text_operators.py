@@ -202,6 +202,25 @@ def test_scores_on_held_out_rows(spark):
     assert score_domain(docs, labels).where("score IS NULL").count() == 0
 
 
+def test_evidence_is_the_nearest_by_all_words(spark):
+    texts = [prose(k, 40) for k in range(60)] + [prose(7, 40), prose(8, 20) + " unseen words " + prose(9, 20), "unseen"]
+    split = [Counter(t.split()) for t in texts]
+    found_in = Counter(w for t in split[:60] for w in t)
+
+    def vector(own: Counter) -> dict[str, float]:
+        weights = {w: (1 + math.log(n)) * math.log(61 / max(1, found_in[w])) for w, n in own.items()}
+        return {w: x / math.hypot(*weights.values()) for w, x in weights.items()}
+
+    vectors = [vector(own) for own in split]
+    frame = spark.createDataFrame([(k, t, k % 2) for k, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r["evidence"] for r in score_toxicity(frame, frame, F.col("doc_id") < 60).collect()}
+    for k, own in enumerate(vectors):
+        cosines = [sum(x * other.get(w, 0) for w, x in own.items()) for other in vectors[:60]]
+        best = sorted((c for c in cosines if c > 0), reverse=True)[:3]
+        assert [x["similarity"] for x in found[k]] == pytest.approx(best)
+        assert all(cosines[x["doc_id"]] == pytest.approx(x["similarity"]) and x["label"] == x["doc_id"] % 2 for x in found[k])
+
+
 def test_target_model_counts_every_document_with_the_label(spark):
     twins = spark.range(13_000).selectExpr("id AS doc_id", "concat_ws(' ', 'a' || id % 6500, 'b' || id % 6500) AS text")
     found = score_domain(twins, twins.select("doc_id", F.lit(1).alias("quality")))

@@ -13,91 +13,129 @@ from wxverify.llm.hashing import LETTERS, runs, word_hashes
 from wxverify.llm.shared import labelled_sample, saved, text_slices, with_scores
 
 #: Examples per block of the index.
-BLOCK = 64
+BLOCK = 16
+#: Terms whose weights are kept as a table, and blocks that are searched between two looks at the k-th best.
+COMMON, STEP = 128, 32
 SCORED = "score: double; evidence: array<struct<doc_id: long, label: int, similarity: double>>"
 
 
+def word_counts(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word and how often it occurs there, for every different word of every text."""
+    hashes, rows = word_hashes(texts, LETTERS)
+    words, at = np.unique(hashes, return_inverse=True)
+    keys, times = np.unique(rows * max(1, len(words)) + at, return_counts=True)
+    return keys // max(1, len(words)), words[keys % max(1, len(words))], times
+
+
+def places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each value stands in an ascending array, or -1."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
+
+
 class Vocabulary:
-    """The terms that tell the classes apart, by hash, with their inverse document frequencies."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        order = np.argsort(terms)
-        self.terms, self.idf = terms[order], idf[order]
-
-    def vectors(self, texts: Iterable[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-        """Terms and weights (of norm 1) of every text, how often they occur in it, and its words."""
-        words, rows = word_hashes(texts, LETTERS)
-        count = len(texts)
-        total = np.bincount(rows, minlength=count)
-        at = np.searchsorted(self.terms, words) if len(self.terms) else np.zeros(len(words), np.int64)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == words[known]
-        keys, times = np.unique(rows[known] * (1 << 20) + at[known], return_counts=True)
-        rows, terms = keys >> 20, keys & ((1 << 20) - 1)
-        weights = (1 + np.log(times)) * self.idf[terms] if len(terms) else np.zeros(0)
-        norm = np.sqrt(np.bincount(rows, weights=weights ** 2, minlength=count))
+    """All words of the examples, by hash and numbered by falling frequency, with their inverse document frequencies."""
+
+    def __init__(self, words: np.ndarray, examples: int):
+        self.words, counts = np.unique(words, return_counts=True)
+        self.number = np.empty(len(counts), np.int64)
+        self.number[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        self.idf, self.new = np.log((examples + 1) / counts), np.log(examples + 1)
+
+    def vectors(self, rows: np.ndarray, words: np.ndarray, times: np.ndarray,
+                count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Terms and weights of every text.  Words that no example has count in the norm, which is 1, but have no term."""
+        at = places(words, self.words)
+        known = at >= 0
+        idf = np.full(len(words), self.new)
+        idf[known] = self.idf[at[known]]
+        weights = (1 + np.log(times)) * idf
+        weights /= np.sqrt(np.bincount(rows, weights=weights ** 2, minlength=count))[rows]
+        rows, terms, weights = rows[known], self.number[at[known]], weights[known]
         cuts = np.searchsorted(rows, np.arange(count + 1))
-        vectors = [(terms[a:b], weights[a:b] / norm[k]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
-        return vectors, np.bincount(rows, weights=times, minlength=count), total
+        return [(terms[a:b], weights[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 class ExampleIndex:
-    """An inverted index of example vectors, cut into blocks, with each term's largest weight per block.
+    """Example vectors in blocks: inverted lists for most terms, and a table with block maxima for the most common ones.
 
-    The largest weights bound the cosine of every example in a block, so a search that takes the
+    The lists are short and give every example's share of the cosine at once.  The best share in a block and
+    the block's largest weights of the common terms bound the cosine of all its examples, so a search that takes the
     blocks by falling bound may stop, exactly, once the bound is below the k-th best cosine.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
         main = [int(t[np.argmax(w)]) for t, w in vectors]
-        order = np.lexsort((ids, main))  # like examples lie in one block
+        usual = [int(t[np.argmax(w * (t < COMMON))]) for t, w in vectors]  # tells languages apart
+        order = np.lexsort((ids, main, usual))  # like examples lie in one block
         self.ids, self.labels = ids[order], labels[order]
-        self.blocks = -(-len(ids) // BLOCK)
+        self.blocks, self.common = -(-len(ids) // BLOCK), min(COMMON, terms)
         term = np.concatenate([np.zeros(0, np.int64)] + [vectors[k][0] for k in order])
         weight = np.concatenate([np.zeros(0)] + [vectors[k][1] for k in order])
         example = np.repeat(np.arange(len(order)), [len(vectors[k][0]) for k in order])
-        by_term = np.lexsort((example, term))
-        self.example, self.weight = example[by_term], weight[by_term]
-        list_of = term[by_term] * max(1, self.blocks) + self.example // BLOCK
-        self.first = np.searchsorted(list_of, np.arange(terms * max(1, self.blocks) + 1))
-        self.most = np.zeros(terms * max(1, self.blocks))
-        np.maximum.at(self.most, list_of, self.weight)
-        self.most = self.most.reshape(terms, max(1, self.blocks))
+        often = term < self.common
+        self.table = np.zeros((self.blocks * BLOCK, self.common))
+        self.table[example[often], term[often]] = weight[often]
+        self.table = self.table.reshape(self.blocks, BLOCK, self.common)
+        self.most = self.table.max(axis=1)
+        by_term = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+        self.example, self.weight = example[by_term].astype(np.int32), weight[by_term]
+        self.first = np.searchsorted(term[by_term], np.arange(terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int | None = None) -> list[tuple[float, int]]:
         """Cosine and place of the k most similar examples (ties: smaller id), leaving out the id ``but``."""
-        bounds = weights @ self.most[terms]
-        best: list[tuple[float, int, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-12:
+        if not len(terms) or not self.blocks:
+            return []
+        often = terms < self.common
+        wanted = np.zeros(self.common)
+        wanted[terms[often]] = weights[often]
+        low = self.first[terms[~often]]
+        size = self.first[terms[~often] + 1] - low
+        entry = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        shares = np.bincount(self.example[entry], weights=self.weight[entry] * np.repeat(weights[~often], size),
+                             minlength=self.blocks * BLOCK).reshape(self.blocks, BLOCK)
+        bounds = shares.max(axis=1) + self.most @ wanted
+        order, cosines, found, least = np.argsort(-bounds, kind="stable"), [], [], 0.0
+        for step in range(0, self.blocks, STEP):
+            blocks = order[step:step + STEP]
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least - 1e-9)]
+            if not len(blocks):
                 break
-            cosine = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                a, b = self.first[term * self.blocks + block:term * self.blocks + block + 2]
-                cosine[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            for at in np.flatnonzero(cosine).tolist():
-                place = block * BLOCK + at
-                if self.ids[place] != but:
-                    best.append((-cosine[at], int(self.ids[place]), place))
-            best = sorted(best)[:k]
-        return [(-c, place) for c, _, place in best]
+            cosine = (shares[blocks] + self.table[blocks] @ wanted).ravel()
+            at = np.flatnonzero((cosine > 0) & (cosine >= least - 1e-9))
+            place = blocks[at // BLOCK] * BLOCK + at % BLOCK
+            other = self.ids[place] != but if but is not None else slice(None)
+            cosines.append(cosine[at][other])
+            found.append(place[other])
+            every = np.concatenate(cosines)
+            if len(every) >= k:
+                least = np.partition(every, -k)[-k]
+        if not found:
+            return []
+        every, place = np.concatenate(cosines).round(9), np.concatenate(found)
+        best = np.lexsort((self.ids[place], -every))[:k]
+        return list(zip(every[best].tolist(), place[best].tolist()))
 
 
 class ToxicityModel:
     """Votes of the nearest examples, weighted by similarity and calibrated by a small logistic regression.
 
-    The regression also weighs the vote by how many different telling words a text has and by their
-    share of all its words; it is fitted on the examples themselves, each without its own vote.
+    The regression also weighs how many different telling words a text has and their share of all its
+    words; it is fitted on the examples themselves, each without its own vote.
     """
 
-    def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, labels: np.ndarray, texts: Iterable[str | None],
+    def __init__(self, telling: np.ndarray, ids: np.ndarray, labels: np.ndarray, texts: pd.Series,
                  class_weight: np.ndarray, neighbours: int):
-        self.vocabulary, self.neighbours = vocabulary, neighbours
-        vectors, hits, words = vocabulary.vectors(texts)
-        told = np.flatnonzero(hits)
-        self.index = ExampleIndex(ids[told], labels[told], [vectors[k] for k in told], len(vocabulary.terms))
-        near = [self.index.nearest(*v, neighbours, but) if len(v[0]) else [] for v, but in zip(vectors, ids)]
-        x, w = self._inputs(near, [v[0] for v in vectors], hits, words), class_weight[labels]
+        self.telling, self.neighbours = np.sort(telling), neighbours
+        rows, words, times = word_counts(texts)
+        self.vocabulary = Vocabulary(words, len(ids))
+        vectors = self.vocabulary.vectors(rows, words, times, len(ids))
+        told = np.flatnonzero([len(t) > 0 for t, _ in vectors])
+        self.index = ExampleIndex(ids[told], labels[told], [vectors[k] for k in told], len(self.vocabulary.words))
+        near = [self.index.nearest(*v, neighbours, but) for v, but in zip(vectors, ids.tolist())]
+        x, w = self._inputs(near, rows, words, times), class_weight[labels]
         self.fit = np.zeros(x.shape[1])
         for _ in range(25 if len(labels) else 0):
             p = 1 / (1 + np.exp(-np.clip(x @ self.fit, -30, 30)))
@@ -105,20 +143,21 @@ class ToxicityModel:
             bend = (x * (w * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(self.fit))
             self.fit += np.linalg.solve(bend, slope)
 
-    def _inputs(self, near: list[list[tuple[float, int]]], kinds: list[np.ndarray], hits: np.ndarray,
-                words: np.ndarray) -> np.ndarray:
-        votes = [sum(c * self.index.labels[p] for c, p in own) / sum(c for c, _ in own) if own else 0 for own in near]
-        votes, kinds = np.array(votes, np.float64), np.array([len(own) for own in kinds])
-        share = np.sqrt(hits / np.maximum(words, 1))
-        return np.column_stack([np.ones(len(hits)), votes, votes * np.log1p(kinds), votes * share])
+    def _inputs(self, near: list[list[tuple[float, int]]], rows: np.ndarray, words: np.ndarray, times: np.ndarray) -> np.ndarray:
+        signs = 2 * self.index.labels - 1
+        votes = np.array([sum(c * c * signs[p] for c, p in own) / sum(c for c, _ in own) if own else 0 for own in near], np.float64)
+        tells = places(words, self.telling) >= 0
+        kinds = np.log1p(np.bincount(rows[tells], minlength=len(near)))
+        hits, total = (np.bincount(rows, weights=x, minlength=len(near)) for x in (times * tells, times))
+        return np.column_stack([np.ones(len(near)), votes, kinds, np.sqrt(hits / np.maximum(total, 1))])
 
-    def score(self, texts: Iterable[str | None]) -> tuple[np.ndarray, list[list[tuple[float, int]]]]:
-        vectors, hits, words = self.vocabulary.vectors(texts)
-        near = [self.index.nearest(*v, self.neighbours) if len(v[0]) else [] for v in vectors]
-        return 1 / (1 + np.exp(-np.clip(self._inputs(near, [v[0] for v in vectors], hits, words) @ self.fit, -30, 30))), near
+    def score(self, texts: pd.Series) -> tuple[np.ndarray, list[list[tuple[float, int]]]]:
+        rows, words, times = word_counts(texts)
+        near = [self.index.nearest(*v, self.neighbours) for v in self.vocabulary.vectors(rows, words, times, len(texts))]
+        return 1 / (1 + np.exp(-np.clip(self._inputs(near, rows, words, times) @ self.fit, -30, 30))), near
 
 
-def telling_terms(examples: DataFrame, lift: float, least: float, most: int) -> Vocabulary:
+def telling_terms(examples: DataFrame, lift: float, least: float, most: int) -> np.ndarray:
     """Words with ``lift`` times the odds in toxic examples, surely so (``least`` standard errors), in 0.5% of them or more."""
     counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, other = counts.get(1, 0), counts.get(0, 0)
@@ -129,8 +168,7 @@ def telling_terms(examples: DataFrame, lift: float, least: float, most: int) ->
     best = (found.where((F.col("a") > 1) & (F.col("a") >= 0.005 * toxic) & (odds >= np.log(lift)))
             .withColumn("z", odds / F.sqrt(1 / a + 1 / b)).where(F.col("z") >= least)
             .orderBy(F.desc("z"), "term").limit(most).toPandas())
-    return Vocabulary(best["term"].to_numpy(np.int64).view(np.uint64),
-                      np.log((toxic + other + 1) / best["n"].to_numpy(np.float64)))
+    return best["term"].to_numpy(np.int64).view(np.uint64)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", docs_per_class: int = 6000,
@@ -138,8 +176,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str
     """``docs`` with ``score`` (the probability of label 1) and the nearest examples of every whole text.
 
     Examples are about ``docs_per_class`` labelled documents of each class, among those for which
-    ``learn`` holds; of near copies with one label a single one counts.  Texts without a telling word
-    (null and empty ones too) have no neighbours and get the rate of such texts.  Without examples every
+    ``learn`` holds; of near copies with one label a single one counts.  Every word of a text counts for
+    its neighbours.  Texts without a word (null and empty ones too) have none and get the rate of such texts.  Without examples every
     score is 0.5.  Repeated rows score alike.
     """
     spark = docs.sparkSession
@@ -159,12 +197,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str
         prepare, "doc_id long, text string, label int, copy long, words array<long>")
     first = F.min_by(F.struct("doc_id", "text", "words"), F.struct("doc_id", "text")).alias("own")
     examples = saved(spark, sample.groupBy("label", "copy").agg(first).select("label", "own.*"), "toxicity-examples")
-    vocabulary = telling_terms(examples, lift, least, terms)
+    telling = telling_terms(examples, lift, least, terms)
     known = examples.select("doc_id", "label", "text").toPandas().sort_values("doc_id", ignore_index=True)
     real = {r[label]: r["count"] for r in labels.where(learn).groupBy(label).count().collect()}
     weight = np.array([real.get(k, 0) / max(1, (known["label"] == k).sum()) for k in (0, 1)])
     model = spark.sparkContext.broadcast(ToxicityModel(
-        vocabulary, known["doc_id"].to_numpy(np.int64), known["label"].to_numpy(np.int64), known["text"],
+        telling, known["doc_id"].to_numpy(np.int64), known["label"].to_numpy(np.int64), known["text"],
         weight / max(1e-9, weight.max()), neighbours))
 
     def score(texts: pd.Series) -> pd.DataFrame:
