@@ -185,6 +185,16 @@ def test_edited_passages_at_the_borders_of_texts(spark):
     assert found == {0: [], 1: [cut], 2: [], 3: [passage[1:]], 4: [passage[:-2]], 5: []}
 
 
+def test_short_passages_are_found_word_for_word(spark):
+    texts = ["Één zin: it's Paris, France!", "parisian france", None, "paris", "x paris\nfrance paris france", "in paris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, "Paris France."), (2, "één"), (3, "?!"), (4, "in Paris")], "item_id long, text string")
+    found = {r["doc_id"]: [(x["item_id"], texts[r["doc_id"]][x["begin"]:x["end"]], x["edits"]) for x in r["leaks"]]
+             for r in find_leaks(docs, bench).collect()}
+    assert found == {0: [(2, "Één", 0), (1, "Paris, France", 0)], 1: [], 2: [], 3: [],
+                     4: [(1, "paris\nfrance", 0), (1, "paris france", 0)], 5: [(4, "in paris", 0)]}
+
+
 def labelled(spark):
     """Made-up documents: bad ones end their words with marks and hold made-up insults."""
     good = [(k, prose(k, 50), "aa", 1, 0) for k in range(120)]

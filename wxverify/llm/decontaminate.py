@@ -40,6 +40,45 @@ def gram_hashes(text: np.ndarray, q: int) -> np.ndarray:
     return mix(out)
 
 
+def hashes_at(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place on."""
+    out = np.zeros(len(at), np.uint64)
+    for k in range(length):
+        out *= np.uint64(MULTIPLIER)
+        out += text[at + k]
+    return mix(out)
+
+
+class ShortPassages:
+    """Passages too short for q-gram counts, by length and hash; they are found word for word."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in {len(t) for _, t in items}:
+            own = [(k, hashes_at(t, np.zeros(1, np.int64), length)[0]) for k, t in items if len(t) == length]
+            hashes = np.array([h for _, h in own], np.uint64)
+            order = np.argsort(hashes, kind="stable")
+            self.by_length[length] = hashes[order], np.array([k for k, _ in own], np.int64)[order]
+
+    def hits(self, text: np.ndarray) -> list[tuple[int, int, int]]:
+        """Item, begin and end of every passage between word borders; of overlapping ones of an item the first."""
+        gap = (text == 32) | (text == BARRIER)
+        starts = np.append(0, np.flatnonzero(gap[:-1]) + 1)
+        found = []
+        for length, (hashes, ids) in self.by_length.items():
+            at = starts[starts + length < len(text)]
+            at = at[gap[at + length]]
+            own = hashes_at(text, at, length)
+            low, high = (np.searchsorted(hashes, own, side) for side in ("left", "right"))
+            for k in np.flatnonzero(high > low).tolist():
+                found += [(item, int(at[k]), int(at[k]) + length) for item in ids[low[k]:high[k]].tolist()]
+        kept: list[tuple[int, int, int]] = []
+        for x in sorted(set(found)):
+            if not kept or kept[-1][0] != x[0] or kept[-1][2] <= x[1]:
+                kept.append(x)
+        return kept
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of all passages, sorted, with a small table that turns most foreign q-grams away.
@@ -53,6 +92,7 @@ class PassageIndex:
     texts: list[np.ndarray]
     q: int
     rate: float
+    short: ShortPassages
     edits: np.ndarray = field(init=False)
 
     def __post_init__(self):
@@ -139,7 +179,17 @@ class PassageIndex:
                         row = int(np.searchsorted(starts, a, "right")) - 1
                         chars = lambda stop: len(parts[row][:stop - starts[row]].decode(errors="ignore"))
                         out[row].append((self.ids[passage], chars(a), chars(b), edits))
-        return [_distinct(own) for own in out]
+        out = [_distinct(own) for own in out]
+        if short := self.short.by_length and self.short.hits(text):
+            item, begin, end = np.array(short, np.int64).T
+            a, b = at[begin], at[end - 1] + 1
+            row = np.searchsorted(starts, a, "right") - 1
+            chars = np.append(0, np.cumsum(np.frombuffer(b"\0".join(parts) + b"\0", np.uint8) & 0xC0 != 0x80))
+            for k, own, x, y in zip(row.tolist(), item.tolist(), (chars[a] - chars[starts[row]]).tolist(),
+                                    (chars[b] - chars[starts[row]]).tolist()):
+                out[k].append((own, x, y, 0))
+            out = [sorted(own, key=lambda r: (r[1], r[0])) for own in out]
+        return out
 
 
 def _distinct(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
@@ -156,7 +206,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 10, rate: float =
     """``docs`` with ``leaks``: the regions of each whole text that hold a benchmark passage.
 
     Case, punctuation and spacing do not count; besides, a passage may have edits in up to ``rate`` of
-    its characters.  Passages with fewer than 2 q letters are ignored, as they turn up by chance; so are null ones.
+    its characters.  Passages with fewer than 2 q letters are found only without edits, between word borders.
+    Null passages and those without a letter are ignored.
     The benchmark is broadcast in blocks of about ``chars_per_block`` characters, however long it is.
     Null and empty texts have no leaks.  Repeated rows and passages are all reported.
     """
@@ -166,8 +217,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 10, rate: float =
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         items = [(r["item_id"], plain(r["text"].replace("\0", " ").strip().encode())[0]) for r in rows if r["text"]]
-        items = [(k, t[:-1] if t[-1:] == b" " else t) for k, t in items if len(t) >= 2 * q]
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex([k for k, _ in items], [t for _, t in items], q, rate))
+        long = [(k, t) for k, t in items if len(t) >= 2 * q]
+        short = [(k, t[:-1] if t[-1] == 32 else t) for k, t in items if 0 < len(t) < 2 * q]
+        index = docs.sparkSession.sparkContext.broadcast(
+            PassageIndex([k for k, _ in long], [t for _, t in long], q, rate, ShortPassages(short)))
         found = with_scores(out, lambda texts, own=index: pd.DataFrame({"leaks": own.value.leaks(texts)}), LEAKS)
         out = found if not block else found.withColumn("leaks", F.concat("_before", "leaks")).drop("_before")
         if block + 1 < blocks:
