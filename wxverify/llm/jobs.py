@@ -13,6 +13,7 @@ from wxverify.llm.kd_search import top_k
 from wxverify.llm.language import predict_language
 from wxverify.llm.lm_score import score_domain
 from wxverify.llm.packing import pack_documents
+from wxverify.llm.piece_encoding import SharedPieces, decode_pieces, encode_pieces
 from wxverify.llm.quality import score_quality
 from wxverify.llm.shared import fold_of
 from wxverify.llm.token_store import token_store_digest
@@ -83,3 +84,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by five-word shingles and a similarity of 0.75."""
     return similar_components(table(spark, tables_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text that they decode to."""
+    pieces = SharedPieces(spark, tokenizer_path("piece_bpe_32k.model"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decode_pieces(encode_pieces(docs, pieces), pieces)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

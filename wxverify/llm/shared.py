@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -109,3 +110,28 @@ def summed_table(df: DataFrame, tabulate: Callable[[Iterable[pd.DataFrame]], np.
         yield from table_rows(np.asarray(tabulate(batches), np.int64))
 
     return summed_rows(df.mapInPandas(partial, TABLE_ROWS), size)
+
+
+def ordered_digests(rows: DataFrame, group: str, line: str, between: str) -> DataFrame:
+    """group and sha256 (hex) of its lines, joined by ``between``.
+
+    The rows of a group must come together and in order; they are read as a stream, however many there are.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = digest = None
+        for batch in batches:
+            done = []
+            for now, text in zip(batch["group"], batch["line"]):
+                if digest is None or now != key:
+                    if digest is not None:
+                        done.append((key, digest.hexdigest()))
+                    key, digest = now, hashlib.sha256(text.encode())
+                else:
+                    digest.update(f"{between}{text}".encode())
+            if done:
+                yield pd.DataFrame(done, columns=[group, "sha256"])
+        if digest is not None:
+            yield pd.DataFrame([(key, digest.hexdigest())], columns=[group, "sha256"])
+
+    kind = rows.schema[group].dataType.simpleString()
+    return rows.select(F.col(group).alias("group"), F.col(line).alias("line")).mapInPandas(run, f"`{group}` {kind}, sha256 string")
