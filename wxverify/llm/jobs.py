@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from wxverify.llm.kd_search import top_k
 from wxverify.llm.language import predict_language
 from wxverify.llm.lm_score import score_domain
 from wxverify.llm.packing import pack_documents
-from wxverify.llm.piece_encoding import SharedPieces, decode_pieces, encode_pieces
+from wxverify.llm.piece_encoding import PieceEncoder, SharedPieces, from_pieces
 from wxverify.llm.quality import score_quality
 from wxverify.llm.shared import fold_of
 from wxverify.llm.token_store import token_store_digest
@@ -88,9 +91,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's SentencePiece ids and of the text that they decode to."""
+    def digests(encoder: PieceEncoder, ids: np.ndarray) -> tuple:
+        listed, text = " ".join(map(str, ids.tolist())), encoder.decode(ids)
+        return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+
     pieces = SharedPieces(spark, tokenizer_path("piece_bpe_32k.model"))
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decode_pieces(encode_pieces(docs, pieces), pieces)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return from_pieces(table(spark, tables_dir, "documents").select("doc_id", "text"), pieces, digests,
+                       "n_tokens: long; ids_sha256: string; decoded_sha256: string").drop("text")

@@ -8,29 +8,30 @@ With that table the ids are read from the end of the text to its start, in time
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxverify.llm.shared import text_slices
+from wxverify.llm.shared import with_scores
 
 SPACE = "▁"
 NEVER = float("inf")
+LETTER, SIGN = r"[^\W\d_²³¹]", rf"(?:[^\w{SPACE}]|[\d_²³¹])"
 #: Spaces with the run of letters or of other signs behind them; common models have no piece that reaches beyond.
-WORD = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^\p{{L}}{SPACE}]+)|{SPACE}+")
+WORD = re.compile(rf"{SPACE}*(?:{LETTER}+|{SIGN}+)|{SPACE}+")
 
 
 class PieceEncoder:
     """Encodes and decodes texts as the library does with the same model.
 
-    At most ``keep`` words and four times as many pairs of pieces are remembered; beyond that the memory starts anew.
+    At most ``keep`` words and as many pairs of pieces are remembered; beyond that the memory starts anew.
     """
 
     def __init__(self, model: bytes, keep: int = 400_000):
@@ -90,7 +91,7 @@ class PieceEncoder:
                 i += 1
             else:
                 j += 1
-        if self.pairs > 4 * self.keep:
+        if self.pairs > self.keep:
             self.behind.clear()
             self.pairs = 0
         self.pairs += 1
@@ -130,12 +131,11 @@ class PieceEncoder:
         words = WORD.findall(plain) if self.splits else [plain]
         if len(self.words) > self.keep:
             self.words.clear()
-        known, parts = self.words, []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self.word_ids(word)
-            parts.append(ids)
+        parts = list(map(self.words.get, words))
+        if None in parts:
+            for i, word in enumerate(words):
+                if parts[i] is None:
+                    parts[i] = self.words[word] = self.words.get(word) or self.word_ids(word)
         if end:
             parts.append(array("i", [self.library.eos_id()]).tobytes())
         return np.frombuffer(b"".join(parts), np.int32)
@@ -162,28 +162,32 @@ class SharedPieces:
         return _encoders[self.key]
 
 
-def encode_pieces(docs: DataFrame, pieces: SharedPieces, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the ids of every whole text and the end id behind them; a column named ``ids`` is replaced.
+def from_pieces(docs: DataFrame, pieces: SharedPieces, find: Callable[[PieceEncoder, np.ndarray], tuple], kind: str) -> DataFrame:
+    """``docs`` with the columns ``kind`` ("name: type; ..."), which ``find`` makes of the ids of each whole text.
 
-    A null or empty text has the end id alone.  Rows keep their order, repeats and other columns.
+    The ids end with the end id, which a null or empty text has alone.  They stay in the task, so that only what is
+    made of them takes room.  Columns of these names are replaced; rows keep their order, repeats and other columns.
     """
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    names = [c.split(":")[0].strip() for c in kind.split(";")]
+
+    def score(texts: pd.Series) -> pd.DataFrame:
         encoder = pieces.get()
-        for texts in batches:
-            frame = texts.astype(object).to_frame("text")
-            parts = [pd.Series([encoder.encode(t) for t in part["text"]], dtype=object) for part in text_slices(frame)]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.Series([], dtype=object)
+        return pd.DataFrame([find(encoder, encoder.encode(t)) for t in texts], columns=names)
+
+    return with_scores(docs, score, kind)
+
 
-    return docs.withColumn(ids, encode(F.col(text)))
+def encode_pieces(docs: DataFrame, pieces: SharedPieces) -> DataFrame:
+    """``docs`` with ``ids``, as ``from_pieces`` finds them."""
+    return from_pieces(docs, pieces, lambda encoder, ids: (ids,), "ids: array<int>")
 
 
-def decode_pieces(encoded: DataFrame, pieces: SharedPieces, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that each row's ids stand for (null ids: null)."""
+def decode_pieces(encoded: DataFrame, pieces: SharedPieces) -> DataFrame:
+    """``encoded`` with ``decoded``, the text that each row's ``ids`` stand for (null ids: null)."""
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = pieces.get()
         for rows in batches:
             yield pd.Series([None if r is None else encoder.decode(r) for r in rows], dtype=object)
 
-    return encoded.withColumn(text, decode(F.col(ids)))
+    return encoded.withColumn("decoded", decode("ids"))
