@@ -8,7 +8,7 @@ import pytest
 
 from wxverify.session import local_session
 
-TABLES = ["isd_daily", "isd_replica", "weather_stations", "gfs_forecast", "ecmwf_forecast", "admin_regions"]
+TABLES = ["isd_daily", "isd_replica", "isd_arrivals", "weather_stations", "gfs_forecast", "ecmwf_forecast", "admin_regions"]
 
 
 def data_dir(scale: str) -> str:

@@ -56,6 +56,14 @@ KEYS = {
     "product_catalog": ["model", "horizon", "product"],
     "load_history": ["imported_at"],
     "spline_cross_validation": ["model", "horizon", "layer"],
+    "forecast_revisions": ["model", "forecast_day"],
+    "precipitation_event_skill": ["model", "forecast_day", "threshold"],
+    "forecast_against_baselines": ["model", "forecast_day"],
+    "corrected_forecast": ["station", "forecast_date"],
+    "verification_history": ["analysis_date", "model", "horizon"],
+    "observation_latency": ["load_date"],
+    "neighbour_temperature_check": ["station"],
+    "climatology_sentinel_audit": ["station", "doy"],
     "lead_time_error_by_region": ["model", "forecast_day", "region_id"],
 }
 

@@ -19,11 +19,11 @@ from wxverify.functions import bands, dates
 from wxverify.functions.ids import pad_station
 from wxverify.functions.projection import mercator_x, mercator_y
 from wxverify.functions import units
-from wxverify.operators import cube, grid as gridops, nearest, observations as obsops, profile, spatial
+from wxverify.operators import cube, grid as gridops, nearest, neighbours, observations as obsops, profile, spatial
 from wxverify.operators.grid import GridSpec
 from wxverify.operators.spline import evaluated_long, evaluate_surfaces, fit_surfaces, surfaces_long
-from wxverify.plans import products, skill, sync, verification
-from wxverify.schemas import FORECAST, FORECAST_SCALED, OBSERVATIONS_RAW, REGIONS, REPLICA
+from wxverify.plans import archive, products, skill, sync, verification
+from wxverify.schemas import ARRIVALS, FORECAST, FORECAST_SCALED, OBSERVATIONS_RAW, REGIONS, REPLICA
 from wxverify.session import checkpoint_root, work_path
 from wxverify.sources import forecast as fcsrc
 from wxverify.sources import observations as obssrc
@@ -39,6 +39,7 @@ class Settings:
     country: str = "Tavoria"
     obs_start: dt.date = dt.date(2024, 6, 1)
     run: dt.datetime = dt.datetime(2024, 6, 10)
+    newest_run: dt.datetime = dt.datetime(2024, 6, 28)
     scan_runs: tuple = (dt.datetime(2024, 6, 10), dt.datetime(2024, 6, 30))
     start_day: int = 0
     end_day: int = 5
@@ -72,6 +73,9 @@ class Tables:
     def replica(self) -> DataFrame:
         return read_table(self.spark, self.root, "isd_replica", REPLICA)
 
+    def arrivals(self) -> DataFrame:
+        return read_table(self.spark, self.root, "isd_arrivals", ARRIVALS)
+
     def stations(self) -> DataFrame:
         return stsrc.scan_stations_table(read_table(self.spark, self.root, "weather_stations"))
 
@@ -222,6 +226,17 @@ def climatology_anomaly(spark, root, s: Settings = DEFAULT):
                                      obsops.doy_climatology(t.observations()))
 
 
+def climatology_sentinel_audit(spark, root, s: Settings = DEFAULT):
+    """Per station and day of year: the climatology with missing-value codes averaged in, beside the clean one."""
+    return obsops.raw_climatology(Tables(spark, root).observations())
+
+
+def neighbour_temperature_check(spark, root, s: Settings = DEFAULT):
+    """Per station: how far its daily maximum temperatures lie from the mean of its neighbours within 50 km."""
+    t = Tables(spark, root)
+    return neighbours.neighbour_temperature_check(t.stations(), obsops.daily_observations(t.observations()))
+
+
 # ---------------------------------------------------------------- geometry
 
 def filter_country(spark, root, s: Settings = DEFAULT):
@@ -535,8 +550,52 @@ def model_head_to_head(spark, root, s: Settings = DEFAULT):
     return skill.model_head_to_head(_all_pairs(spark, root, s))
 
 
+def forecast_revisions(spark, root, s: Settings = DEFAULT):
+    """Per model and lead day: how far forecasts for the same day moved from one daily run to the next."""
+    return archive.forecast_revisions(Tables(spark, root).forecasts())
+
+
+def precipitation_event_skill(spark, root, s: Settings = DEFAULT):
+    """Per model, lead day and threshold: hits, misses and false alarms of wet days, with their scores."""
+    return archive.precipitation_event_skill(_all_pairs(spark, root, s))
+
+
+def forecast_against_baselines(spark, root, s: Settings = DEFAULT):
+    """Per model and lead day: errors of the forecast, of its corrected form, of climatology and of persistence."""
+    t = Tables(spark, root)
+    first, last = t.forecasts().agg(F.to_date(F.min("run_datetime")), F.max("forecast_date")).first()
+    period = None if first is None else (first - dt.timedelta(days=1), last)
+    return archive.forecast_against_baselines(verification.sample_at_sites(t.stations(), t.forecasts()),
+                                              obsops.past_climatology(t.observations(), period))
+
+
+def corrected_forecast(spark, root, s: Settings = DEFAULT):
+    """Per station and date of the newest complete run: both models freed of their past error there, and combined."""
+    t = Tables(spark, root)
+    earlier = t.forecasts().where(F.col("run_datetime") < dates.ntz(s.newest_run))
+    errors = archive.past_errors(verification.sample_at_sites(t.stations(), earlier), obsops.daily_observations(t.observations()),
+                                 s.newest_run.date())
+    return archive.corrected_forecast(verification.sample_at_sites(t.stations(), t.forecasts([s.newest_run])), errors, s.models)
+
+
+def verification_history(spark, root, s: Settings = DEFAULT):
+    """Per analysis date, model and horizon: mean station errors over the country, for every run of the archive."""
+    t = Tables(spark, root)
+    latest = t.observations().agg(F.max("date")).first()[0]
+    located = verification.located_stations(t.stations(), t.regions(), s.country)
+    samples = verification.sample_at_stations(verification.stations_located_in(t.stations(), located), t.forecasts(models=list(s.models)))
+    places = located.dropDuplicates(["station", "latitude", "longitude"])
+    return archive.verification_history(samples, obsops.daily_observations(t.observations()), places, s.horizons, latest)
+
+
 # ---------------------------------------------------------------- loads
 
+def observation_latency(spark, root, s: Settings = DEFAULT):
+    """Per load of the replica: source rows of the dates it covered that arrived only after it, and how late."""
+    t = Tables(spark, root)
+    return sync.observation_latency(t.observations(), t.replica(), t.arrivals())
+
+
 def scan_stations_table(spark, root, s: Settings = DEFAULT):
     """The whole station table with declared types and lower-case names."""
     return Tables(spark, root).stations()

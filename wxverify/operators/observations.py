@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxverify.functions.dates import date_lit, day_of_year, doy_to_date
@@ -58,6 +58,50 @@ def daily_observations(df: DataFrame, start=HISTORY_START, **sentinels) -> DataF
                         inches_to_mm("precip_in").alias("precipitation"))
 
 
+def same_days_of_year(df: DataFrame, period) -> DataFrame:
+    """Rows of any year whose day of the year falls in the period (first and last date; None: all rows)."""
+    if period is None:
+        return df
+    span = range(min((period[1] - period[0]).days + 1, 366))
+    days = sorted({(period[0] + dt.timedelta(days=k)).timetuple().tm_yday for k in span})
+    return df.where(day_of_year("date").isin(days)) if len(days) < 365 else df
+
+
+def past_climatology(df: DataFrame, period=None, temperature_sentinel: float = TEMPERATURE_SENTINEL,
+                     precip_sentinel: float = PRECIP_SENTINEL) -> DataFrame:
+    """Per station and date, its daily maximum temperature and the climatology of all earlier years.
+
+    ``temperature_maximum`` is the value of ``daily_observations`` (NULL on a
+    day without a usable report) and ``past_temperature_maximum`` the mean of
+    ``doy_climatology`` over the dates before this one with the same day of the
+    year.  A forecast less than a year ahead of its run can use it: the next
+    earlier such date lies before the run as well.
+    """
+    tmax = _present("temperature_maximum", temperature_sentinel)
+    usable = tmax & _present("precipitation", precip_sentinel) & (F.col("date") >= date_lit(HISTORY_START))
+    daily = same_days_of_year(df, period).where(tmax).groupBy(pad_station("station").alias("station"), "date").agg(
+        fahrenheit_to_celsius(F.max(F.when(usable, F.col("temperature_maximum")))).alias("temperature_maximum"),
+        fahrenheit_to_celsius(F.max("temperature_maximum")).alias("highest"))
+    earlier = Window.partitionBy("station", day_of_year("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select("station", "date", "temperature_maximum", F.avg("highest").over(earlier).alias("past_temperature_maximum"))
+
+
+def raw_climatology(df: DataFrame, temperature_sentinel: float = TEMPERATURE_SENTINEL) -> DataFrame:
+    """The climatology in °F with missing-value codes averaged in, beside the clean one in °C.
+
+    Both come from one pass.  ``n_days`` counts the dates with any value and
+    ``n_sentinel_days`` those whose greatest value is the code.
+    """
+    value = F.col("temperature_maximum")
+    daily = df.groupBy(pad_station("station").alias("station"), "date").agg(
+        F.max(value).alias("raw"), F.max(F.when(value != temperature_sentinel, value)).alias("clean"))
+    by_day = daily.groupBy("station", day_of_year("date").alias("doy")).agg(
+        F.avg("raw").alias("raw_clim_temperature_maximum"), F.count("raw").alias("n_days"),
+        F.count_if(F.col("raw") == temperature_sentinel).alias("n_sentinel_days"),
+        F.avg(fahrenheit_to_celsius("clean")).alias("clim_temperature_maximum"))
+    return by_day.withColumn("raw_celsius", fahrenheit_to_celsius("raw_clim_temperature_maximum"))
+
+
 def doy_climatology(df: DataFrame, temperature_sentinel: float = TEMPERATURE_SENTINEL, period=None) -> DataFrame:
     """Per station and day of year, the mean daily maximum temperature (°C) over all history.
 
@@ -65,10 +109,7 @@ def doy_climatology(df: DataFrame, temperature_sentinel: float = TEMPERATURE_SEN
     number of dates behind each mean.  With a ``period`` (first and last date)
     only the days of the year that fall in it are computed.
     """
-    if period is not None:
-        span = range(min((period[1] - period[0]).days + 1, 366))
-        days = sorted({(period[0] + dt.timedelta(days=k)).timetuple().tm_yday for k in span})
-        df = df.where(day_of_year("date").isin(days)) if len(days) < 365 else df
+    df = same_days_of_year(df, period)
     daily = (df.where(_present("temperature_maximum", temperature_sentinel))
              .groupBy(pad_station("station").alias("station"), "date")
              .agg(F.max("temperature_maximum").alias("tmax_f")))

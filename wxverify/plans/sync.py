@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxverify.functions.dates import date_lit, utc_instant
@@ -184,3 +184,30 @@ def load_history(replica: DataFrame) -> DataFrame:
     return replica.groupBy("imported_at").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("min_date"), F.max("date").alias("max_date"),
         F.countDistinct("date").alias("n_days"), F.countDistinct(pad_station("station")).alias("n_stations"))
+
+
+def observation_latency(source: DataFrame, replica: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per load of the replica (one UTC day of stamps): source rows dated on the days it covered, and how late some came.
+
+    A load covers the dates after the greatest date of any earlier load, up to
+    its own greatest date.  Loads are few, so each source date finds its load
+    in a small table; only ids, dates and arrival times are shuffled.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("imported_at") / 86400).cast("int"))
+    loads = replica.groupBy(day.alias("load_date")).agg(F.min("imported_at").alias("loaded_at"), F.max("date").alias("last"))
+    before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    loads = loads.withColumn("after", F.max("last").over(before))
+    covered = source.select("date").distinct().join(
+        F.broadcast(loads), (F.col("date") <= F.col("last")) & (F.col("after").isNull() | (F.col("date") > F.col("after"))))
+    rows = source.groupBy("id").agg(F.min("date").alias("date"))
+    arrived = arrivals.groupBy("id").agg(F.min("arrived_at").alias("arrived_at"))
+    found = rows.join(arrived, "id", "left").join(covered.select("date", "load_date", F.col("loaded_at").alias("due")), "date")
+    hours = (F.unix_micros("arrived_at") - F.unix_micros("due")) / 3.6e9
+    late = F.when(hours > 0, hours)
+    counts = found.groupBy("load_date").agg(
+        F.count("*").alias("n_rows"), F.count(late).alias("n_late"), F.count_if(F.col("arrived_at").isNull()).alias("n_unknown"),
+        F.avg(late).alias("mean_delay_hours"), F.max(late).alias("max_delay_hours"))
+    none = F.lit(0).cast("bigint")
+    return loads.join(counts, "load_date", "left").select(
+        "load_date", "loaded_at", *[F.coalesce(c, none).alias(c) for c in ("n_rows", "n_late", "n_unknown")],
+        "mean_delay_hours", "max_delay_hours")

@@ -58,7 +58,7 @@ def station_observations(stations: DataFrame, regions: DataFrame, observations:
     return StationObservations(located_stations(stations, regions, country), join_climatology(daily, clim))
 
 
-def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
+def sample_at_sites(stations: DataFrame, forecast: DataFrame) -> DataFrame:
     """Model series at each station row's nearest node, per model and run, in °C and mm with lead day.
 
     ``forecast`` is the long model table (model, four keys, three variables),
@@ -66,7 +66,8 @@ def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
     present anywhere in its run; a node row missing for a date gives NULLs.
     Forecast rows are first reduced to the nodes some station uses (a
     semi-join on a set bounded by stations times runs), so only those rows
-    reach the shuffle of the final join.
+    reach the shuffle of the final join.  ``site`` is the station's id as stored,
+    which tells apart stations whose padded ids are equal.
     """
     pts = station_points(stations)
     keys = ["raw_station", "station", "latitude", "longitude"]
@@ -80,7 +81,7 @@ def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
               .join(used, ["model", "run_datetime", "node_latitude", "node_longitude"], "left_semi"))
     sampled = station_dates.join(values, cell, "left")
     return sampled.select(
-        "model", "station", "run_datetime", "forecast_date",
+        "model", F.col("raw_station").alias("site"), "station", "run_datetime", "forecast_date",
         lead_days("run_datetime", "forecast_date").alias("forecast_day"),
         "node_latitude", "node_longitude",
         F.col("precipitation").alias("model_precipitation"),
@@ -88,6 +89,11 @@ def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
         kelvin_to_celsius("temperature_maximum").alias("model_temperature_maximum"))
 
 
+def sample_at_stations(stations: DataFrame, forecast: DataFrame) -> DataFrame:
+    """As ``sample_at_sites``, by padded station id only."""
+    return sample_at_sites(stations, forecast).drop("site")
+
+
 def filter_lead_window(samples: DataFrame, start_day: int, end_day: int) -> DataFrame:
     """Samples whose lead day lies in ``[start_day, end_day]``; a window ending at h covers h + 1 days."""
     return samples.where(F.col("forecast_day").between(F.lit(start_day), F.lit(end_day)))

@@ -28,6 +28,8 @@ OBSERVATIONS_RAW = T.StructType([
 
 REPLICA = T.StructType(OBSERVATIONS_RAW.fields + [T.StructField("imported_at", T.TimestampType())])
 
+ARRIVALS = T.StructType([T.StructField("id", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
+
 FORECAST = T.StructType([
     T.StructField("run_datetime", T.TimestampNTZType()),
     T.StructField("forecast_date", T.DateType()),
