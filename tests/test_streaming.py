@@ -5,12 +5,17 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxverify.operators.observations import daily_observations
-from wxverify.schemas import OBSERVATIONS_RAW
+from wxverify.plans.skill import forecast_pairs
+from wxverify.plans.verification import sample_at_sites
+from wxverify.schemas import FORECAST, OBSERVATIONS_RAW
 from wxverify.streaming import daily as daily_stream
+from wxverify.sources.forecast import forecast_models
 from wxverify.streaming import forecast as forecast_stream
+from wxverify.streaming import pairs as pairs_stream
 from wxverify.streaming import replica as replica_stream
 
 
@@ -78,3 +83,60 @@ def test_forecast_stream_lands_each_row_once(spark):
     store = forecast_stream.forecast_ingest_stream(spark, sources, f"{base}/store", f"{base}/ckpt").collect()
     assert len(store) == 4
     assert all(abs(r["precipitation"] - 1.0) < 1e-12 and r["temperature_maximum"] is None for r in store)
+
+
+def test_replica_stream_starts_after_a_stop_while_its_cut_off_was_written(spark):
+    base = tempfile.mkdtemp()
+    landing, target, ckpt = f"{base}/landing", f"{base}/target", f"{base}/ckpt"
+    os.makedirs(f"{ckpt}-cutoff/_temporary/0")  # what such a stop leaves
+    land(spark, landing, obs_rows([1, 2], 0))
+    assert replica_stream.incremental_sync_stream(spark, landing, target, ckpt).count() == 2
+    assert replica_stream.incremental_sync_stream(spark, landing, target, ckpt).count() == 2
+
+
+STATIONS = [("123", 39.9, -100.4), ("00000000123", 38.0, -99.0), ("77", 39.2, -100.0), ("78", None, None)]
+
+
+def forecast_rows(run_day, leads, latitudes, tmax):
+    run = dt.datetime(2024, 6, run_day)
+    return [(run, dt.date(2024, 6, run_day + k), lat, lon, 1.0 * k, 280.0, tmax + lat + k)
+            for k in leads for lat in latitudes for lon in (-100.0, -99.0)]
+
+
+PIECES = [
+    ("reports", obs_rows([1, 2, 3], 0)), ("GFS", forecast_rows(1, [0, 1], [38.0, 39.0], 250.0)),
+    ("GFS", forecast_rows(1, [1, 2], [40.0], 250.0)),  # the run's second piece has nodes nearer to two stations
+    ("reports", obs_rows([2, 4], 10, "00000000123")), ("ECMWF", forecast_rows(2, [0, 1, 2], [39.0], 255.0)),
+    ("reports", obs_rows([3, 2], 20, "77")), ("GFS", forecast_rows(2, [0, 1], [38.0, 40.0], 251.0)),
+]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4, 5, 6], [6, 5, 4, 3, 2, 1, 0], [1, 4, 0, 2, 6, 3, 5]])
+def test_pairs_stream_equals_a_batch_in_any_order(spark, order):
+    base = tempfile.mkdtemp()
+    stations = spark.createDataFrame(STATIONS, "station string, latitude double, longitude double")
+    models = {m: (f"{base}/{m}", False) for m in ("GFS", "ECMWF")}
+    for name in ("reports", *models):
+        os.makedirs(f"{base}/{name}")
+
+    def run():
+        return pairs_stream.verification_pairs_stream(spark, f"{base}/reports", models, stations, f"{base}/store", f"{base}/ckpt",
+                                                      max_files_per_trigger=1)
+
+    for step, piece in enumerate(order):
+        name, rows = PIECES[piece]
+        spark.createDataFrame(rows, OBSERVATIONS_RAW if name == "reports" else FORECAST).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+        if step % 2:
+            run()
+        if step == 3:
+            forget_last_commit(f"{base}/ckpt")
+    got = sorted(map(tuple, run().collect()))
+
+    frames = {m: (spark.createDataFrame([r for n, rows in PIECES if n == m for r in rows], FORECAST), False) for m in models}
+    reports = spark.createDataFrame([r for n, rows in PIECES if n == "reports" for r in rows], OBSERVATIONS_RAW)
+    want = forecast_pairs(sample_at_sites(stations, forecast_models(frames)), daily_observations(reports)).select(
+        "model", "run_datetime", "site", "forecast_date", "forecast_day", "model_temperature_maximum", "temperature_maximum",
+        "model_precipitation", "precipitation")
+    want = sorted(map(tuple, want.collect()))
+    assert len(want) > 15 and [g[:4] for g in got] == [w[:4] for w in want]
+    assert all(g[4:] == pytest.approx(w[4:]) for g, w in zip(got, want))

@@ -92,3 +92,24 @@ def test_failed_append_leaves_rows_and_mark_unchanged(spark):
         sync.incremental_sync(spark, bad, target, T2)
     assert sorted(os.listdir(target)) == before and os.listdir(folder) == ["replica"]
     assert sync.read_mark(spark, target) == dt.date(2024, 6, 2)
+
+
+def test_load_that_stops_before_it_is_revealed_is_made_up_for(spark):
+    """A stop after the batch was written leaves the mark alone; the next run copies every row once."""
+    target = os.path.join(tempfile.mkdtemp(), "replica")
+    sync.incremental_sync(spark, source(spark, [1, 2]), target, T1)
+    later = source(spark, [1, 2, 3, 4, 5]).repartition(3)
+    sync._stage(sync.stamp_imported_at(later.where("date > '2024-06-02'"), T2), target)
+    assert sync.read_mark(spark, target) == dt.date(2024, 6, 2) and sync.read_target(spark, target).count() == 2
+    assert sync.incremental_sync(spark, later, target, T2).count() == 3
+    stored = sync.read_target(spark, target)
+    assert sorted(r["id"] for r in stored.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_files_outside_of_load_folders_are_refused(spark):
+    """Appending would hide them."""
+    target = os.path.join(tempfile.mkdtemp(), "replica")
+    sync.stamp_imported_at(source(spark, [1]), T1).write.parquet(target)
+    with pytest.raises(ValueError, match="outside of load folders"):
+        sync.incremental_sync(spark, source(spark, [2]), target, T2)
+    assert sync.read_target(spark, target).count() == 1

@@ -6,7 +6,10 @@ and appends it in a single write job.  Only a missing or empty target means
 "start from 1970-01-01"; any other failure to read the mark propagates, so
 a transient error never triggers a full reload.
 
-Targets are either a path (a Parquet folder) or a catalog table name.
+Targets are either a path or a catalog table name.  A path holds one folder
+for each load.  A load is written beside the target and becomes visible by one
+rename of its finished folder, so a stop at any point leaves the whole load or
+none of it, and the next run starts from what is there.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from wxverify.sources.observations import scan_observations_since
 from wxverify.sources.tables import is_missing_table_error
 
 EPOCH = dt.date(1970, 1, 1)
+LOAD_PARTITION = "load_id"
 
 
 def _is_path(target: str) -> bool:
@@ -35,7 +39,7 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
     """The target table, or None when it does not exist."""
     if _is_path(target):
         try:
-            return spark.read.schema(REPLICA).parquet(target)
+            return spark.read.schema(REPLICA).parquet(target).select(*REPLICA_COLUMNS)
         except AnalysisException as err:
             if is_missing_table_error(err):
                 return None
@@ -76,47 +80,53 @@ def _ensure_schema(spark: SparkSession, target: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
-def _publish(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Writes the batch beside the target, then moves its finished files in.
+def _stage(batch: DataFrame, target: str) -> str:
+    """Writes the batch to a new folder beside the target and returns its path; readers of the target don't see it."""
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    try:
+        batch.write.parquet(staging)
+    except Exception:
+        path = batch.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+        path.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        raise
+    return staging
 
-    While the batch is computed and written, the target does not change; if a
-    move fails, the files moved so far are taken out again.
-    """
+
+def _reveal(spark: SparkSession, staging: str, target: str) -> None:
+    """Makes a finished load part of the target in one step."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(target)
-    staging = jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"_{folder.getName()}-{uuid.uuid4().hex}")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    moved = []
-    try:
-        batch.write.parquet(staging.toString())
-        fs.mkdirs(folder)
-        for file in fs.listStatus(staging):
-            name = file.getPath().getName()
-            if name.startswith("part-"):
-                place = jvm.org.apache.hadoop.fs.Path(folder, name)
-                if not fs.rename(file.getPath(), place):
-                    raise OSError(f"could not move {name} into {target}")
-                moved.append(place)
-    except Exception:
-        for place in moved:
-            fs.delete(place, False)
-        raise
-    finally:
-        fs.delete(staging, True)
+    fs.mkdirs(folder)
+    load = staging.rsplit("-", 1)[1]
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(folder, f"{LOAD_PARTITION}={load}")):
+        raise OSError(f"could not move {staging} into {target}")
+
+
+def _require_load_folders(spark: SparkSession, target: str) -> None:
+    """Files directly in the target would be hidden by the first load's folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder) and any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder)):
+        raise ValueError(f"{target} holds files outside of load folders; append its rows to a new path first")
 
 
 def sink_append(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Append a batch to the target, creating its schema and table when missing; returns the target.
 
-    Columns are matched by name and existing rows are never rewritten.  A
-    failed append leaves the target as it was.
+    Columns are matched by name and existing rows are never rewritten.  An
+    append that fails or stops leaves the target as it was.
     """
     _ensure_schema(spark, target)
+    if _is_path(target):
+        _require_load_folders(spark, target)
     existing = read_target(spark, target)
     cols = existing.columns if existing is not None else batch.columns
     out = batch.select(*cols)
     if _is_path(target):
-        _publish(spark, out, target)
+        _reveal(spark, _stage(out, target), target)
         return spark.read.parquet(target).select(*cols)
     out.write.mode("append").saveAsTable(target)
     return spark.table(target)

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxverify.functions.dates import date_lit
+from wxverify.plans.sync import LOAD_PARTITION
 from wxverify.schemas import OBSERVATION_COLUMNS, OBSERVATIONS_RAW, REPLICA_COLUMNS
 from wxverify.sources.tables import is_missing_table_error, path_exists
 
 EPOCH = dt.date(1970, 1, 1)
-LOAD_PARTITION = "load_id"
 
 
 def load_id(c="imported_at"):
@@ -49,12 +49,12 @@ def read_partitioned_replica(spark: SparkSession, path: str) -> DataFrame | None
 
 def _cutoff(spark: SparkSession, target: str, checkpoint: str) -> dt.date:
     marker = f"{checkpoint.rstrip('/')}-cutoff"
-    if path_exists(spark, marker):
+    if path_exists(spark, f"{marker}/_SUCCESS"):  # written last: without it, the start was cut short before any row was copied
         return dt.date.fromisoformat(spark.read.text(marker).first()["value"].strip())
     existing = read_partitioned_replica(spark, target)
     mark = existing.agg(F.max("date")).first()[0] if existing is not None else None
     mark = mark or EPOCH
-    spark.range(1).select(F.lit(mark.isoformat()).alias("value")).coalesce(1).write.mode("errorifexists").text(marker)
+    spark.range(1).select(F.lit(mark.isoformat()).alias("value")).coalesce(1).write.mode("append").text(marker)
     return mark
 
 
