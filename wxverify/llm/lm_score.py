@@ -16,6 +16,8 @@ from wxverify.llm.shared import saved
 PAIR = np.uint64(1)
 #: Characters of the texts that are counted and scored together.
 SLICE = 8_000_000
+#: Slices whose keys together fill one range of keys.
+RANGE = 4
 SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
@@ -38,24 +40,32 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // count}").astype(np.int64) if count else np.zeros(0, np.int64)
 
 
-def corpus_counts(texts: DataFrame, slices: int) -> DataFrame:
+def split(frame: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The documents of a slice, and which of them its labels choose."""
+    docs = frame[~frame["is_label"]]
+    return docs, docs["doc_id"].isin(frame.loc[frame["is_label"], "doc_id"]).to_numpy(bool) & docs["doc_id"].notna().to_numpy(bool)
+
+
+def corpus_counts(texts: DataFrame, slices: int, parts: int) -> DataFrame:
     """How often the words and pairs of every slice occur in all texts and in the chosen ones.
 
-    A slice sends its distinct keys with its own counts, cut into ``slices`` ranges of keys.  Each range is added
+    A slice sends its distinct keys with its own counts, cut into ``parts`` ranges of keys.  Each range is added
     up over all slices, and every slice gets the sums of its own keys back, in their order.  Both the ranges and
     the slices grow in number with the corpus, not in size.  One more row per range, with slice -1, holds its
     distinct words and the words of all and of the chosen texts.
     """
     def count(frame: pd.DataFrame) -> pd.DataFrame:
+        number = frame["slice"].iloc[0]
+        frame, chosen = split(frame)
         keys, words, rows, pairs = tokens(frame["text"])
         at = np.append(words, pairs)
-        chosen = frame["chosen"].to_numpy(bool)[rows]
+        chosen = chosen[rows]
         follows = np.append(np.zeros(min(1, len(rows)), bool), rows[1:] == rows[:-1])
         wide = np.bincount(at, minlength=len(keys))
         near = np.bincount(at[np.append(chosen, chosen[follows])], minlength=len(keys))
-        cuts = np.append(np.searchsorted(keys, np.array([(k << 64) // slices for k in range(slices)], np.uint64)), len(keys))
+        cuts = np.append(np.searchsorted(keys, np.array([(k << 64) // parts for k in range(parts)], np.uint64)), len(keys))
         spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
-        return pd.DataFrame([(frame["slice"].iloc[0], k, keys[a:b].tobytes(), packed(wide[a:b]), packed(near[a:b]))
+        return pd.DataFrame([(number, k, keys[a:b].tobytes(), packed(wide[a:b]), packed(near[a:b]))
                              for k, a, b in spans], columns=["slice", "part", "keys", "wide", "near"])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
@@ -115,24 +125,28 @@ def score_domain(docs: DataFrame, labels: DataFrame, label: str = "quality") ->
     """
     spark = docs.sparkSession
     slices = max((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE + 1, spark.sparkContext.defaultParallelism)
-    chosen = labels.where(F.col(label) == 1).select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select(
-        "doc_id", "text", F.col("chosen").isNotNull().alias("chosen"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice"))
-    counts = saved(spark, corpus_counts(texts, slices), "word-pair-counts")
+    parts = -(-slices // RANGE)
+    # Labels go to the slice of their document as rows of their own, so that no text is shuffled to meet them.
+    chosen = labels.where((F.col(label) == 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_label")).distinct()
+    place = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("long"))), F.lit(slices))
+    texts = docs.select("doc_id", "text", F.lit(False).alias("is_label")).unionByName(chosen).withColumn("slice", place)
+    counts = saved(spark, corpus_counts(texts, slices, parts), "word-pair-counts")
     facts = counts.where("slice = -1").agg(*(F.sum(c) for c in ("distinct_words", "all_words", "chosen_words"))).first()
     vocabulary, total, aim = (x or 0 for x in facts)
     size = float(max(1, aim))
 
     def score(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        part, chosen = split(part)
         keys, words, rows, pairs = tokens(part["text"])
         found = found.sort_values("part")
-        ends = np.searchsorted(keys, np.array([((k + 1) << 64) // slices - 1 for k in found["part"].tolist()], np.uint64), "right")
+        ends = np.searchsorted(keys, np.array([((k + 1) << 64) // parts - 1 for k in found["part"].tolist()], np.uint64), "right")
         spans = np.diff(ends, prepend=0).tolist()
         wide, near = (np.concatenate([np.zeros(0, np.int64), *map(unpacked, found[name], spans)]) for name in ("wide", "near"))
         count = np.bincount(rows, minlength=len(part))
         follows = np.append(np.zeros(min(1, len(rows)), bool), rows[1:] == rows[:-1])
         own_words, own_pairs = own_counts(words, rows, len(keys)), own_counts(pairs, rows[follows], len(keys))
-        member = part["chosen"].to_numpy(bool)[rows]
+        member = chosen[rows]
         target, background = (np.bincount(rows, weights=x, minlength=len(part)) / np.maximum(1, count) for x in (
             losses(near[words] - own_words * member, near[pairs] - own_pairs * member[follows], follows, 1.0, size, vocabulary),
             losses(wide[words] - own_words, wide[pairs] - own_pairs, follows, size / max(1, total), size, vocabulary)))
