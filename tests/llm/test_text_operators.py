@@ -237,6 +237,30 @@ def test_target_model_counts_every_document_with_the_label(spark):
     assert found.where("abs(score) > 1e-6").count() == 0  # the target is the whole corpus
 
 
+def test_nearest_examples_of_many_equal_brute_force(spark):
+    """More examples than are searched in one step, and more words than the table of common ones holds."""
+    draw = random.Random(8)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in ("a", "ei", "o", "u") for c in WORDS[:12]]
+    texts = [" ".join(words[min(int(draw.expovariate(0.01)), len(words) - 1)] for _ in range(draw.randrange(3, 40))) for _ in range(960)]
+    texts[7], texts[8] = "some common phrase kalo", "some common phrase " + texts[8]
+    learned = 900
+    frame = spark.createDataFrame([(k, t, k % 2) for k, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r["evidence"] for r in score_toxicity(frame, frame, F.col("doc_id") < learned).collect()}
+    counts = [Counter(t.split()) for t in texts]
+    seen = Counter(w for c in counts[:learned] for w in c)
+    assert len(seen) > 400
+
+    def vector(own: Counter) -> dict:
+        weights = {w: (1 + math.log(n)) * math.log((learned + 1) / max(1, seen[w])) for w, n in own.items()}
+        norm = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / norm for w, x in weights.items()}
+
+    vectors = [vector(c) for c in counts]
+    for k in range(len(texts)):
+        cosines = sorted(((-round(sum(x * vectors[j].get(w, 0) for w, x in vectors[k].items()), 9), j) for j in range(learned)))[:3]
+        assert [(e["doc_id"], pytest.approx(e["similarity"])) for e in found[k]] == [(j, -c) for c, j in cosines if c < 0], k
+
+
 def test_domain_losses_equal_those_of_plain_counts(spark):
     texts = [prose(k, 40) for k in range(30)] + ["", None, "lone"] + [prose(3, 40)]
     good = [k % 3 == 0 for k in range(len(texts))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,13 +11,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxverify.llm.hashing import LETTERS, runs, word_hashes
+from wxverify.llm.hashing import LETTERS, word_hashes
 from wxverify.llm.shared import labelled_sample, saved, text_slices, with_scores
 
 #: Examples per block of the index.
 BLOCK = 16
 #: Terms whose weights are kept as a table, and blocks that are searched between two looks at the k-th best.
 COMMON, STEP = 128, 32
+#: Bytes of the packed index in one row.
+PIECE = 4_000_000
 SCORED = "score: double; evidence: array<struct<doc_id: long, label: int, similarity: double>>"
 
 
@@ -119,42 +123,82 @@ class ExampleIndex:
         return list(zip(every[best].tolist(), place[best].tolist()))
 
 
-class ToxicityModel:
-    """Votes of the nearest examples, weighted by similarity and calibrated by a small logistic regression.
+class ExampleVotes:
+    """Votes of the nearest examples, weighted by similarity, and a text's telling words: the inputs of the calibration."""
 
-    The regression also weighs how many different telling words a text has and their share of all its
-    words; it is fitted on the examples themselves, each without its own vote.
-    """
-
-    def __init__(self, telling: np.ndarray, ids: np.ndarray, labels: np.ndarray, texts: pd.Series,
-                 class_weight: np.ndarray, neighbours: int):
+    def __init__(self, telling: np.ndarray, examples: pd.DataFrame, neighbours: int):
         self.telling, self.neighbours = np.sort(telling), neighbours
-        rows, words, times = word_counts(texts)
-        self.vocabulary = Vocabulary(words, len(ids))
-        vectors = self.vocabulary.vectors(rows, words, times, len(ids))
+        rows, words, times = counted(examples)
+        self.vocabulary = Vocabulary(words, len(examples))
+        vectors = self.vocabulary.vectors(rows, words, times, len(examples))
         told = np.flatnonzero([len(t) > 0 for t, _ in vectors])
-        self.index = ExampleIndex(ids[told], labels[told], [vectors[k] for k in told], len(self.vocabulary.words))
-        near = [self.index.nearest(*v, neighbours, but) for v, but in zip(vectors, ids.tolist())]
-        x, w = self._inputs(near, rows, words, times), class_weight[labels]
-        self.fit = np.zeros(x.shape[1])
-        for _ in range(25 if len(labels) else 0):
-            p = 1 / (1 + np.exp(-np.clip(x @ self.fit, -30, 30)))
-            slope = (x * (w * (labels - p))[:, None]).sum(axis=0) - 0.1 * self.fit
-            bend = (x * (w * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(self.fit))
-            self.fit += np.linalg.solve(bend, slope)
-
-    def _inputs(self, near: list[list[tuple[float, int]]], rows: np.ndarray, words: np.ndarray, times: np.ndarray) -> np.ndarray:
+        ids, labels = (examples[c].to_numpy(np.int64)[told] for c in ("doc_id", "label"))
+        self.index = ExampleIndex(ids, labels, [vectors[k] for k in told], len(self.vocabulary.words))
+
+    def inputs(self, rows: np.ndarray, words: np.ndarray, times: np.ndarray, count: int,
+               but: list[int] | None = None) -> tuple[np.ndarray, list[list[tuple[float, int]]]]:
+        """Four numbers for each of ``count`` texts, and its nearest examples, without the one that ``but`` names."""
+        vectors = self.vocabulary.vectors(rows, words, times, count)
+        near = [self.index.nearest(*v, self.neighbours, x) for v, x in zip(vectors, but or [None] * count)]
         signs = 2 * self.index.labels - 1
         votes = np.array([sum(c * c * signs[p] for c, p in own) / sum(c for c, _ in own) if own else 0 for own in near], np.float64)
         tells = places(words, self.telling) >= 0
-        kinds = np.log1p(np.bincount(rows[tells], minlength=len(near)))
-        hits, total = (np.bincount(rows, weights=x, minlength=len(near)) for x in (times * tells, times))
-        return np.column_stack([np.ones(len(near)), votes, kinds, np.sqrt(hits / np.maximum(total, 1))])
+        kinds = np.log1p(np.bincount(rows[tells], minlength=count))
+        hits, total = (np.bincount(rows, weights=x, minlength=count) for x in (times * tells, times))
+        return np.column_stack([np.ones(count), votes, kinds, np.sqrt(hits / np.maximum(total, 1))]), near
+
+
+def counted(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_counts``, from columns that hold each text's words and how often they occur."""
+    sizes = [len(w) for w in examples["words"]]
+    words, times = (np.concatenate([np.zeros(0, np.int64), *examples[c]]).astype(np.int64) for c in ("words", "times"))
+    return np.repeat(np.arange(len(sizes)), sizes), words.view(np.uint64), times
+
+
+def calibration(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights of a small logistic regression."""
+    fit = np.zeros(x.shape[1])
+    for _ in range(25 if len(labels) else 0):
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        slope = (x * (weights * (labels - p))[:, None]).sum(axis=0) - 0.1 * fit
+        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(fit))
+        fit += np.linalg.solve(bend, slope)
+    return fit
+
+
+_votes: dict[str, ExampleVotes] = {}
 
-    def score(self, texts: pd.Series) -> tuple[np.ndarray, list[list[tuple[float, int]]]]:
-        rows, words, times = word_counts(texts)
-        near = [self.index.nearest(*v, self.neighbours) for v in self.vocabulary.vectors(rows, words, times, len(texts))]
-        return 1 / (1 + np.exp(-np.clip(self._inputs(near, rows, words, times) @ self.fit, -30, 30))), near
+
+class SharedVotes:
+    """Ships the packed index, which a task has built, to the workers; each worker unpacks it once.
+
+    The driver only passes the bytes on.  Their number is bounded by the examples.
+    """
+
+    def __init__(self, examples: DataFrame, telling: np.ndarray, neighbours: int):
+        def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            frames = list(batches)
+            if frames:
+                known = pd.concat(frames).sort_values("doc_id", ignore_index=True)
+                packed = pickle.dumps(ExampleVotes(telling, known, neighbours))
+                for at in range(0, len(packed), PIECE):
+                    yield pd.DataFrame({"at": [at], "size": [len(packed)], "data": [packed[at:at + PIECE]]})
+
+        pieces = saved(examples.sparkSession, examples.repartition(1).mapInPandas(build, "at long, size long, data binary"),
+                       "toxicity-index").collect()
+        packed = b"".join(bytes(p["data"]) for p in sorted(pieces, key=lambda p: p["at"]))
+        if not pieces and examples.isEmpty():
+            none = pd.DataFrame({"doc_id": [], "label": [], "words": [], "times": []})
+            packed = pickle.dumps(ExampleVotes(telling, none, neighbours))
+        elif not pieces or len(packed) != pieces[0]["size"]:
+            raise RuntimeError("the index of examples is incomplete")
+        self.key, self.packed = uuid.uuid4().hex, examples.sparkSession.sparkContext.broadcast(packed)
+
+    def get(self) -> ExampleVotes:
+        if self.key not in _votes:
+            _votes.clear()
+            _votes[self.key] = pickle.loads(self.packed.value)
+        return _votes[self.key]
 
 
 def telling_terms(examples: DataFrame, lift: float, least: float, most: int) -> np.ndarray:
@@ -175,40 +219,48 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str
                    lift: float = 20.0, least: float = 3.0, terms: int = 4096, neighbours: int = 15) -> DataFrame:
     """``docs`` with ``score`` (the probability of label 1) and the nearest examples of every whole text.
 
-    Examples are about ``docs_per_class`` labelled documents of each class, among those for which
-    ``learn`` holds; of near copies with one label a single one counts.  Every word of a text counts for
-    its neighbours.  Texts without a word (null and empty ones too) have none and get the rate of such texts.  Without examples every
-    score is 0.5.  Repeated rows score alike.
+    Examples are about ``docs_per_class`` labelled documents of each class, among those for which ``learn`` holds; of
+    exact copies with one label a single one counts.  Every word of a text counts for its neighbours.  The score is a
+    calibrated vote of the nearest examples.  The calibration also weighs a text's telling words: at most ``terms``
+    words with ``lift`` times the odds in toxic examples that occur in 0.5% of them or more.  Texts without a word (null
+    and empty ones too) have no neighbours and get the rate of such texts.  Without examples every score is 0.5.
+    Repeated rows score alike.
     """
     spark = docs.sparkSession
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in text_slices(batch):
-                words, rows = word_hashes(part["text"], LETTERS)
-                triples, triple_rows = runs(words, rows, 3)
-                copy = np.full(len(part), np.iinfo(np.uint64).max)
-                np.minimum.at(copy, triple_rows, triples)
+                rows, words, times = word_counts(part["text"])
                 cuts = np.searchsorted(rows, np.arange(len(part) + 1))
-                yield part.assign(copy=copy.view(np.int64), words=[
-                    np.unique(words[a:b]).view(np.int64) for a, b in zip(cuts[:-1], cuts[1:])])
-
-    sample = labelled_sample(docs, labels, label, learn, docs_per_class).mapInPandas(
-        prepare, "doc_id long, text string, label int, copy long, words array<long>")
-    first = F.min_by(F.struct("doc_id", "text", "words"), F.struct("doc_id", "text")).alias("own")
-    examples = saved(spark, sample.groupBy("label", "copy").agg(first).select("label", "own.*"), "toxicity-examples")
-    telling = telling_terms(examples, lift, least, terms)
-    known = examples.select("doc_id", "label", "text").toPandas().sort_values("doc_id", ignore_index=True)
+                spans = list(zip(cuts[:-1], cuts[1:]))
+                yield part[["doc_id", "label"]].assign(words=[words[a:b].view(np.int64) for a, b in spans],
+                                                       times=[times[a:b] for a, b in spans])
+
+    sample = labelled_sample(docs, labels, label, learn, docs_per_class)
+    single = sample.groupBy("label", F.md5(F.coalesce("text", F.lit(""))).alias("copy")).agg(
+        F.min_by(F.struct("doc_id", "text"), "doc_id").alias("own")).select("own.*", "label")
+    examples = saved(spark, single.mapInPandas(prepare, "doc_id long, label int, words array<long>, times array<long>"), "toxicity-examples")
+    votes = SharedVotes(examples, telling_terms(examples, lift, least, terms), neighbours)
+
+    def own_inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, _ = votes.get().inputs(*counted(batch), len(batch), batch["doc_id"].tolist())
+            yield pd.DataFrame(x, columns=list("abcd")).assign(doc_id=batch["doc_id"].array, label=batch["label"].array)
+
+    spread = examples.repartition(spark.sparkContext.defaultParallelism)
+    known = spread.mapInPandas(own_inputs, "a double, b double, c double, d double, doc_id long, label int").toPandas()
+    known = known.sort_values("doc_id", ignore_index=True)
     real = {r[label]: r["count"] for r in labels.where(learn).groupBy(label).count().collect()}
     weight = np.array([real.get(k, 0) / max(1, (known["label"] == k).sum()) for k in (0, 1)])
-    model = spark.sparkContext.broadcast(ToxicityModel(
-        telling, known["doc_id"].to_numpy(np.int64), known["label"].to_numpy(np.int64), known["text"],
-        weight / max(1e-9, weight.max()), neighbours))
+    marks = known["label"].to_numpy(np.int64)
+    fit = calibration(known[list("abcd")].to_numpy(np.float64), marks, (weight / max(1e-9, weight.max()))[marks])
 
     def score(texts: pd.Series) -> pd.DataFrame:
-        ids, marks = model.value.index.ids, model.value.index.labels
-        scores, near = model.value.score(texts)
-        return pd.DataFrame({"score": scores, "evidence": [
-            [(int(ids[p]), int(marks[p]), float(c)) for c, p in own[:3]] for own in near]})
+        model = votes.get()
+        x, near = model.inputs(*word_counts(texts), len(texts))
+        ids, labels_of = model.index.ids, model.index.labels
+        return pd.DataFrame({"score": 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30))), "evidence": [
+            [(int(ids[p]), int(labels_of[p]), float(c)) for c, p in own[:3]] for own in near]})
 
     return with_scores(docs, score, SCORED)
