@@ -36,7 +36,8 @@ def prose(seed: int, words: int) -> str:
 
 def rows(first: int = 100) -> list[tuple]:
     """Made-up documents with every odd case: null, empty, blank and long texts, repeated rows, a null key."""
-    odd = [None, "", " \n\t ", "!!! ???", "één woord", "it's a_b  c d\x1c e!\x1cf", "x" * 5000, prose(1, 30_000)]
+    odd = [None, "", " \n\t ", "!!! ???", "één woord", "it's a_b  c d\x1c e!\x1cf", "x" * 5000, prose(1, 30_000),
+           "end<|endoftext|>next  <|endoftext|> \n<|endoftext|>"]
     out = [(k, text, "aa", "own") for k, text in enumerate(odd)]
     return out + [out[4], (None, prose(2, 40), None, None)] + [(first + k, prose(k, 60), "aa", "own") for k in range(30)]
 
@@ -56,7 +57,6 @@ def ids():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -67,7 +67,9 @@ def checksum(ids: list[int]) -> int:
 def test_encoder_equals_tokenizer(encoder, ids):
     draw = random.Random(3)
     texts = ["".join(draw.choice(" \n\t\x1c a'_sé9.,!٣½́漢<") for _ in range(60)) for _ in range(400)]
+    texts += ["".join(draw.choice(["<|endoftext|>", "a", " ", "'s", "_", "<|", "|>", "\n"]) for _ in range(12)) for _ in range(400)]
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.get().encode(texts)] == [ids(t) for t in texts]
+    assert len(ids("end<|endoftext|>next")) == 3
 
 
 def test_packing_covers_every_document(docs, encoder, ids):
@@ -185,6 +187,49 @@ def test_edited_passages_at_the_borders_of_texts(spark):
     assert found == {0: [], 1: [cut], 2: [], 3: [passage[1:]], 4: [passage[:-2]], 5: []}
 
 
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between a passage and the part of a text that is most like it."""
+    above = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        row = [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other)))
+        above = row
+    return min(above)
+
+
+def test_passages_of_any_length_are_found_within_their_edits(spark):
+    draw = random.Random(11)
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvw") for _ in range(n))
+    bench, texts = [], []
+    for size in range(13, 121):
+        passage = letters(size)
+        budget = int(size * 0.08)
+        for extra in (0, 1):
+            edited, count = list(passage), budget + extra
+            for k in range(count):  # spread evenly, so that the longest part without an edit is shortest
+                at = (k + 1) * size // (count + 1)
+                edited[at] = draw.choice(["", "x", "x", passage[at] + "y"])
+            texts.append((len(texts), f"{letters(40)} {''.join(edited)} {letters(40)}", size))
+        bench.append((size, passage))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, found int")
+    found = {r["doc_id"]: {x["item_id"]: x["edits"] for x in r["leaks"]}
+             for r in find_leaks(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()}
+    for key, text, size in texts:
+        fewest = fewest_edits(dict(bench)[size], text)
+        assert found[key] == ({size: fewest} if fewest <= int(size * 0.08) else {}), (size, text)
+
+
+def test_blocks_of_a_long_benchmark_add_up(spark):
+    passages = [(k, prose(100 + k, 12)) for k in range(12)]
+    texts = [(k, f"{prose(k, 20)} {p} {passages[k - 1][1]}", "kept") for k, p in passages]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, before string")
+    bench = spark.createDataFrame(passages, "item_id long, text string")
+    whole, blocks = (sorted((r["doc_id"], r["before"], sorted(map(tuple, r["leaks"]))) for r in find_leaks(docs, bench, **more).collect())
+                     for more in ({}, {"chars_per_block": 200}))
+    assert whole == blocks and all(len(x[2]) >= 2 for x in whole)
+
+
 def test_short_passages_are_found_word_for_word(spark):
     texts = ["Één zin: it's Paris, France!", "parisian france", None, "paris", "x paris\nfrance paris france", "in paris"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)

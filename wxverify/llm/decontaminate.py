@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxverify.llm.hashing import LETTERS, LOWER, MULTIPLIER, mix
-from wxverify.llm.shared import with_scores
+from wxverify.llm.shared import saved, unused_name, with_scores
 
 LEAKS = "leaks: array<struct<item_id: long, begin: int, end: int, edits: int>>"
 #: Text that is hashed at once.
@@ -92,12 +93,11 @@ class PassageIndex:
     texts: list[np.ndarray]
     q: int
     rate: float
-    short: ShortPassages
     edits: np.ndarray = field(init=False)
 
     def __post_init__(self):
         size = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.maximum(0, np.minimum((size * self.rate).astype(np.int64), size // self.q - 1))
+        self.edits = (size * self.rate).astype(np.int64)
         self.least = size + 1 - self.q * (self.edits + 1)
         grams = [gram_hashes(t, self.q) for t in self.texts]
         flat = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -162,23 +162,44 @@ class PassageIndex:
         value = cells[np.arange(len(first)), best]
         return begin + value % unit, begin + len(wanted) + best, value // unit
 
+    def found(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item, begin, end and edits of every region that holds a whole passage within its edits."""
+        passages, diagonals = self.regions(text)
+        for passage in np.unique(passages).tolist():
+            first = diagonals[passages == passage]
+            for low in range(0, len(first), 1000):
+                aligned = set(zip(*(x.tolist() for x in self.align(text, passage, first[low:low + 1000]))))
+                yield from ((self.ids[passage], *x) for x in sorted(aligned) if x[2] <= self.edits[passage])
+
+
+class Benchmark:
+    """All passages, grouped by the length of the q-grams that find them.
+
+    A passage of m characters with e edits still shares a q-gram where q (e + 1) <= m, so short passages get
+    shorter q-grams.  Those too short for any edit are found word for word.
+    """
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], q: int, rate: float):
+        groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, text in items:
+            edits = int(len(text) * rate)
+            length = 0 if not edits and len(text) < 2 * q else min(q, len(text) // (edits + 1))
+            groups.setdefault(length, []).append((item, text))
+        self.short = ShortPassages(groups.pop(0, []))
+        self.long = [PassageIndex([k for k, _ in own], [t for _, t in own], length, rate) for length, own in groups.items()]
+
     def leaks(self, texts: pd.Series) -> list[list[tuple[int, int, int, int]]]:
-        """Passage, begin, end and edits of every region of every text that holds a whole passage."""
+        """Item, begin, end and edits of every region of every text that holds a whole passage."""
         parts = [(t or "").replace("\0", " ").encode() for t in texts]
         text, at = plain(b"\0".join(parts) + b"\0")
         starts = np.cumsum([0] + [len(p) + 1 for p in parts])
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in parts]
-        passages, diagonals = self.regions(text)
-        for passage in np.unique(passages).tolist():
-            first = diagonals[passages == passage]
-            for low in range(0, len(first), 1000):
-                found = set(zip(*(x.tolist() for x in self.align(text, passage, first[low:low + 1000]))))
-                for begin, end, edits in sorted(found):
-                    if edits <= self.edits[passage]:
-                        a, b = int(at[max(0, begin)]), int(at[min(end, len(at)) - 1]) + 1
-                        row = int(np.searchsorted(starts, a, "right")) - 1
-                        chars = lambda stop: len(parts[row][:stop - starts[row]].decode(errors="ignore"))
-                        out[row].append((self.ids[passage], chars(a), chars(b), edits))
+        for index in self.long:
+            for item, begin, end, edits in index.found(text):
+                a, b = int(at[max(0, begin)]), int(at[min(end, len(at)) - 1]) + 1
+                row = int(np.searchsorted(starts, a, "right")) - 1
+                chars = lambda stop: len(parts[row][:stop - starts[row]].decode(errors="ignore"))
+                out[row].append((item, chars(a), chars(b), edits))
         out = [_distinct(own) for own in out]
         if short := self.short.by_length and self.short.hits(text):
             item, begin, end = np.array(short, np.int64).T
@@ -206,23 +227,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 10, rate: float =
     """``docs`` with ``leaks``: the regions of each whole text that hold a benchmark passage.
 
     Case, punctuation and spacing do not count; besides, a passage may have edits in up to ``rate`` of
-    its characters.  Passages with fewer than 2 q letters are found only without edits, between word borders.
+    its characters.  Passages too short for one edit are found between word borders.
     Null passages and those without a letter are ignored.
-    The benchmark is broadcast in blocks of about ``chars_per_block`` characters, however long it is.
+    The benchmark is broadcast in blocks of about ``chars_per_block`` characters, however long it is; the result of
+    each block is saved before the next, so that a worker holds one block at a time.
     Null and empty texts have no leaks.  Repeated rows and passages are all reported.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // chars_per_block + 1
-    out = docs
+    out, before = docs, unused_name(docs, "before")
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         items = [(r["item_id"], plain(r["text"].replace("\0", " ").strip().encode())[0]) for r in rows if r["text"]]
-        long = [(k, t) for k, t in items if len(t) >= 2 * q]
-        short = [(k, t[:-1] if t[-1] == 32 else t) for k, t in items if 0 < len(t) < 2 * q]
-        index = docs.sparkSession.sparkContext.broadcast(
-            PassageIndex([k for k, _ in long], [t for _, t in long], q, rate, ShortPassages(short)))
+        items = [(k, t[:-1] if t[-1] == 32 else t) for k, t in items if len(t)]
+        index = docs.sparkSession.sparkContext.broadcast(Benchmark(items, q, rate))
         found = with_scores(out, lambda texts, own=index: pd.DataFrame({"leaks": own.value.leaks(texts)}), LEAKS)
-        out = found if not block else found.withColumn("leaks", F.concat("_before", "leaks")).drop("_before")
+        out = found if not block else found.withColumn("leaks", F.concat(before, "leaks")).drop(before)
         if block + 1 < blocks:
-            out = out.withColumnRenamed("leaks", "_before")
+            out = saved(docs.sparkSession, out.withColumnRenamed("leaks", before), "benchmark-block")
     return out

@@ -3,7 +3,8 @@
 Natural text repeats its words, so each worker keeps the ids of the words it has met and asks
 the tokenizer only for new ones.  The texts are cut where byte-level BPE never joins characters:
 before white space that follows another character, and after a run of letters and digits that
-no letter, digit, underscore or apostrophe follows.
+no letter, digit, underscore or apostrophe follows.  Neither cut falls inside a special token such as
+``<|endoftext|>``, so one that stands in a text gets its own id, as from the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts as little-endian unsigned 32-bit ids, and adds no special tokens of its own.
 
     At most ``keep`` words are remembered; beyond that the memory starts anew.
     """
@@ -32,7 +33,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.keep = keep
         self.known: dict[str, bytes] = {}
 

@@ -51,6 +51,14 @@ def text_slices(frame: pd.DataFrame, text: str = "text", most: int = 2_000_000)
         yield part
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_scores(docs: DataFrame, score: Callable[[pd.Series], pd.DataFrame], kind: str) -> DataFrame:
     """``docs`` with the columns that ``score`` makes of its whole texts; a column of the same name is replaced.
 
@@ -64,8 +72,8 @@ def with_scores(docs: DataFrame, score: Callable[[pd.Series], pd.DataFrame], kin
     new = [c.split(":")[0].strip().lower() for c in kind.split(";")]
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
     once = F.pandas_udf(run, f"struct<{kind.replace(';', ',')}>").asNondeterministic()  # else a filter computes it again
-    found = once("text").alias("_found")
-    return docs.select(*kept, found).select(*kept, "_found.*")
+    found = unused_name(docs, "found")
+    return docs.select(*kept, once("text").alias(found)).select(*kept, f"{found}.*")
 
 
 TABLE_ROWS = "at long, lot int, width int, data binary"
