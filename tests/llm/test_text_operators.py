@@ -148,6 +148,14 @@ def test_join_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == [(k, len(sets[k]), root[k]) for k in range(len(texts))]
 
 
+def test_rows_without_an_own_id_link(spark):
+    first, other = prose(1, 60), prose(2, 60)
+    rows = [(1, first), (None, f"{first} new"), (None, f"{first} new"), (7, other), (7, f"{first} more words"), (8, f"{other} end"), (None, prose(3, 60))]
+    found = similar_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(((r["doc_id"] or 0, r["component_id"] or 0) for r in found.collect()))
+    assert got == [(0, 0), (0, 1), (0, 1), (1, 1), (7, 1), (7, 7), (8, 7)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert connected_components(links).select("root").distinct().collect() == [(0,)]

@@ -87,11 +87,16 @@ def _nodes(rows: np.ndarray, shingles: np.ndarray, count: int) -> tuple[np.ndarr
     return size, mix(total + size.astype(np.uint64)).view(np.int64)
 
 
+def row_key() -> Column:
+    """Tells rows apart that lack a doc_id or share one, and spreads copies of a text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def document_sets(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """doc_id, n_shingles, node (the set's fingerprint, null for an empty set) and small sets themselves; and
+    """doc_id, row_key, n_shingles, node (the set's fingerprint, null for an empty set) and small sets themselves; and
     how often shingles of each entry of the COMMON table occur."""
     spark = docs.sparkSession
-    no_table, no_document = dict.fromkeys(["at", "lot", "width", "data"]), dict.fromkeys(["doc_id", "node", "shingles"])
+    no_table, no_document = dict.fromkeys(["at", "lot", "width", "data"]), dict.fromkeys(["doc_id", "row_key", "node", "shingles"])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common = np.zeros(COMMON, np.int64)
@@ -101,15 +106,16 @@ def document_sets(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
                 common += np.bincount(shingles % COMMON, minlength=COMMON)
                 size, node = _nodes(rows, shingles, len(part))
                 cuts = np.searchsorted(rows, np.arange(len(part) + 1))
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": size, "node": pd.array(node, "Int64"),
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "row_key": part["row_key"].array, "n_shingles": size,
+                                    "node": pd.array(node, "Int64"),
                                     "shingles": [shingles[a:b] if 0 < b - a <= MOST_SMALL else None
                                                  for a, b in zip(cuts[:-1], cuts[1:])]}
                                    ).assign(node=lambda f: f["node"].where(f["n_shingles"] > 0), **no_table)
         for table in table_rows(common):
             yield table.assign(n_shingles=-1, **no_document)
 
-    kind = f"doc_id long, n_shingles long, node long, shingles array<long>, {TABLE_ROWS}"
-    found = saved(spark, docs.select("doc_id", "text").mapInPandas(measure, kind), "document-sets")
+    kind = f"doc_id long, row_key long, n_shingles long, node long, shingles array<long>, {TABLE_ROWS}"
+    found = saved(spark, docs.select("doc_id", row_key(), "text").mapInPandas(measure, kind), "document-sets")
     tables = found.where("n_shingles = -1").select(*(c.split()[0] for c in TABLE_ROWS.split(", ")))
     return found.where("n_shingles >= 0").drop("at", "lot", "width", "data"), summed_rows(tables, COMMON)
 
@@ -227,8 +233,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     lists = saved(spark, listed_sets(docs, counts, words, limit, percent), "inverted-lists")
 
     listed = lists.select("node").union(lists.select("lead")).distinct()
-    chosen = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(listed, "node")
-    texts = saved(spark, docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["node"])
+    chosen = sets.groupBy("node").agg(F.min("row_key").alias("row_key")).join(listed, "node")
+    texts = saved(spark, docs.select(row_key(), "text").join(chosen, "row_key").dropDuplicates(["node"])
                   .select("node", "text"), "listed-texts")
 
     near = may_link(F.col("n"), F.col("place"), F.col("lead_n"), F.col("lead_place"), percent)
