@@ -4,14 +4,18 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wxverify import jobs
-from wxverify.operators.neighbours import neighbour_sites, neighbour_temperature_check
+from wxverify.operators.neighbours import fill_missing_temperatures, neighbour_sites, neighbour_temperature_check, station_breakpoints
 from wxverify.operators.observations import past_climatology, raw_climatology
 from wxverify.plans import archive
+from wxverify.plans.learned import learned_temperature_forecast
+from wxverify.plans.neighbourhood import precipitation_neighbourhood_skill
 from wxverify.plans.sync import observation_latency
+from wxverify.plans.verification import sample_at_sites
 from wxverify.schemas import ARRIVALS, OBSERVATIONS_RAW, REPLICA
 
 D = dt.date
@@ -149,3 +153,105 @@ def test_latency_by_the_load_that_covers_a_date(spark):
     arrivals = spark.createDataFrame([(1, at(1, 20)), (2, at(3, 6)), (2, at(3, 3)), (4, at(6, 12)), (99, at(9, 9))], ARRIVALS)
     got = {r["load_date"].day: tuple(r)[2:] for r in observation_latency(source, replica, arrivals).collect()}
     assert got == {3: (3, 1, 1, 3.0, 3.0), 4: (0, 0, 0, None, None), 5: (1, 1, 0, 36.0, 36.0)}
+
+
+def test_break_is_found_where_a_station_moved(spark):
+    stations = spark.createDataFrame([("1", 40.0, 5.0), ("2", 40.1, 5.0), ("3", 60.0, 5.0)], "station string, latitude double, longitude double")
+    months = [D(2023, m, 1) for m in range(1, 11)]
+    shifted = [(m, 10.0 + (2.0 if k >= 6 else 0.0) + 0.1 * (k % 2)) for k, m in enumerate(months)]
+    daily = spark.createDataFrame([("1".zfill(11), m, t) for m, t in shifted] + [(s.zfill(11), m, 10.0) for s in "23" for m in months],
+                                  "station string, date date, temperature_maximum double")
+    got = {r["station"]: r for r in station_breakpoints(stations, daily).collect()}
+    assert set(got) == {"1", "2"}
+    assert got["1"]["break_month"] == got["2"]["break_month"] == D(2023, 7, 1) and got["1"]["n_months"] == 10
+    assert got["1"]["shift"] == pytest.approx(2.0) == -got["2"]["shift"]
+    x = np.array([t for _, t in shifted]) - 10
+    z = (x - x.mean()) / x.std()
+    assert got["1"]["statistic"] == pytest.approx(max(k * z[:k].mean() ** 2 + (10 - k) * z[k:].mean() ** 2 for k in range(1, 10)))
+
+
+def test_gaps_are_filled_from_neighbours_less_their_usual_distance(spark):
+    stations = spark.createDataFrame([("1", 40.0, 5.0), ("2", 40.1, 5.0), ("3", 40.0, 5.1), ("4", 40.0, 5.2)],
+                                     "station string, latitude double, longitude double")
+    values = {("1", 1): 10.0, ("1", 2): 12.0, ("1", 6): 11.0, ("2", 1): 13.0, ("2", 2): 17.0, ("2", 3): 20.0, ("2", 4): 21.0,
+              ("3", 2): 11.0, ("3", 3): 9.0, ("4", 3): 99.0, ("4", 4): 99.0}
+    daily = spark.createDataFrame([(s.zfill(11), D(2024, 1, d), t) for (s, d), t in values.items()], "station string, date date, temperature_maximum double")
+    got = [tuple(r)[1:] for r in fill_missing_temperatures(stations, daily).where("station = '1'").orderBy("date").collect()]
+    # Station 2 reads 4 degrees warmer and station 3 one colder; station 4 never reported with station 1.
+    assert got == [(D(2024, 1, 1), 10.0, False, 0), (D(2024, 1, 2), 12.0, False, 0), (D(2024, 1, 3), 13.0, True, 2),
+                   (D(2024, 1, 4), 17.0, True, 1), (D(2024, 1, 5), None, True, 0), (D(2024, 1, 6), 11.0, False, 0)]
+
+
+def test_heat_waves_need_unbroken_days_and_whole_runs(spark):
+    station = "1".zfill(11)
+    hot = {10: 35.0, 11: 36.0, 12: 38.0, 13: 35.5, 15: 40.0, 16: 40.0, 18: 37.0, 19: 37.0, 20: 37.0}
+    daily = spark.createDataFrame([(station, D(2024, 6, d), hot.get(d, 30.0)) for d in range(8, 22) if d != 17],
+                                  "station string, date date, temperature_maximum double")
+    told = {(7, 10): 35.0, (7, 11): 36.0, (7, 12): 37.0, (9, 10): 34.9, (9, 11): 40.0, (9, 12): 40.0, (10, 10): 36.0, (10, 11): 36.0,
+            (10, 12): 36.0, (11, 11): 40.0, (11, 12): 40.0, (11, 13): 40.0, (8, 10): 40.0, (8, 11): None, (8, 12): 40.0,
+            (18, 18): 30.0, (18, 19): 30.0, (18, 20): 30.0}
+    samples = spark.createDataFrame([("GFS", "1", station, dt.datetime(2024, 6, r), D(2024, 6, d), d - r, t, None) for (r, d), t in told.items()], SAMPLES)
+    got = sorted(map(tuple, archive.heat_wave_warnings(samples, daily).collect()), key=lambda r: r[1])
+    assert got == [("1", D(2024, 6, 10), D(2024, 6, 13), "GFS", 38.0, 3, 2, 3), ("1", D(2024, 6, 18), D(2024, 6, 20), "GFS", 37.0, 1, 0, None)]
+
+
+def test_interval_of_a_difference(spark):
+    draw = random.Random(8)
+    rows = []
+    for day in range(40):
+        shared = draw.gauss(0.5, 1)
+        for site in range(1 + day % 3):
+            key = (str(site), dt.datetime(2024, 1, 1) + dt.timedelta(days=day), D(2024, 1, 1) + dt.timedelta(days=day), 0, 10.0)
+            rows += [("GFS", *key, 15.0 + shared), ("ECMWF", *key, 5.0)]
+    rows += [(m, "1", dt.datetime(2024, 1, 1), D(2024, 1, 2), 1, 10.0, t) for m, t in (("GFS", 11.0), ("ECMWF", 13.0))]
+    pairs = spark.createDataFrame(rows, "model string, site string, run_datetime timestamp_ntz, forecast_date date, forecast_day int, "
+                                        "temperature_maximum double, model_temperature_maximum double")
+    (zero, one), (back, _) = (sorted(map(tuple, archive.model_difference_significance(pairs, m).collect()))
+                              for m in (("GFS", "ECMWF"), ("ECMWF", "GFS")))
+    assert one == (1, 1, 1, -2.0, -2.0, -2.0)
+    assert back[3:] == pytest.approx((-zero[3], -zero[5], -zero[4])) and zero[1:3] == (79, 40)
+    by_day = {}
+    for r in rows[:-2:2]:
+        by_day.setdefault(r[3], []).append(r[6] - 15.0)
+    means = sorted(sum(map(sum, drawn)) / sum(map(len, drawn)) for drawn in (draw.choices(list(by_day.values()), k=40) for _ in range(20_000)))
+    assert zero[4] == pytest.approx(means[500], abs=0.05 * (zero[5] - zero[4])) and zero[5] == pytest.approx(means[-500], abs=0.05 * (zero[5] - zero[4]))
+
+
+def test_neighbourhoods_equal_plain_counts(spark):
+    draw = random.Random(9)
+    nodes = [(y, x, draw.choice([0.0, 4.0, 12.0]), draw.choice([0.0, 6.0, 12.0])) for y in range(3, 12) for x in range(7, 20) if draw.random() < 0.8]
+    grid = spark.createDataFrame([("GFS", 1, *n) for n in nodes] + [("GFS", 1, 4, 90, None, 50.0)],
+                                 "model string, horizon int, iy int, ix int, precipitation double, model_precipitation double")
+    got = {(r["threshold"], r["width"]): tuple(r)[4:] for r in precipitation_neighbourhood_skill(grid, (5, 10, 20), (1, 3, 5)).collect()}
+    for threshold, width in got:
+        told, seen = [], []
+        for y, x, *_ in nodes:
+            near = [n for n in nodes if abs(n[0] - y) <= width // 2 and abs(n[1] - x) <= width // 2]
+            seen.append(sum(n[2] >= threshold for n in near) / len(near))
+            told.append(sum(n[3] >= threshold for n in near) / len(near))
+        most = sum(a * a + b * b for a, b in zip(told, seen))
+        want = (sum(told) / len(told), sum(seen) / len(seen), 2 * sum(a * b for a, b in zip(told, seen)) / most if most else None)
+        assert got[threshold, width] == (pytest.approx(want) if most else want)
+    assert len(got) == 9 and got[20, 5] == (0.0, 0.0, None)
+
+
+def test_learned_forecast_beats_the_mean_and_knows_no_later_value(spark, sf001):
+    daily = jobs.daily_observations(spark, sf001)
+    tables = jobs.Tables(spark, sf001)
+    later = F.col("date") >= "2024-06-01"
+    stations = tables.stations().limit(12).unionByName(tables.stations().limit(1).withColumn("station", F.lit("unseen")))
+    samples = sample_at_sites(stations, tables.forecasts().where("run_datetime < '2024-06-05'")).checkpoint()
+
+    def forecast(days):
+        return learned_temperature_forecast(samples, days, D(2024, 6, 1)).checkpoint()
+
+    first = forecast(daily)
+    keys = ["station", "run_datetime", "forecast_date"]
+    changed = forecast(daily.withColumn("temperature_maximum", F.when(later, 60.0).otherwise(F.col("temperature_maximum"))))
+    moved = first.join(changed.select(*keys, F.col("temperature_maximum").alias("other")), keys).where("abs(temperature_maximum - other) > 1e-9")
+    assert moved.count() == 0 and first.count() == changed.count() > 0
+    assert first.where("temperature_maximum is null or isnan(temperature_maximum)").count() == 0
+    assert first.where("station = 'unseen'").count() > 0
+    total = jobs.learned_forecast_skill(spark, sf001).agg(*[F.sqrt(F.sum(F.col(c) ** 2 * F.col("n_pairs")) / F.sum("n_pairs"))
+                                                            for c in ("learned_rmse", "mean_rmse")]).first()
+    assert total[0] < 0.95 * total[1]

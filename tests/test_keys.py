@@ -64,6 +64,13 @@ KEYS = {
     "observation_latency": ["load_date"],
     "neighbour_temperature_check": ["station"],
     "climatology_sentinel_audit": ["station", "doy"],
+    "station_breakpoints": ["station"],
+    "fill_missing_temperatures": ["station", "date"],
+    "heat_wave_warnings": ["station", "start_date", "model"],
+    "model_difference_significance": ["forecast_day"],
+    "precipitation_neighbourhood_skill": ["model", "horizon", "threshold", "width"],
+    "learned_temperature_forecast": ["station", "run_datetime", "forecast_date"],
+    "learned_forecast_skill": ["forecast_day"],
     "lead_time_error_by_region": ["model", "forecast_day", "region_id"],
 }
 

@@ -10,6 +10,7 @@ deployment (country, dates, horizons, grid) live in ``Settings``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from wxverify.functions import units
 from wxverify.operators import cube, grid as gridops, nearest, neighbours, observations as obsops, profile, spatial
 from wxverify.operators.grid import GridSpec
 from wxverify.operators.spline import evaluated_long, evaluate_surfaces, fit_surfaces, surfaces_long
-from wxverify.plans import archive, products, skill, sync, verification
+from wxverify.plans import archive, learned, neighbourhood, products, skill, sync, verification
 from wxverify.schemas import ARRIVALS, FORECAST, FORECAST_SCALED, OBSERVATIONS_RAW, REGIONS, REPLICA
 from wxverify.session import checkpoint_root, work_path
 from wxverify.sources import forecast as fcsrc
@@ -30,6 +31,7 @@ from wxverify.sources import observations as obssrc
 from wxverify.sources import stations as stsrc
 from wxverify.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
 # Forecast tables by model name; True marks a model whose precipitation carries a unit multiplier.
 MODEL_TABLES = {"GFS": ("gfs_forecast", False), "ECMWF": ("ecmwf_forecast", True)}
 
@@ -52,6 +54,7 @@ class Settings:
     last_date: dt.date = dt.date(2024, 6, 20)
     lat_ts: float = 39.0
     off_grid_tolerance: float = 0.5
+    learn_before: dt.date = dt.date(2024, 6, 1)
     period: tuple = (dt.date(2019, 1, 1), dt.date(2024, 6, 30))
     layer_date: dt.date = dt.date(2024, 6, 12)
     preview_rows: int = 20
@@ -237,6 +240,18 @@ def neighbour_temperature_check(spark, root, s: Settings = DEFAULT):
     return neighbours.neighbour_temperature_check(t.stations(), obsops.daily_observations(t.observations()))
 
 
+def station_breakpoints(spark, root, s: Settings = DEFAULT):
+    """Per station: the month in which its temperatures shifted most clearly against its neighbours."""
+    t = Tables(spark, root)
+    return neighbours.station_breakpoints(t.stations(), obsops.daily_observations(t.observations()))
+
+
+def fill_missing_temperatures(spark, root, s: Settings = DEFAULT):
+    """Per station and date: the maximum temperature, estimated from its neighbours where no usable report exists."""
+    t = Tables(spark, root)
+    return neighbours.fill_missing_temperatures(t.stations(), obsops.daily_observations(t.observations()))
+
+
 # ---------------------------------------------------------------- geometry
 
 def filter_country(spark, root, s: Settings = DEFAULT):
@@ -588,6 +603,47 @@ def verification_history(spark, root, s: Settings = DEFAULT):
     return archive.verification_history(samples, obsops.daily_observations(t.observations()), places, s.horizons, latest)
 
 
+def heat_wave_warnings(spark, root, s: Settings = DEFAULT):
+    """Per station, observed heat wave and model: how many runs foretold it, and how many days ahead."""
+    t = Tables(spark, root)
+    return archive.heat_wave_warnings(verification.sample_at_sites(t.stations(), t.forecasts()), obsops.daily_observations(t.observations()))
+
+
+def model_difference_significance(spark, root, s: Settings = DEFAULT):
+    """Per lead day: the difference between both models' absolute errors with its 95% confidence interval."""
+    t = Tables(spark, root)
+    samples = verification.sample_at_sites(t.stations(), t.forecasts())
+    return archive.model_difference_significance(skill.forecast_pairs(samples, obsops.daily_observations(t.observations())), s.models)
+
+
+def precipitation_neighbourhood_skill(spark, root, s: Settings = DEFAULT):
+    """Per model, horizon, threshold and width: how well forecast and observed rain agree over neighbourhoods of nodes."""
+    return neighbourhood.precipitation_neighbourhood_skill(verification_sweep(spark, root, s))
+
+
+def _learned_forecasts(spark, root, s: Settings):
+    t = Tables(spark, root)
+    daily = obsops.daily_observations(t.observations())
+    samples = verification.sample_at_sites(t.stations(), t.forecasts())
+    path = work_path(spark, "learned-forecasts")
+    learned.learned_temperature_forecast(samples, daily, s.learn_before, s.models).write.parquet(path)
+    forecasts = spark.read.parquet(path)
+    return forecasts, learned.learned_forecast_skill(forecasts, daily.where(F.col("date") >= dates.date_lit(s.learn_before)), s.models)
+
+
+def learned_temperature_forecast(spark, root, s: Settings = DEFAULT):
+    """Per station, later run and date: a maximum temperature learned from the earlier archive.  Logs its error by lead day."""
+    forecasts, errors = _learned_forecasts(spark, root, s)
+    for row in errors.orderBy("forecast_day").collect():
+        LOG.info("learned temperature forecast: %s", row.asDict())
+    return forecasts.select("station", "run_datetime", "forecast_date", "forecast_day", "temperature_maximum")
+
+
+def learned_forecast_skill(spark, root, s: Settings = DEFAULT):
+    """Per lead day of the later runs: errors of the learned forecast, of each model and of their plain mean."""
+    return _learned_forecasts(spark, root, s)[1]
+
+
 # ---------------------------------------------------------------- loads
 
 def observation_latency(spark, root, s: Settings = DEFAULT):

@@ -7,7 +7,7 @@ That holds at the poles and across the date line, where degrees don't.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxverify.operators.nearest import station_points
@@ -37,6 +37,22 @@ def neighbour_sites(stations: DataFrame, distance_km: float = 50.0) -> DataFrame
         .select("site", "station", "neighbour", "neighbour_station")
 
 
+def departures(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """site, date and departure: how far a site's value lies from the mean of those neighbours that have one.
+
+    ``pairs`` come from ``neighbour_sites``; ``values`` hold station, date and temperature_maximum.
+    """
+    around = pairs.select("site", "station", "neighbour_station").join(
+        values.select(F.col("station").alias("neighbour_station"), "date", F.col("temperature_maximum").alias("near")), "neighbour_station")
+    means = around.groupBy("site", "station", "date").agg(F.avg("near").alias("near"))
+    return means.join(values, ["station", "date"]).select("site", "date", (F.col("temperature_maximum") - F.col("near")).alias("departure"))
+
+
+def present(daily: DataFrame) -> DataFrame:
+    """station, date and temperature_maximum of the days that have one."""
+    return daily.where(F.col("temperature_maximum").isNotNull()).select("station", "date", "temperature_maximum")
+
+
 def neighbour_temperature_check(stations: DataFrame, daily: DataFrame, distance_km: float = 50.0) -> DataFrame:
     """Per site with neighbours that report: how far its daily maximum temperatures lie from their mean.
 
@@ -44,12 +60,54 @@ def neighbour_temperature_check(stations: DataFrame, daily: DataFrame, distance_
     which the site and one of them or more have a value.
     """
     pairs = neighbour_sites(stations, distance_km)
-    values = daily.where(F.col("temperature_maximum").isNotNull()).select("station", "date", "temperature_maximum")
-    around = pairs.select("site", "station", F.col("neighbour_station")).join(
-        values.select(F.col("station").alias("neighbour_station"), "date", F.col("temperature_maximum").alias("near")), "neighbour_station")
-    means = around.groupBy("site", "station", "date").agg(F.avg("near").alias("near"))
-    departure = F.col("temperature_maximum") - F.col("near")
-    days = means.join(values, ["station", "date"]).groupBy("site").agg(
-        F.count("*").alias("n_days"), F.avg(departure).alias("mean_departure"), F.avg(F.abs(departure)).alias("mean_abs_departure"))
+    days = departures(pairs, present(daily)).groupBy("site").agg(
+        F.count("*").alias("n_days"), F.avg("departure").alias("mean_departure"), F.avg(F.abs("departure")).alias("mean_abs_departure"))
     counts = pairs.groupBy("site").agg(F.count("*").alias("n_neighbours"))
     return days.join(counts, "site").select(F.col("site").alias("station"), "n_neighbours", "n_days", "mean_departure", "mean_abs_departure")
+
+
+def station_breakpoints(stations: DataFrame, daily: DataFrame, distance_km: float = 50.0, least_range: float = 1e-6) -> DataFrame:
+    """Per site, the month in which its departure from its neighbours shifted most clearly.
+
+    This is the standard normal homogeneity test on monthly means: with z their standard scores, a break after k
+    of n months scores k a^2 + (n - k) b^2, a and b being the means of z before and after it.  As z sums up to zero,
+    a running sum of z gives every score.  Of equal scores the earliest counts; they are compared to nine
+    digits, which rounding errors don't reach.  Sites with one month, or without any change, have no row.
+    """
+    monthly = departures(neighbour_sites(stations, distance_km), present(daily)).groupBy(
+        "site", F.trunc("date", "month").alias("month")).agg(F.avg("departure").alias("x"))
+    whole = Window.partitionBy("site")
+    so_far = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k, n, x = F.col("k"), F.col("n_months"), F.col("x")
+    scored = monthly.withColumns({"n_months": F.count("*").over(whole), "mean": F.avg("x").over(whole), "sd": F.stddev_pop("x").over(whole),
+                                  "range": F.max("x").over(whole) - F.min("x").over(whole)}).where(F.col("range") > least_range)
+    running = scored.withColumns({"k": F.count("*").over(so_far), "z": F.sum((x - F.col("mean")) / F.col("sd")).over(so_far),
+                                  "next": F.lead("month").over(whole.orderBy("month"))}).where(k < n)
+    score = F.col("z") ** 2 / k + F.col("z") ** 2 / (n - k)
+    # Mean after less mean before, from the running sum of z.
+    shift = -F.col("z") * F.col("sd") * (1 / (n - k) + 1 / k)
+    best = F.max_by(F.struct(F.col("next").alias("break_month"), shift.alias("shift"), score.alias("statistic")),
+                    F.struct(F.round(score, 9), -k))
+    return running.groupBy(F.col("site").alias("station"), "n_months").agg(best.alias("best")).select("station", "n_months", "best.*")
+
+
+def fill_missing_temperatures(stations: DataFrame, daily: DataFrame, distance_km: float = 50.0) -> DataFrame:
+    """Per site and date from its first to its last value: the maximum temperature, estimated where it is missing.
+
+    An estimate is the mean over the neighbours with a value that day, each freed of its usual distance from the
+    site.  That distance is taken over the dates on which both report; a neighbour without such a date is not used.
+    """
+    values = present(daily)
+    pairs = neighbour_sites(stations, distance_km)
+    spans = values.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    own = values.select("station", "date", F.col("temperature_maximum").alias("own"))
+    near = values.select(F.col("station").alias("neighbour_station"), "date", F.col("temperature_maximum").alias("near"))
+    offset = F.avg(F.col("own") - F.col("near")).over(Window.partitionBy("site", "neighbour"))
+    estimates = (pairs.join(near, "neighbour_station").join(own, ["station", "date"], "left").withColumn("offset", offset)
+                 .where("own is null and offset is not null").groupBy("site", "date")
+                 .agg(F.avg(F.col("near") + F.col("offset")).alias("estimate"), F.count("*").alias("n")))
+    sites = station_points(stations).select(F.col("raw_station").alias("site"), "station")
+    days = sites.join(spans, "station").select("site", "station", F.explode(F.sequence("first", "last")).alias("date"))
+    return days.join(own, ["station", "date"], "left").join(estimates, ["site", "date"], "left").select(
+        F.col("site").alias("station"), "date", F.coalesce("own", "estimate").alias("temperature_maximum"),
+        F.col("own").isNull().alias("estimated"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neighbours"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,3 +139,69 @@ def verification_history(samples: DataFrame, daily: DataFrame, places: DataFrame
     return each.where(F.col("analysis_date") <= date_lit(latest)).groupBy("analysis_date", "model", "horizon").agg(
         F.count("*").alias("n_stations"), F.count("tmax").alias("n_tmax_stations"), F.avg("tmax").alias("tmax_bias"),
         F.avg(F.abs("tmax")).alias("tmax_mae"), F.avg("precip").alias("precip_bias"), F.avg(F.abs("precip")).alias("precip_mae"))
+
+
+def heat_waves(daily: DataFrame, least_temperature: float = 35.0, least_days: int = 3) -> DataFrame:
+    """station, start_date, end_date and peak_temperature of every unbroken series of hot days that is long enough.
+
+    Within a series the date and its place among the station's hot days grow together, so their difference names it.
+    """
+    place = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    hot = daily.where(F.col("temperature_maximum") >= least_temperature).withColumn("series", F.date_sub("date", place))
+    waves = hot.groupBy("station", "series").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                                                 F.max("temperature_maximum").alias("peak_temperature"), F.count("*").alias("n"))
+    return waves.where(F.col("n") >= least_days).drop("series", "n")
+
+
+def heat_wave_warnings(samples: DataFrame, daily: DataFrame, least_temperature: float = 35.0, least_days: int = 3) -> DataFrame:
+    """Per site, observed heat wave and model: the runs that foretold its first days, and how early the first of them was.
+
+    ``samples`` come from ``sample_at_sites``.  Only runs made by the start of the wave with a value for each of its first
+    ``least_days`` days count.  Waves meet forecasts by station and date, never run by run.
+    """
+    waves = heat_waves(daily, least_temperature, least_days)
+    day = F.explode(F.sequence(F.lit(0), F.lit(least_days - 1))).alias("day")
+    first_days = waves.select("*", day).withColumn("forecast_date", F.expr("date_add(start_date, day)"))
+    told = F.col("model_temperature_maximum")
+    runs = (samples.where(told.isNotNull()).join(first_days, ["station", "forecast_date"])
+            .where(F.col("run_datetime") <= F.col("start_date").cast("timestamp_ntz"))
+            .groupBy("site", "start_date", "end_date", "peak_temperature", "model", "run_datetime")
+            .agg(F.bit_or(F.expr("shiftleft(1, day)")).alias("days"), F.min(told).alias("coolest"))
+            .where(F.col("days") == (1 << least_days) - 1))
+    warns = F.col("coolest") >= least_temperature
+    return runs.groupBy(F.col("site").alias("station"), "start_date", "end_date", "model", "peak_temperature").agg(
+        F.count("*").alias("n_runs"), F.count_if(warns).alias("n_warnings"),
+        F.max(F.when(warns, lead_days("run_datetime", "start_date"))).alias("first_warning_days"))
+
+
+DIFFERENCE = "forecast_day int, n_contests long, n_dates long, mean_difference double, low double, high double"
+
+
+def model_difference_significance(pairs: DataFrame, models=("GFS", "ECMWF"), draws: int = 20_000) -> DataFrame:
+    """Per lead day: by how much the first model's absolute error exceeds the second's, with a 95% confidence interval.
+
+    Errors of one date are alike, so the interval comes from drawing whole dates with replacement.  Contests are
+    added up by date first; a task then holds one row for each date of its lead day.  ``pairs`` need a ``site``.
+    """
+    def value(model):
+        return F.max(F.when(F.col("model") == model, F.col("model_temperature_maximum")))
+
+    def interval(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("forecast_date")
+        n, total = days["n"].to_numpy(np.float64), days["total"].to_numpy()
+        mean, dates = total.sum() / n.sum(), len(days)
+        if dates == 1:
+            low = high = mean
+        else:
+            draw, step = np.random.default_rng(20), max(1, 4_000_000 // dates)
+            times = (draw.multinomial(dates, np.full(dates, 1 / dates), min(step, draws - k)) for k in range(0, draws, step))
+            low, high = np.quantile(np.concatenate([(t @ total) / (t @ n) for t in times]), [0.025, 0.975])
+        return pd.DataFrame([(days["forecast_day"].iloc[0], int(n.sum()), dates, mean, low, high)], columns=[c.split()[0] for c in DIFFERENCE.split(", ")])
+
+    seen = F.col("seen")
+    contests = pairs.groupBy("site", "run_datetime", "forecast_date", "forecast_day").agg(
+        value(models[0]).alias("a"), value(models[1]).alias("b"), F.max("temperature_maximum").alias("seen"))
+    difference = F.abs(F.col("a") - seen) - F.abs(F.col("b") - seen)
+    by_date = contests.where(difference.isNotNull()).groupBy("forecast_day", "forecast_date").agg(
+        F.sum(difference).alias("total"), F.count("*").alias("n"))
+    return by_date.groupBy("forecast_day").applyInPandas(interval, DIFFERENCE)
