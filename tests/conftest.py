@@ -94,3 +94,19 @@ def assert_same_rows(got, want, ordered=False, rel=1e-9):
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     for i, (g, w) in enumerate(zip(got, want)):
         assert close(g, w, rel), f"row {i} differs:\n got  {g}\n want {w}"
+
+
+def shuffled_rows(df) -> int:
+    """Runs the query and returns the number of rows that its shuffles wrote."""
+    df.collect()
+
+    def walk(node) -> int:
+        kind, metric = node.getClass().getSimpleName(), node.metrics().get("shuffleRecordsWritten")
+        below = [node.children().apply(k) for k in range(node.children().size())]
+        if kind == "AdaptiveSparkPlanExec":
+            below.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            below.append(node.plan())
+        return (metric.get().value() if metric.isDefined() else 0) + sum(map(walk, below))
+
+    return walk(df._jdf.queryExecution().executedPlan())

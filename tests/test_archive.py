@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import shuffled_rows
 from wxverify import jobs
 from wxverify.operators.neighbours import fill_missing_temperatures, neighbour_sites, neighbour_temperature_check, station_breakpoints
 from wxverify.operators.observations import past_climatology, raw_climatology
@@ -255,3 +256,22 @@ def test_learned_forecast_beats_the_mean_and_knows_no_later_value(spark, sf001):
     total = jobs.learned_forecast_skill(spark, sf001).agg(*[F.sqrt(F.sum(F.col(c) ** 2 * F.col("n_pairs")) / F.sum("n_pairs"))
                                                             for c in ("learned_rmse", "mean_rmse")]).first()
     assert total[0] < 0.95 * total[1]
+
+
+@pytest.mark.parametrize("compare", [fill_missing_temperatures])
+def test_series_are_not_copied_to_every_neighbour(spark, compare):
+    stations = spark.createDataFrame([(str(k), 40.0 + k / 1000, -100.0) for k in range(30)], "station string, latitude double, longitude double")
+    days = spark.range(30 * 200).selectExpr("lpad(string(id % 30), 11, '0') station", "date_add(date'2024-01-01', int(id / 30)) date",
+                                            "double(id % 7) temperature_maximum").where("(day(date) + int(station)) % 5 > 0")
+    assert shuffled_rows(compare(stations, days)) < 2 * days.count()
+
+
+def test_stations_without_reports_or_neighbours(spark):
+    stations = spark.createDataFrame([("1", 40.0, -100.0), ("2", 40.1, -100.0), ("3", 10.0, 0.0), ("4", None, None)],
+                                     "station string, latitude double, longitude double")
+    days = spark.createDataFrame([("00000000001", D(2024, 1, 1), 5.0), ("00000000001", D(2024, 1, 3), 6.0), ("00000000003", D(2024, 1, 1), 7.0)],
+                                 "station string, date date, temperature_maximum double")
+    assert sorted(tuple(r) for r in fill_missing_temperatures(stations, days).collect()) == [
+        ("1", D(2024, 1, 1), 5.0, False, 0), ("1", D(2024, 1, 2), None, True, 0), ("1", D(2024, 1, 3), 6.0, False, 0),
+        ("3", D(2024, 1, 1), 7.0, False, 0)]
+    assert neighbour_temperature_check(stations, days).count() == 0

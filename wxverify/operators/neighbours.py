@@ -7,6 +7,8 @@ That holds at the poles and across the date line, where degrees don't.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +39,78 @@ def neighbour_sites(stations: DataFrame, distance_km: float = 50.0) -> DataFrame
         .select("site", "station", "neighbour", "neighbour_station")
 
 
-def departures(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """site, date and departure: how far a site's value lies from the mean of those neighbours that have one.
+def present(daily: DataFrame) -> DataFrame:
+    """station, date and temperature_maximum of the days that have one."""
+    return daily.where(F.col("temperature_maximum").isNotNull()).select("station", "date", "temperature_maximum")
+
+
+def _series(values: DataFrame) -> DataFrame:
+    """One row per station with all its days (since 1970) and values, which is far smaller than a row for each."""
+    day = F.struct(F.unix_date("date").alias("day"), F.col("temperature_maximum").alias("value"))
+    return values.groupBy("station").agg(F.collect_list(day).alias("s")).select("station", "s.day", "s.value")
+
+
+class _Days:
+    """The series of a block's stations side by side: a row per station and a column per day."""
+
+    def __init__(self, series: pd.DataFrame):
+        self.row = {station: k for k, station in enumerate(series["station"])}
+        self.first = min((int(d.min()) for d in series["day"]), default=0)
+        width = max((int(d.max()) for d in series["day"]), default=0) - self.first + 1
+        self.value = np.zeros((len(series), width))
+        self.known = np.zeros((len(series), width), bool)
+        for k, (day, value) in enumerate(zip(series["day"], series["value"])):
+            self.value[k, day - self.first] = value
+            self.known[k, day - self.first] = True
+
+    def of(self, stations) -> tuple[np.ndarray, np.ndarray]:
+        """Values and whether they are known, of those stations that have any."""
+        rows = [self.row[s] for s in stations if s in self.row]
+        return self.value[rows], self.known[rows]
 
-    ``pairs`` come from ``neighbour_sites``; ``values`` hold station, date and temperature_maximum.
+
+def _beside_neighbours(stations: DataFrame, values: DataFrame, distance_km: float, compare, schema: str) -> DataFrame:
+    """``compare(value, known, near, near_known)`` for each site with values, on its own days and those of its neighbours.
+
+    It returns columns of ``schema``, the first being places in these arrays, which become dates.  Sites are put into blocks
+    three search distances wide.  A station's series goes once to each block that needs it, not once to each
+    neighbour, so what is moved grows with the reports and not with the pairs.  A task holds the series of one block.
     """
-    around = pairs.select("site", "station", "neighbour_station").join(
-        values.select(F.col("station").alias("neighbour_station"), "date", F.col("temperature_maximum").alias("near")), "neighbour_station")
-    means = around.groupBy("site", "station", "date").agg(F.avg("near").alias("near"))
-    return means.join(values, ["station", "date"]).select("site", "date", (F.col("temperature_maximum") - F.col("near")).alias("departure"))
+    edge = 3 * distance_km / EARTH_RADIUS_KM
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    block = F.xxhash64(*[F.floor(c / edge) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))])
+    homes = station_points(stations).groupBy(F.col("raw_station").alias("site"), "station").agg(F.min(block).alias("block"))
+    around = neighbour_sites(stations, distance_km).groupBy("site").agg(F.collect_list("neighbour_station").alias("around"))
+    sites = homes.join(around, "site", "left").withColumn("around", F.coalesce("around", F.array().cast("array<string>")))
+    needed = sites.select(F.col("block").alias("of"), F.explode(F.concat(F.array("station"), "around")).alias("station")).distinct()
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(sites: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+        days = _Days(series)
+        sites = sites[sites["station"].isin(days.row)]
+        rows = [days.row[s] for s in sites["station"]]
+        found = [compare(days.value[k], days.known[k], *days.of(around)) for k, around in zip(rows, sites["around"])]
+        whole = {n: np.concatenate(parts) for n, parts in zip(names, zip(*found))} if found else dict.fromkeys(names, [])
+        site = np.repeat(sites["site"].to_numpy(object), [len(f[0]) for f in found])
+        out = pd.DataFrame({"site": pd.Series(site, dtype=object), **whole})
+        return out.assign(**{names[0]: out[names[0]] + days.first})
+
+    compared = sites.groupBy("block").cogroup(needed.join(_series(values), "station").groupBy("of")).applyInPandas(
+        run, f"site string, {schema}")
+    return compared.select("site", F.date_from_unix_date(names[0]).alias("date"), *names[1:])
+
+
+def departures(stations: DataFrame, values: DataFrame, distance_km: float = 50.0) -> DataFrame:
+    """site, date and departure: how far a site's value lies from the mean of those neighbours that have one.
 
+    ``values`` hold station, date and temperature_maximum, one row per station and date.
+    """
+    def compare(value, known, near, near_known):
+        n = near_known.sum(axis=0)
+        at = np.flatnonzero(known & (n > 0))
+        return at, value[at] - near.sum(axis=0)[at] / n[at]
 
-def present(daily: DataFrame) -> DataFrame:
-    """station, date and temperature_maximum of the days that have one."""
-    return daily.where(F.col("temperature_maximum").isNotNull()).select("station", "date", "temperature_maximum")
+    return _beside_neighbours(stations, values, distance_km, compare, "day int, departure double")
 
 
 def neighbour_temperature_check(stations: DataFrame, daily: DataFrame, distance_km: float = 50.0) -> DataFrame:
@@ -60,7 +120,7 @@ def neighbour_temperature_check(stations: DataFrame, daily: DataFrame, distance_
     which the site and one of them or more have a value.
     """
     pairs = neighbour_sites(stations, distance_km)
-    days = departures(pairs, present(daily)).groupBy("site").agg(
+    days = departures(stations, present(daily), distance_km).groupBy("site").agg(
         F.count("*").alias("n_days"), F.avg("departure").alias("mean_departure"), F.avg(F.abs("departure")).alias("mean_abs_departure"))
     counts = pairs.groupBy("site").agg(F.count("*").alias("n_neighbours"))
     return days.join(counts, "site").select(F.col("site").alias("station"), "n_neighbours", "n_days", "mean_departure", "mean_abs_departure")
@@ -74,7 +134,7 @@ def station_breakpoints(stations: DataFrame, daily: DataFrame, distance_km: floa
     a running sum of z gives every score.  Of equal scores the earliest counts; they are compared to nine
     digits, which rounding errors don't reach.  Sites with one month, or without any change, have no row.
     """
-    monthly = departures(neighbour_sites(stations, distance_km), present(daily)).groupBy(
+    monthly = departures(stations, present(daily), distance_km).groupBy(
         "site", F.trunc("date", "month").alias("month")).agg(F.avg("departure").alias("x"))
     whole = Window.partitionBy("site")
     so_far = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -97,17 +157,18 @@ def fill_missing_temperatures(stations: DataFrame, daily: DataFrame, distance_km
     An estimate is the mean over the neighbours with a value that day, each freed of its usual distance from the
     site.  That distance is taken over the dates on which both report; a neighbour without such a date is not used.
     """
-    values = present(daily)
-    pairs = neighbour_sites(stations, distance_km)
-    spans = values.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    own = values.select("station", "date", F.col("temperature_maximum").alias("own"))
-    near = values.select(F.col("station").alias("neighbour_station"), "date", F.col("temperature_maximum").alias("near"))
-    offset = F.avg(F.col("own") - F.col("near")).over(Window.partitionBy("site", "neighbour"))
-    estimates = (pairs.join(near, "neighbour_station").join(own, ["station", "date"], "left").withColumn("offset", offset)
-                 .where("own is null and offset is not null").groupBy("site", "date")
-                 .agg(F.avg(F.col("near") + F.col("offset")).alias("estimate"), F.count("*").alias("n")))
-    sites = station_points(stations).select(F.col("raw_station").alias("site"), "station")
-    days = sites.join(spans, "station").select("site", "station", F.explode(F.sequence("first", "last")).alias("date"))
-    return days.join(own, ["station", "date"], "left").join(estimates, ["site", "date"], "left").select(
-        F.col("site").alias("station"), "date", F.coalesce("own", "estimate").alias("temperature_maximum"),
-        F.col("own").isNull().alias("estimated"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neighbours"))
+    def compare(value, known, near, near_known):
+        both = near_known & known
+        shared = both.sum(axis=1)
+        used = shared > 0
+        near, near_known, both = near[used], near_known[used], both[used]
+        offset = np.where(both, value - near, 0.0).sum(axis=1) / shared[used]
+        at = np.arange(np.argmax(known), len(known) - np.argmax(known[::-1]))
+        n = np.where(known, 0, near_known.sum(axis=0))[at]
+        total = np.where(near_known, near + offset[:, None], 0.0).sum(axis=0)[at]
+        estimate = np.divide(total, n, out=np.full(len(at), np.nan), where=n > 0)
+        return at, np.where(known[at], value[at], estimate), ~known[at], n
+
+    filled = _beside_neighbours(stations, present(daily), distance_km, compare,
+                                "day int, temperature_maximum double, estimated boolean, n_neighbours bigint")
+    return filled.withColumnRenamed("site", "station")
