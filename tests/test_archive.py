@@ -258,7 +258,7 @@ def test_learned_forecast_beats_the_mean_and_knows_no_later_value(spark, sf001):
     assert total[0] < 0.95 * total[1]
 
 
-@pytest.mark.parametrize("compare", [fill_missing_temperatures, station_breakpoints])
+@pytest.mark.parametrize("compare", [fill_missing_temperatures, neighbour_temperature_check, station_breakpoints])
 def test_series_are_not_copied_to_every_neighbour(spark, compare):
     stations = spark.createDataFrame([(str(k), 40.0 + k / 1000, -100.0) for k in range(30)], "station string, latitude double, longitude double")
     days = spark.range(30 * 200).selectExpr("lpad(string(id % 30), 11, '0') station", "date_add(date'2024-01-01', int(id / 30)) date",
