@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import shuffled_rows
 from wxverify import jobs
 from wxverify.operators.neighbours import fill_missing_temperatures, neighbour_sites, neighbour_temperature_check, station_breakpoints
+from wxverify.operators.nearest import join_nearest_grid
 from wxverify.operators.observations import past_climatology, raw_climatology
 from wxverify.plans import archive
 from wxverify.plans.learned import learned_temperature_forecast
@@ -275,3 +276,15 @@ def test_stations_without_reports_or_neighbours(spark):
         ("1", D(2024, 1, 1), 5.0, False, 0), ("1", D(2024, 1, 2), None, True, 0), ("1", D(2024, 1, 3), 6.0, False, 0),
         ("3", D(2024, 1, 1), 7.0, False, 0)]
     assert neighbour_temperature_check(stations, days).count() == 0
+
+
+def planned(df) -> str:
+    """The physical plan as text, from the result down to the tables."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stations_and_their_nodes_are_not_grouped(spark):
+    stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
+    grid = spark.createDataFrame([("GFS", 1, 40.0, -100.0)], "model string, run_datetime int, latitude double, longitude double")
+    plan = planned(join_nearest_grid(stations, grid))
+    assert plan.index("Join") < plan.index("Aggregate")
