@@ -12,7 +12,7 @@ from tests.conftest import shuffled_rows
 from wxverify import jobs
 from wxverify.operators.neighbours import fill_missing_temperatures, neighbour_sites, neighbour_temperature_check, station_breakpoints
 from wxverify.operators.nearest import join_nearest_grid
-from wxverify.operators.observations import past_climatology, raw_climatology
+from wxverify.operators.observations import doy_climatology, past_climatology, raw_climatology
 from wxverify.plans import archive
 from wxverify.plans.learned import learned_temperature_forecast
 from wxverify.plans.neighbourhood import precipitation_neighbourhood_skill
@@ -283,6 +283,12 @@ def planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("report", [doy_climatology, past_climatology])
+def test_reports_are_shuffled_before_they_are_grouped(spark, report):
+    plan = planned(report(spark.createDataFrame([], OBSERVATIONS_RAW)))
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
 def test_stations_and_their_nodes_are_not_grouped(spark):
     stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
     grid = spark.createDataFrame([("GFS", 1, 40.0, -100.0)], "model string, run_datetime int, latitude double, longitude double")
