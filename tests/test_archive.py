@@ -12,7 +12,8 @@ from tests.conftest import shuffled_rows
 from wxverify import jobs
 from wxverify.operators.neighbours import fill_missing_temperatures, neighbour_sites, neighbour_temperature_check, station_breakpoints
 from wxverify.operators.nearest import join_nearest_grid
-from wxverify.operators.observations import dedupe_observations, doy_climatology, observation_quality_report, past_climatology, raw_climatology
+from wxverify.operators.observations import (dedupe_observations, doy_climatology, observation_quality_report, past_climatology,
+                                             raw_climatology)
 from wxverify.plans import archive
 from wxverify.plans.learned import learned_temperature_forecast
 from wxverify.plans.neighbourhood import precipitation_neighbourhood_skill
@@ -283,7 +284,7 @@ def planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [doy_climatology, dedupe_observations, observation_quality_report, past_climatology])
+@pytest.mark.parametrize("report", [doy_climatology, dedupe_observations, observation_quality_report, raw_climatology, past_climatology])
 def test_reports_are_shuffled_before_they_are_grouped(spark, report):
     plan = planned(report(spark.createDataFrame([], OBSERVATIONS_RAW)))
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
