@@ -290,6 +290,11 @@ def test_reports_are_shuffled_before_they_are_grouped(spark, report):
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
 
 
+def test_latency_shuffles_ids_before_they_are_grouped(spark):
+    empty = [spark.createDataFrame([], s) for s in (OBSERVATIONS_RAW, REPLICA, ARRIVALS)]
+    assert planned(observation_latency(*empty)).count("REPARTITION_BY_COL") == 2
+
+
 def test_stations_and_their_nodes_are_not_grouped(spark):
     stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
     grid = spark.createDataFrame([("GFS", 1, 40.0, -100.0)], "model string, run_datetime int, latitude double, longitude double")

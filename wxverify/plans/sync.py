@@ -209,8 +209,9 @@ def observation_latency(source: DataFrame, replica: DataFrame, arrivals: DataFra
     loads = loads.withColumn("after", F.max("last").over(before))
     covered = source.select("date").distinct().join(
         F.broadcast(loads), (F.col("date") <= F.col("last")) & (F.col("after").isNull() | (F.col("date") > F.col("after"))))
-    rows = source.groupBy("id").agg(F.min("date").alias("date"))
-    arrived = arrivals.groupBy("id").agg(F.min("arrived_at").alias("arrived_at"))
+    # Few ids repeat, so rows are shuffled before they are grouped: a task holds its share of the ids, not a file's.
+    rows = source.select("id", "date").repartition("id").groupBy("id").agg(F.min("date").alias("date"))
+    arrived = arrivals.repartition("id").groupBy("id").agg(F.min("arrived_at").alias("arrived_at"))
     found = rows.join(arrived, "id", "left").join(covered.select("date", "load_date", F.col("loaded_at").alias("due")), "date")
     hours = (F.unix_micros("arrived_at") - F.unix_micros("due")) / 3.6e9
     late = F.when(hours > 0, hours)
