@@ -300,3 +300,10 @@ def test_stations_and_their_nodes_are_not_grouped(spark):
     grid = spark.createDataFrame([("GFS", 1, 40.0, -100.0)], "model string, run_datetime int, latitude double, longitude double")
     plan = planned(join_nearest_grid(stations, grid))
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+@pytest.mark.parametrize("compare", [fill_missing_temperatures, station_breakpoints])
+def test_lists_of_neighbours_are_not_collected(spark, compare):
+    stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
+    days = spark.createDataFrame([("00000000001", D(2024, 1, 1), 5.0)], "station string, date date, temperature_maximum double")
+    assert "collect_list(neighbour_station" not in planned(compare(stations, days))

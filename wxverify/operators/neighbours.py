@@ -15,27 +15,34 @@ from pyspark.sql import functions as F
 from wxverify.operators.nearest import station_points
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ["x", "y", "z"]
 
 
-def neighbour_sites(stations: DataFrame, distance_km: float = 50.0) -> DataFrame:
-    """site, neighbour and neighbour_station for all pairs of sites with different padded ids at most ``distance_km`` apart.
-
-    Distances are great circles on a sphere.  Sites without coordinates have no neighbours.
-    """
+def _places(stations: DataFrame, distance_km: float) -> tuple[DataFrame, list, list]:
+    """Sites as points of space (site, station, x, y, z), and two lists of columns: their cube and, exploded, those around it."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     edge = distance_km / EARTH_RADIUS_KM  # no shorter than the chord
     sites = station_points(stations).select(F.col("raw_station").alias("site"), "station", *[v.alias(k) for k, v in place.items()])
     cells = [F.floor(F.col(k) / edge).alias(f"c{k}") for k in place]
     reach = [F.explode(F.sequence(F.floor(F.col(k) / edge) - 1, F.floor(F.col(k) / edge) + 1)).alias(f"c{k}") for k in place]
+    return sites, cells, reach
+
+
+def neighbour_sites(stations: DataFrame, distance_km: float = 50.0) -> DataFrame:
+    """site, neighbour and neighbour_station for all pairs of sites with different padded ids at most ``distance_km`` apart.
+
+    Distances are great circles on a sphere.  Sites without coordinates have no neighbours.
+    """
+    sites, cells, reach = _places(stations, distance_km)
     near = sites
     for step in reach:
         near = near.select("*", step)
     others = sites.select(F.col("site").alias("neighbour"), F.col("station").alias("neighbour_station"),
-                          *[F.col(k).alias(f"n{k}") for k in place], *cells)
-    chord = F.sqrt(sum((F.col(k) - F.col(f"n{k}")) ** 2 for k in place))
+                          *[F.col(k).alias(f"n{k}") for k in AXES], *cells)
+    chord = F.sqrt(sum((F.col(k) - F.col(f"n{k}")) ** 2 for k in AXES))
     km = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0)))
-    return near.join(others, [f"c{k}" for k in place]).where((F.col("station") != F.col("neighbour_station")) & (km <= distance_km)) \
+    return near.join(others, [f"c{k}" for k in AXES]).where((F.col("station") != F.col("neighbour_station")) & (km <= distance_km)) \
         .select("site", "station", "neighbour", "neighbour_station")
 
 
@@ -44,59 +51,67 @@ def present(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("temperature_maximum").isNotNull()).select("station", "date", "temperature_maximum")
 
 
-def _series(values: DataFrame) -> DataFrame:
-    """One row per station with all its days (since 1970) and values, which is far smaller than a row for each."""
+def _series(values: DataFrame, period) -> DataFrame:
+    """One row per station and period with its days (since 1970) and values, which is far smaller than a row for each."""
     day = F.struct(F.unix_date("date").alias("day"), F.col("temperature_maximum").alias("value"))
-    return values.groupBy("station").agg(F.collect_list(day).alias("s")).select("station", "s.day", "s.value")
-
-
-class _Days:
-    """The series of a block's stations side by side: a row per station and a column per day."""
-
-    def __init__(self, series: pd.DataFrame):
-        self.row = {station: k for k, station in enumerate(series["station"])}
-        self.first = min((int(d.min()) for d in series["day"]), default=0)
-        width = max((int(d.max()) for d in series["day"]), default=0) - self.first + 1
-        self.value = np.zeros((len(series), width))
-        self.known = np.zeros((len(series), width), bool)
-        for k, (day, value) in enumerate(zip(series["day"], series["value"])):
+    return values.repartition("station").groupBy("station", period.alias("period")).agg(F.collect_list(day).alias("s")).select(
+        "station", "period", "s.day", "s.value")
+
+
+class _Block:
+    """The places of a block with their series side by side: a row per place and a column per day."""
+
+    def __init__(self, places: pd.DataFrame, distance_km: float):
+        self.distance_km = distance_km
+        self.at = places[AXES].to_numpy()
+        self.station = pd.factorize(places["station"])[0]
+        self.first = min(int(d.min()) for d in places["day"])
+        width = max(int(d.max()) for d in places["day"]) - self.first + 1
+        self.value = np.zeros((len(places), width))
+        self.known = np.zeros((len(places), width), bool)
+        for k, (day, value) in enumerate(zip(places["day"], places["value"])):
             self.value[k, day - self.first] = value
             self.known[k, day - self.first] = True
 
-    def of(self, stations) -> tuple[np.ndarray, np.ndarray]:
-        """Values and whether they are known, of those stations that have any."""
-        rows = [self.row[s] for s in stations if s in self.row]
-        return self.value[rows], self.known[rows]
+    def around(self, k: int) -> np.ndarray:
+        """The rows of a place's neighbours."""
+        chord = np.sqrt(((self.at - self.at[k]) ** 2).sum(axis=1))
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1.0))
+        return np.flatnonzero((km <= self.distance_km) & (self.station != self.station[k]))
 
 
-def _beside_neighbours(stations: DataFrame, values: DataFrame, distance_km: float, compare, schema: str) -> DataFrame:
+def _beside_neighbours(stations: DataFrame, values: DataFrame, distance_km: float, compare, schema: str, period=None) -> DataFrame:
     """``compare(value, known, near, near_known)`` for each site with values, on its own days and those of its neighbours.
 
     It returns columns of ``schema``, the first being places in these arrays, which become dates.  Sites are put into blocks
-    three search distances wide.  A station's series goes once to each block that needs it, not once to each
-    neighbour, so what is moved grows with the reports and not with the pairs.  A task holds the series of one block.
+    three search distances wide.  A station's series goes once to each block that needs it, and who is whose neighbour is
+    found there, so what is moved grows with the reports and not with the pairs.  A task holds the series of one
+    block, or one ``period`` of them where days can be compared apart.
     """
-    edge = 3 * distance_km / EARTH_RADIUS_KM
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    block = F.xxhash64(*[F.floor(c / edge) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))])
-    homes = station_points(stations).groupBy(F.col("raw_station").alias("site"), "station").agg(F.min(block).alias("block"))
-    around = neighbour_sites(stations, distance_km).groupBy("site").agg(F.collect_list("neighbour_station").alias("around"))
-    sites = homes.join(around, "site", "left").withColumn("around", F.coalesce("around", F.array().cast("array<string>")))
-    needed = sites.select(F.col("block").alias("of"), F.explode(F.concat(F.array("station"), "around")).alias("station")).distinct()
+    sites, cells, reach = _places(stations, distance_km)
+    block = F.xxhash64(*[F.floor(F.col(k) * EARTH_RADIUS_KM / (3 * distance_km)) for k in AXES])
+    homes = sites.withColumn("home", F.min(block).over(Window.partitionBy("site", "station")))
+    needed = homes.select(F.col("home").alias("block"), *AXES)
+    for step in reach:
+        needed = needed.select("*", step)
+    on = [f"c{k}" for k in AXES]
+    places = homes.select("*", *cells).join(needed.select("block", *on).distinct(), on).select(
+        "block", "site", "station", *AXES, (F.col("home") == F.col("block")).alias("own"))
     names = [c.split()[0] for c in schema.split(", ")]
 
-    def run(sites: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
-        days = _Days(series)
-        sites = sites[sites["station"].isin(days.row)]
-        rows = [days.row[s] for s in sites["station"]]
-        found = [compare(days.value[k], days.known[k], *days.of(around)) for k, around in zip(rows, sites["around"])]
+    def run(places: pd.DataFrame) -> pd.DataFrame:
+        block, sites, found = _Block(places, distance_km), [], []
+        for site, rows in places.reset_index(drop=True).query("own").groupby("site", sort=False).groups.items():
+            near = np.concatenate([block.around(k) for k in rows])
+            sites.append(site)
+            found.append(compare(block.value[rows[0]], block.known[rows[0]], block.value[near], block.known[near]))
         whole = {n: np.concatenate(parts) for n, parts in zip(names, zip(*found))} if found else dict.fromkeys(names, [])
-        site = np.repeat(sites["site"].to_numpy(object), [len(f[0]) for f in found])
+        site = np.repeat(np.array(sites, object), [len(f[0]) for f in found])
         out = pd.DataFrame({"site": pd.Series(site, dtype=object), **whole})
-        return out.assign(**{names[0]: out[names[0]] + days.first})
+        return out.assign(**{names[0]: out[names[0]] + block.first})
 
-    compared = sites.groupBy("block").cogroup(needed.join(_series(values), "station").groupBy("of")).applyInPandas(
-        run, f"site string, {schema}")
+    series = _series(values, F.lit(0) if period is None else period)
+    compared = places.join(series, "station").groupBy("block", "period").applyInPandas(run, f"site string, {schema}")
     return compared.select("site", F.date_from_unix_date(names[0]).alias("date"), *names[1:])
 
 
@@ -110,7 +125,7 @@ def departures(stations: DataFrame, values: DataFrame, distance_km: float = 50.0
         at = np.flatnonzero(known & (n > 0))
         return at, value[at] - near.sum(axis=0)[at] / n[at]
 
-    return _beside_neighbours(stations, values, distance_km, compare, "day int, departure double")
+    return _beside_neighbours(stations, values, distance_km, compare, "day int, departure double", F.year("date"))
 
 
 def neighbour_temperature_check(stations: DataFrame, daily: DataFrame, distance_km: float = 50.0) -> DataFrame:
