@@ -302,7 +302,7 @@ def test_stations_and_their_nodes_are_not_grouped(spark):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
-@pytest.mark.parametrize("compare", [fill_missing_temperatures, station_breakpoints])
+@pytest.mark.parametrize("compare", [fill_missing_temperatures, station_breakpoints, neighbour_temperature_check])
 def test_lists_of_neighbours_are_not_collected(spark, compare):
     stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
     days = spark.createDataFrame([("00000000001", D(2024, 1, 1), 5.0)], "station string, date date, temperature_maximum double")
