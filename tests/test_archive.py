@@ -307,3 +307,8 @@ def test_lists_of_neighbours_are_not_collected(spark, compare):
     stations = spark.createDataFrame([("1", 40.0, -100.0)], "station string, latitude double, longitude double")
     days = spark.createDataFrame([("00000000001", D(2024, 1, 1), 5.0)], "station string, date date, temperature_maximum double")
     assert "collect_list(neighbour_station" not in planned(compare(stations, days))
+
+
+def test_climatology_shuffles_reports_once(spark):
+    plan = planned(doy_climatology(spark.createDataFrame([], OBSERVATIONS_RAW)))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 1
