@@ -312,3 +312,19 @@ def test_lists_of_neighbours_are_not_collected(spark, compare):
 def test_climatology_shuffles_reports_once(spark):
     plan = planned(doy_climatology(spark.createDataFrame([], OBSERVATIONS_RAW)))
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_forecasts_are_shuffled_once_for_all_baselines(spark):
+    samples = daily_runs(spark, D(2024, 6, 1), 100, 10, lambda r, k: 20.0 + r % 7 + k)
+    days = spark.range(110).selectExpr("'00000000001' station", "date_add(date'2024-06-01', int(id)) date",
+                                       "double(id % 9) temperature_maximum", "double(id % 5) past_temperature_maximum")
+    assert shuffled_rows(archive.forecast_against_baselines(samples, days)) < 1.3 * samples.count()
+
+
+def test_stations_meet_whole_series_of_their_nodes(spark):
+    stations = spark.range(200).selectExpr("string(id) station", "40.0 latitude", "-100.0 longitude")
+    forecast = spark.range(15).selectExpr("'GFS' model", "timestamp_ntz'2024-06-01 00:00:00' run_datetime", "date_add(date'2024-06-01', int(id)) forecast_date",
+                                          "40.0 latitude", "-100.0 longitude", "1.0 precipitation", "280.0 temperature_minimum", "290.0 temperature_maximum")
+    samples = sample_at_sites(stations, forecast)
+    assert samples.count() == 200 * 15
+    assert shuffled_rows(samples) < 200 * 15 / 2

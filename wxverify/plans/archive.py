@@ -71,19 +71,26 @@ def forecast_against_baselines(samples: DataFrame, station_days: DataFrame) -> D
     ``samples`` come from ``sample_at_sites`` and ``station_days`` from ``past_climatology``.  A model's past error at a
     site and lead day is its mean over forecasts whose date had passed before the run.  Each forecast stands twice in
     one ordered window, as a question on the day of its run and as a known error on the day that it was made for.
+
+    Forecasts and days are shuffled once, by station.  Whatever a forecast is compared with is then in its partition,
+    where windows by date find it.
     """
-    days = station_days.withColumnRenamed("date", "forecast_date")
     model, seen = F.col("model_temperature_maximum"), F.col("temperature_maximum")
-    pairs = samples.join(days, ["station", "forecast_date"]).where(model.isNotNull() & seen.isNotNull())
-    run_date = F.to_date("run_datetime")
-    asked = F.struct(run_date.alias("day"), F.lit(0).alias("known"), F.lit(None).cast("double").alias("error"))
+    made = samples.where(model.isNotNull() & F.col("station").isNotNull() & F.col("forecast_date").isNotNull()).select(
+        "station", "forecast_date", F.to_date("run_datetime").alias("run_date"), "model", "site", "forecast_day", model)
+    days = station_days.select("station", F.col("date").alias("forecast_date"), F.date_add("date", 1).alias("run_date"),
+                               seen, "past_temperature_maximum", F.lit(True).alias("is_day"))
+    both = made.unionByName(days, allowMissingColumns=True).repartition("station")
+    same_date, eve = Window.partitionBy("station", "forecast_date"), Window.partitionBy("station", "run_date")
+    pairs = (both.withColumn("eve", F.max(seen).over(eve))
+             .withColumns({c: F.max(c).over(same_date) for c in ("temperature_maximum", "past_temperature_maximum")})
+             .where(F.col("is_day").isNull() & seen.isNotNull()).drop("is_day"))
+    asked = F.struct(F.col("run_date").alias("day"), F.lit(0).alias("known"), F.lit(None).cast("double").alias("error"))
     known = F.struct(F.col("forecast_date").alias("day"), F.lit(1).alias("known"), (model - seen).alias("error"))
-    so_far = Window.partitionBy("model", "site", "forecast_day").orderBy("event.day", "event.known").rowsBetween(
+    so_far = Window.partitionBy("station", "model", "site", "forecast_day").orderBy("event.day", "event.known").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    judged = (pairs.withColumn("event", F.explode(F.array(asked, known))).withColumn("past_error", F.avg("event.error").over(so_far))
-              .where("event.known = 0 and past_error is not null and past_temperature_maximum is not null"))
-    eve = station_days.select("station", F.date_add("date", 1).alias("run_date"), F.col("temperature_maximum").alias("eve"))
-    rivals = judged.withColumn("run_date", run_date).join(eve.where("eve is not null"), ["station", "run_date"])
+    rivals = (pairs.withColumn("event", F.explode(F.array(asked, known))).withColumn("past_error", F.avg("event.error").over(so_far))
+              .where("event.known = 0 and past_error is not null and past_temperature_maximum is not null and eve is not null"))
 
     def rmse(value):
         return F.sqrt(F.avg((value - seen) ** 2))
